@@ -9,10 +9,15 @@ return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridmart import schemas
 from gridmart.operators import attribution
 from gridmart.pipeline import Pipeline
-from gridmart.plans import marts
+from gridmart.plans import analytics, marts
+from gridmart.session import scratch_path
+from gridmart.sinks import partitions
+from gridmart.sources import ingest, responses, tables
 
 
 # Staging and resolution.
@@ -109,3 +114,169 @@ def physical_generator_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def achieved_price(spark: SparkSession, root: str) -> DataFrame:
     return marts.achieved_price(Pipeline(spark, root).operator_daily)
+
+
+# Landed responses and ingestion.
+def response_shape_report(spark: SparkSession, root: str) -> DataFrame:
+    return responses.response_shape_report(Pipeline(spark, root).responses)
+
+
+def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
+    return responses.unwrap_responses(Pipeline(spark, root).responses)
+
+
+def _ingest_to(spark, rows, rejected, out, table, schema, partitioned=True):
+    partitions.overwrite_snapshot(rejected, f"{out}/quarantine_{table}")
+    if partitioned:
+        partitions.overwrite_partitions(rows, f"{out}/{table}")
+    else:
+        partitions.overwrite_snapshot(rows, f"{out}/{table}")
+    return partitions.read_partitioned(spark, f"{out}/{table}", schema)
+
+
+def ingest_reading_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load reading bodies into a date-partitioned bronze table and return what it holds."""
+    out = out or scratch_path(spark, "ingest")
+    rows, rejected = ingest.ingest_readings(Pipeline(spark, root).responses)
+    return _ingest_to(spark, rows, rejected, out, "gen_readings", schemas.BRONZE_READINGS)
+
+
+def ingest_price_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or scratch_path(spark, "ingest")
+    rows, rejected = ingest.ingest_prices(Pipeline(spark, root).responses)
+    return _ingest_to(spark, rows, rejected, out, "market_prices", schemas.BRONZE_PRICES)
+
+
+def ingest_unit_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or scratch_path(spark, "ingest")
+    rows, rejected = ingest.ingest_units(Pipeline(spark, root).responses)
+    return _ingest_to(
+        spark, rows, rejected, out, "unit_register", schemas.BRONZE_UNITS, partitioned=False
+    )
+
+
+def replace_date_partitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the raw readings by date, then write the ingested readings over them."""
+    out = out or scratch_path(spark, "replace")
+    bronze = f"{out}/gen_readings"
+    p = Pipeline(spark, root)
+    partitions.overwrite_partitions(partitions.bronze_from_raw(p.raw_readings), bronze)
+    fresh, rejected = ingest.ingest_readings(p.responses)
+    partitions.overwrite_snapshot(rejected, f"{out}/quarantine_gen_readings")
+    partitions.overwrite_partitions(fresh, bronze)
+    return partitions.read_partitioned(spark, bronze, schemas.BRONZE_READINGS)
+
+
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    fresh, _ = ingest.ingest_readings(p.responses)
+    batch = fresh.drop("settlement_date", "ingested_at")
+    return p.raw_readings.unionByName(batch, allowMissingColumns=True)
+
+
+def scan_readings_dates(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Readings of ``first``..``last``; without bounds, the table's own first and last date."""
+    p = Pipeline(spark, root)
+    if first is None or last is None:
+        bounds = p.raw_readings.agg(
+            F.min("settlementDate").alias("lo"), F.max("settlementDate").alias("hi")
+        ).first()
+        first = first or bounds["lo"]
+        last = last or bounds["hi"]
+    return tables.scan_readings_dates(p.raw_readings, first, last)
+
+
+def scan_register_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return tables.scan_register_snapshot(Pipeline(spark, root).raw_units)
+
+
+# Analyses.
+def fuel_value(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.fuel_value(p.fuel_mix, p.prices)
+
+
+def fuel_share_national(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fuel_share_national(Pipeline(spark, root).fuel_mix)
+
+
+def trader_volume_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.trader_volume_share(Pipeline(spark, root).generating)
+
+
+def daily_national_summary(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.daily_national_summary(p.national_period, p.operator_revenue)
+
+
+def operator_intraday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.operator_intraday_profile(Pipeline(spark, root).operator_period)
+
+
+def hhi_by_period_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hhi_by_period_of_day(Pipeline(spark, root).national_period)
+
+
+def load_factor_bands(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.load_factor_bands(p.operator_daily, p.fuel_mix)
+
+
+def achieved_price_rank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return analytics.achieved_price_rank(Pipeline(spark, root).operator_daily, k)
+
+
+def negative_price_output(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.negative_price_output(p.prices, p.national_period)
+
+
+def price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.price_gaps(p.national_period, p.prices)
+
+
+def overcapacity_periods(spark: SparkSession, root: str, limit: float = 1.5) -> DataFrame:
+    return analytics.overcapacity_periods(Pipeline(spark, root).operator_period, limit)
+
+
+def capacity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.capacity_gaps(Pipeline(spark, root).generating)
+
+
+def party_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.party_identity_conflicts(Pipeline(spark, root).latest_units)
+
+
+def ownership_changes(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.ownership_changes(p.staged_units, p.latest_units)
+
+
+def restatements(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.restatements(Pipeline(spark, root).staged_readings)
+
+
+def restatement_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.restatement_summary(Pipeline(spark, root).staged_readings)
+
+
+def approx_distinct_units_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_units_daily(Pipeline(spark, root).latest_readings)
+
+
+def approx_output_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_output_quantiles(Pipeline(spark, root).generating)
+
+
+def top_units_by_output(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return analytics.top_units_by_output(Pipeline(spark, root).generating, k)
+
+
+def operator_fleet(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.operator_fleet(p.latest_units, p.generating)
+
+
+def net_flows_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.net_flows_by_class(Pipeline(spark, root).attributed)

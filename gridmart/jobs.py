@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmart import schemas
 from gridmart.operators import attribution
 from gridmart.pipeline import Pipeline
-from gridmart.plans import analytics, marts
+from gridmart.plans import analytics, marts, quality
 from gridmart.session import scratch_path
 from gridmart.sinks import partitions
 from gridmart.sources import ingest, responses, tables
@@ -280,3 +280,54 @@ def operator_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def net_flows_by_class(spark: SparkSession, root: str) -> DataFrame:
     return analytics.net_flows_by_class(Pipeline(spark, root).attributed)
+
+
+# Quality checks and reconciliations.
+def _checked(spark, root):
+    return quality.quality_tables(Pipeline(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_checked(spark, root))
+
+
+def check_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_range(_checked(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_checked(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_checked(spark, root))
+
+
+def duplicate_mart_keys(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return quality.duplicate_mart_keys(p.operator_period, p.operator_revenue)
+
+
+def raw_reading_checks(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return quality.raw_reading_checks(p.raw_readings, p.latest_units)
+
+
+def register_checks(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return quality.register_checks(p.raw_units, p.latest_units)
+
+
+def price_checks(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return quality.price_checks(p.raw_prices, p.prices)
+
+
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return quality.mart_reconciliation(p.operator_period, p.fuel_mix, p.national_period)
+
+
+def hhi_bounds_check(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return quality.hhi_bounds_check(p.national_period, p.operator_period)

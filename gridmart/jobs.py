@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart import schemas
+from gridmart import config, schemas
 from gridmart.operators import attribution
 from gridmart.pipeline import Pipeline
-from gridmart.plans import analytics, marts, quality
+from gridmart.plans import analytics, marts, publish, quality
 from gridmart.session import scratch_path
-from gridmart.sinks import partitions
+from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
 
 
@@ -331,3 +331,59 @@ def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def hhi_bounds_check(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return quality.hhi_bounds_check(p.national_period, p.operator_period)
+
+
+# Published history.
+def _history_tables(spark, root):
+    p = Pipeline(spark, root)
+    daily = publish.with_stored_position(p.daily_history)
+    mix = publish.with_stored_position(p.fuel_mix_history)
+    return p, daily, mix
+
+
+def coerce_published(spark: SparkSession, root: str) -> DataFrame:
+    return publish.coerce_published(Pipeline(spark, root).daily_history)
+
+
+def typed_fuel_mix_history(spark: SparkSession, root: str) -> DataFrame:
+    return publish.coerce_published(Pipeline(spark, root).fuel_mix_history)
+
+
+def _publish(spark, fresh, initial, keys, tab, out, fresh_tie=None):
+    target = f"{out}/{tab}"
+    summary = history.upsert_history(spark, fresh, target, keys, fresh_tie=fresh_tie, initial=initial)
+    summary.select(F.lit(tab).alias("tab"), "*").write.mode("append").parquet(f"{out}/publish_log")
+    return history.read_published(spark, target, fresh.columns)
+
+
+def publish_operator_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the fresh scorecard into a copy of the published history and return it."""
+    p, daily, _ = _history_tables(spark, root)
+    out = out or scratch_path(spark, "published")
+    return _publish(
+        spark, p.operator_daily, daily, config.OPERATOR_DAILY_KEYS, "operator_daily", out,
+        fresh_tie="lead_party_id",
+    )
+
+
+def publish_fuel_mix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    p, _, mix = _history_tables(spark, root)
+    out = out or scratch_path(spark, "published")
+    return _publish(spark, p.fuel_mix, mix, config.FUEL_MIX_KEYS, "fuel_mix", out)
+
+
+def publish_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and date range of both upserts, from the merges themselves."""
+    p, daily, mix = _history_tables(spark, root)
+    merged_daily = publish.merge_history(
+        daily, p.operator_daily, config.OPERATOR_DAILY_KEYS, fresh_tie="lead_party_id"
+    )
+    merged_mix = publish.merge_history(mix, p.fuel_mix, config.FUEL_MIX_KEYS)
+    return publish.publish_summary_row(
+        "operator_daily", p.daily_history, p.operator_daily, merged_daily
+    ).unionByName(publish.publish_summary_row("fuel_mix", p.fuel_mix_history, p.fuel_mix, merged_mix))
+
+
+def history_key_status(spark: SparkSession, root: str) -> DataFrame:
+    p, daily, _ = _history_tables(spark, root)
+    return publish.key_status(daily, p.operator_daily, config.OPERATOR_DAILY_KEYS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmart import config, schemas
 from gridmart.operators import attribution
 from gridmart.pipeline import Pipeline
-from gridmart.plans import analytics, marts, publish, quality
+from gridmart.plans import analytics, marts, publish, quality, refresh
 from gridmart.session import scratch_path
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
@@ -387,3 +387,75 @@ def publish_summary(spark: SparkSession, root: str) -> DataFrame:
 def history_key_status(spark: SparkSession, root: str) -> DataFrame:
     p, daily, _ = _history_tables(spark, root)
     return publish.key_status(daily, p.operator_daily, config.OPERATOR_DAILY_KEYS)
+
+
+# Batch jobs over a warehouse folder.
+def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the five marts and run the declared checks; returns rows and failed checks."""
+    p = Pipeline(spark, root)
+    out = out or scratch_path(spark, "warehouse")
+    summary, _ = refresh.build_marts(spark, p.raw_readings, p.raw_units, p.raw_prices, out)
+    return summary
+
+
+def export_marts_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or scratch_path(spark, "exports")
+    return refresh.export_csv(spark, Pipeline(spark, root).marts(), out)
+
+
+def lookback_reload(
+    spark: SparkSession, root: str, today=None, lookback_days: int = config.LOOKBACK_DAYS,
+    out: str | None = None,
+) -> DataFrame:
+    """Adopt the stored readings as bronze, re-pull the window, return the bronze table."""
+    p = Pipeline(spark, root)
+    out = out or scratch_path(spark, "reload")
+    bronze = f"{out}/gen_readings"
+    partitions.overwrite_partitions(partitions.bronze_from_raw(p.raw_readings), bronze)
+    today = today or refresh.latest_request_date(p.responses)
+    refresh.lookback_reload(
+        spark, p.responses, bronze, f"{out}/quarantine", today=today, lookback_days=lookback_days
+    )
+    return partitions.read_partitioned(spark, bronze, schemas.BRONZE_READINGS)
+
+
+def daily_refresh_run(spark: SparkSession, root: str, out: str | None = None, today=None) -> DataFrame:
+    out = out or scratch_path(spark, "warehouse")
+    return refresh.daily_refresh(spark, root, out, today=today)
+
+
+RESTART_POINTS = (
+    ("stop_after", "reload_readings"),
+    ("crash_in", "build_marts"),
+    ("crash_in", "publish_operator_daily"),
+)
+
+
+def restart_refresh(spark: SparkSession, root: str, today=None) -> DataFrame:
+    """Stop the refresh at several points, rerun it, and compare the stored state with an
+    uninterrupted run: one row per (stop point, stored table)."""
+    baseline_dir = scratch_path(spark, "warehouse")
+    refresh.daily_refresh(spark, root, baseline_dir, today=today)
+    baseline = refresh.stored_state(spark, baseline_dir).select(
+        "table", F.col("rows").alias("uninterrupted_rows"), F.col("fingerprint").alias("f0")
+    )
+    results = None
+    for how, step in RESTART_POINTS:
+        out = scratch_path(spark, "warehouse")
+        try:
+            refresh.daily_refresh(spark, root, out, today=today, **{how: step})
+        except refresh.RefreshStopped:
+            pass
+        refresh.daily_refresh(spark, root, out, today=today)
+        state = refresh.stored_state(spark, out).select(
+            "table", F.col("rows").alias("restarted_rows"), F.col("fingerprint").alias("f1")
+        )
+        compared = baseline.join(state, "table", "inner").select(
+            F.lit(f"{how} {step}").alias("stop_point"),
+            "table",
+            "uninterrupted_rows",
+            "restarted_rows",
+            F.col("f0").eqNullSafe(F.col("f1")).alias("same"),
+        )
+        results = compared if results is None else results.unionByName(compared)
+    return results

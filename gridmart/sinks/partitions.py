@@ -35,14 +35,18 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a date-partitioned table; a table never written reads as empty."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def bronze_from_raw(raw_readings: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from gridmart.plans import analytics, marts, publish, quality, refresh
 from gridmart.session import scratch_path
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
+from gridmart.streaming import readings as stream_readings
+from gridmart.streaming import responses as stream_responses
 
 
 # Staging and resolution.
@@ -459,3 +461,34 @@ def restart_refresh(spark: SparkSession, root: str, today=None) -> DataFrame:
         )
         results = compared if results is None else results.unionByName(compared)
     return results
+
+
+# Streams: each runs over everything available in the table, then returns what it keeps.
+def _readings_stream(spark, root, out):
+    p = Pipeline(spark, root)
+    out = out or scratch_path(spark, "stream")
+    return stream_readings.run_readings_stream(
+        spark, tables.table_path(root, "gen_readings"), p.raw_units, out
+    )
+
+
+def stream_latest_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _readings_stream(spark, root, out).read(spark, "latest_readings")
+
+
+def stream_operator_period(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _readings_stream(spark, root, out).read(spark, "operator_period")
+
+
+def stream_national_period(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _readings_stream(spark, root, out).read(spark, "national_period")
+
+
+def stream_restatements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _readings_stream(spark, root, out).read(spark, "restatements")
+
+
+def stream_ingest_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or scratch_path(spark, "stream")
+    layout = stream_responses.run_responses_stream(spark, tables.table_path(root, "api_responses"), out)
+    return stream_responses.read_readings(spark, layout)

@@ -22,6 +22,8 @@ SHAPE_SCALAR = "scalar"
 SHAPE_MALFORMED = "malformed"
 
 _TRIMMED = "__trimmed"
+_PARSED = "__parsed"
+_KIND = "__kind"
 _ELEMENTS = "__elements"
 
 
@@ -34,42 +36,50 @@ def classify_bodies(responses: DataFrame, body: str = "body") -> DataFrame:
     and ``is_valid`` to each response row.
 
     ``records`` holds each record object's JSON text, parsed by Spark's JSON reader: a
-    number keeps its written form, so field values can later be read as exact text.
+    number keeps its written form, so field values can later be read as exact text. It
+    is NULL for a rejected body, so exploding it needs no filter.
+
+    The body is parsed once into its own column: the later expressions refer to that
+    column, and Catalyst does not inline an expensive expression used several times.
     """
-    text = _trimmed(F.col(body))
-    staged = responses.withColumn(_TRIMMED, text)
-    parsed = F.try_parse_json(F.col(_TRIMMED))
+    staged = responses.withColumn(_TRIMMED, _trimmed(F.col(body))).withColumn(
+        _PARSED, F.try_parse_json(F.col(_TRIMMED))
+    )
+    parsed = F.col(_PARSED)
     first = F.substring(F.col(_TRIMMED), 1, 1)
-    is_object = parsed.isNotNull() & (first == "{")
-    is_list = parsed.isNotNull() & (first == "[")
-    data_is_list = F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull()
-    elements = (
-        F.when(is_list, F.from_json(F.col(_TRIMMED), T.ArrayType(T.StringType())))
+    staged = staged.withColumn(
+        _KIND,
+        F.when(parsed.isNull(), F.lit(SHAPE_MALFORMED))
+        .when(first == "[", F.lit("list"))
         .when(
-            is_object & data_is_list,
-            F.from_json(
-                F.col(_TRIMMED),
-                T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]),
-            ).getField("data"),
+            first == "{",
+            F.when(
+                F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull(), F.lit("object")
+            ).otherwise(F.lit(SHAPE_NO_DATA)),
         )
+        .otherwise(F.lit(SHAPE_SCALAR)),
     )
-    staged = staged.withColumn(
-        _ELEMENTS, F.filter(elements, lambda e: e.startswith("{"))
+    kind = F.col(_KIND)
+    elements = F.when(
+        kind == "list", F.from_json(F.col(_TRIMMED), T.ArrayType(T.StringType()))
+    ).when(
+        kind == "object",
+        F.from_json(
+            F.col(_TRIMMED), T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
+        ).getField("data"),
     )
+    staged = staged.withColumn(_ELEMENTS, F.filter(elements, lambda e: e.startswith("{")))
     count = F.coalesce(F.size(F.col(_ELEMENTS)), F.lit(0)).cast("bigint")
     shape = (
-        F.when(parsed.isNull(), F.lit(SHAPE_MALFORMED))
-        .when(is_object & ~data_is_list, F.lit(SHAPE_NO_DATA))
-        .when(~(is_object | is_list), F.lit(SHAPE_SCALAR))
-        .when(count > 0, F.lit(SHAPE_RECORDS))
-        .otherwise(F.lit(SHAPE_EMPTY))
+        F.when(kind.isin("list", "object"), F.when(count > 0, F.lit(SHAPE_RECORDS)).otherwise(F.lit(SHAPE_EMPTY)))
+        .otherwise(kind)
     )
     return (
-        staged.withColumn("shape", shape)
-        .withColumn("record_count", count)
-        .withColumn("is_valid", F.col("shape").isin(SHAPE_RECORDS, SHAPE_EMPTY))
+        staged.withColumn("record_count", count)
+        .withColumn("shape", shape)
+        .withColumn("is_valid", kind.isin("list", "object"))
         .withColumnRenamed(_ELEMENTS, "records")
-        .drop(_TRIMMED)
+        .drop(_TRIMMED, _PARSED, _KIND)
     )
 
 
@@ -119,11 +129,18 @@ def response_shape_report(responses: DataFrame) -> DataFrame:
 
 def explode_records(classified: DataFrame, *keep: str) -> DataFrame:
     """One row per record of every valid body: ``ordinal`` from 1 in body order, and
-    ``record`` as the record's JSON text."""
-    valid = classified.where(F.col("is_valid"))
-    return valid.select(
-        *keep, F.posexplode(F.col("records")).alias("ordinal", "record")
-    ).withColumn("ordinal", (F.col("ordinal") + 1).cast("int"))
+    ``record`` as the record's JSON text.
+
+    The outer form of the generator is used, with the empty rows it makes for bodies
+    without records dropped afterwards: the plain form makes Catalyst infer a
+    ``size(records) > 0`` filter and push it below the parse, which would then run twice.
+    """
+    exploded = classified.select(
+        *keep, F.posexplode_outer(F.col("records")).alias("ordinal", "record")
+    )
+    return exploded.where(F.col("record").isNotNull()).withColumn(
+        "ordinal", (F.col("ordinal") + 1).cast("int")
+    )
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:

@@ -492,3 +492,11 @@ def stream_ingest_responses(spark: SparkSession, root: str, out: str | None = No
     out = out or scratch_path(spark, "stream")
     layout = stream_responses.run_responses_stream(spark, tables.table_path(root, "api_responses"), out)
     return stream_responses.read_readings(spark, layout)
+
+
+def interconnector_flows(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.interconnector_flows(Pipeline(spark, root).attributed)
+
+
+def fuel_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fuel_load_factor(Pipeline(spark, root).generating)

@@ -316,3 +316,44 @@ def net_flows_by_class(attributed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(qty < 0, qty)), F.lit(0.0)).alias("drawn_mwh"),
         F.count(F.lit(1)).alias("units"),
     )
+
+
+def interconnector_flows(attributed: DataFrame) -> DataFrame:
+    """Imports (positive readings) and exports (negative) per interconnector and half hour.
+
+    Interconnector units carry an interconnector id in the register; all signs are kept and
+    readings with no quantity are ignored.
+    """
+    qty = F.col("quantity_mwh")
+    links = attributed.where(F.col("interconnector_id").isNotNull() & qty.isNotNull())
+    return links.groupBy(DATE, PERIOD, "interconnector_id").agg(
+        F.coalesce(F.sum(F.when(qty > 0, qty)), F.lit(0.0)).alias("import_mwh"),
+        F.coalesce(F.sum(F.when(qty < 0, -qty)), F.lit(0.0)).alias("export_mwh"),
+        F.sum(qty).alias("net_mwh"),
+        F.count(F.lit(1)).alias("units"),
+    )
+
+
+def fuel_load_factor(generating: DataFrame) -> DataFrame:
+    """Daily capacity-weighted load factor per fuel class.
+
+    Over the unit half hours with positive registered capacity: twice the energy (average
+    MW) over the summed capacity. Output over all generating rows is reported beside it.
+    """
+    qty, cap = F.col("quantity_mwh"), F.col("generation_capacity")
+    rated = cap > 0
+    daily = generating.withColumn("fuel_class", metrics.fuel_class(F.col("fuel_type"), F.col(NAME))).groupBy(
+        DATE, "fuel_class"
+    ).agg(
+        F.count(F.lit(1)).alias("unit_periods"),
+        F.sum(qty).alias("output_mwh"),
+        F.coalesce(F.sum(F.when(rated, qty)), F.lit(0.0)).alias("rated_output_mwh"),
+        F.coalesce(F.sum(F.when(rated, cap)), F.lit(0.0)).alias("capacity_mw_periods"),
+    )
+    return daily.withColumn(
+        "load_factor",
+        F.when(
+            F.col("capacity_mw_periods") > 0,
+            metrics.energy_to_power(F.col("rated_output_mwh")) / F.col("capacity_mw_periods"),
+        ),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart import config
@@ -87,27 +87,53 @@ def check_unique(tables: Mapping[str, DataFrame], declared=config.DECLARED_UNIQU
     return _union(parts)
 
 
-def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Q4: all declared checks, one row each, with their failures and a pass flag."""
-    not_null = check_not_null(tables).select(
-        "table_name",
-        F.lit("not_null").alias("check_name"),
-        F.col("column_name").alias("column_names"),
-        F.col("failing_rows").alias("failures"),
-    )
-    ranges = check_range(tables).select(
-        "table_name",
-        F.lit("accepted_range").alias("check_name"),
-        F.col("column_name").alias("column_names"),
-        F.col("failing_rows").alias("failures"),
-    )
-    unique = check_unique(tables).select(
+def quality_report(
+    tables: Mapping[str, DataFrame],
+    not_null=config.DECLARED_NOT_NULL,
+    ranges=config.DECLARED_RANGES,
+    unique=config.DECLARED_UNIQUE,
+) -> DataFrame:
+    """Q4: all declared checks, one row each, with their failures and a pass flag.
+
+    The not-null and range checks of a table share one aggregate (one pass over the
+    table); each uniqueness check is one grouped count.
+    """
+    per_table: dict[str, list[tuple[str, str, Column]]] = {}
+    for table, columns in not_null:
+        for c in columns:
+            per_table.setdefault(table, []).append(("not_null", c, F.col(c).isNull()))
+    for table, c, lo, hi in ranges:
+        value = F.col(c)
+        per_table.setdefault(table, []).append(
+            ("accepted_range", c, (value < F.lit(lo)) | (value > F.lit(hi)))
+        )
+    parts = []
+    for table, checks in per_table.items():
+        counts = tables[table].agg(
+            *[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)]
+        )
+        stack = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(check).alias("check_name"),
+                        F.lit(column).alias("column_names"),
+                        F.col(f"c{i}").cast("bigint").alias("failures"),
+                    )
+                    for i, (check, column, _) in enumerate(checks)
+                ]
+            )
+        )
+        parts.append(counts.select(F.lit(table).alias("table_name"), stack.alias("r")).select(
+            "table_name", "r.check_name", "r.column_names", "r.failures"
+        ))
+    uniques = check_unique(tables, unique).select(
         "table_name",
         F.lit("unique_combination_of_columns").alias("check_name"),
         "column_names",
         F.col("duplicate_keys").alias("failures"),
     )
-    report = _union([not_null, ranges, unique])
+    report = _union(parts + [uniques])
     return report.withColumn("passed", F.col("failures") == 0)
 
 

@@ -1,0 +1,71 @@
+"""Previous-row values in a per-key order that stays balanced when one key is huge.
+
+``lag`` over ``Window.partitionBy(key)`` sends every row of a key to one task. When one
+key can hold a large share of all rows (an aggregator unit with many sub-meter rows per
+period), that task gets all of them. Here the rows are range-partitioned on
+(key, order) instead: Spark samples the sort key, so a hot key is cut into several
+ordered partitions of similar size. The lag is taken inside each (partition, key) group.
+The first row of a partition is then given the last row of the previous non-empty
+partition when both belong to the same key. That correction table has one row per
+partition, a bound fixed by the partition count, so it is broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+_PID = "__range_part"
+_POS = "__pos_in_part"
+_TAIL = "__tail"
+_PREV = "__prev_tail"
+
+
+def _order_cols(cols: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in cols]
+
+
+def ordered_lag(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    *,
+    num_partitions: int,
+    prefix: str = "previous_",
+) -> DataFrame:
+    """``df`` with ``<prefix><value>`` = the value on the previous row of the same key,
+    rows ordered by ``order`` ascending (NULL first); NULL on a key's first row.
+
+    Rows must be distinct on ``keys + order`` for the previous row to be well defined.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    ranged = df.repartitionByRange(num_partitions, *_order_cols(keys + order)).withColumn(
+        _PID, F.spark_partition_id()
+    )
+    within = Window.partitionBy(_PID, *keys).orderBy(*_order_cols(order))
+    lagged = ranged.select(
+        "*",
+        *[F.lag(v).over(within).alias(f"{prefix}{v}") for v in values],
+        F.row_number().over(within).alias(_POS),
+    )
+    # The last row of each non-empty partition, then the previous partition's last row.
+    tail_fields = list(dict.fromkeys(keys + order + values))
+    tails = ranged.groupBy(_PID).agg(
+        F.max(F.struct(*[F.col(c) for c in tail_fields])).alias(_TAIL)
+    )
+    carried = tails.select(
+        _PID, F.lag(_TAIL).over(Window.orderBy(_PID)).alias(_PREV)
+    ).where(F.col(_PREV).isNotNull())
+    joined = lagged.join(F.broadcast(carried), _PID, "left")
+    same_key = F.col(_POS) == 1
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"{_PREV}.{k}"))
+    fixed = [
+        F.when(same_key, F.col(f"{_PREV}.{v}")).otherwise(F.col(f"{prefix}{v}")).alias(f"{prefix}{v}")
+        for v in values
+    ]
+    return joined.select(*df.columns, *fixed)

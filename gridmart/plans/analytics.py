@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from gridmart import config
 from gridmart.functions import metrics
 from gridmart.operators.latest import READING_ORDER
+from gridmart.operators.sequence import ordered_lag
 
 DATE, PERIOD = "settlement_date", "settlement_period"
 NAME, PARTY_ID = "lead_party_name", "lead_party_id"
@@ -216,26 +217,30 @@ def ownership_changes(staged_units: DataFrame, latest_units: DataFrame) -> DataF
     )
 
 
-def restatements(staged_readings: DataFrame) -> DataFrame:
+def restatements(staged_readings: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every later version of a reading whose value changed, with the value it replaced.
 
     Versions of a key are its distinct rows ordered as in latest-version resolution,
-    the winner last.
+    the winner last. The previous version comes from a range-partitioned lag, so a key
+    with a huge number of versions is spread over several tasks rather than one.
     """
     versions = staged_readings.select(*READING_KEY, *READING_ORDER).distinct()
-    order = [F.col(c).asc_nulls_first() for c in READING_ORDER]
-    w = Window.partitionBy(*READING_KEY).orderBy(*order)
-    with_prev = versions.select(
+    parts = num_partitions or int(staged_readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_prev = ordered_lag(
+        versions, READING_KEY, READING_ORDER, ("quantity_mwh", "ingested_at"), num_partitions=parts
+    )
+    changed = with_prev.where(
+        F.col("previous_ingested_at").isNotNull()
+        & ~F.col("quantity_mwh").eqNullSafe(F.col("previous_quantity_mwh"))
+    )
+    return changed.select(
         *READING_KEY,
         "ingested_at",
         "quantity_mwh",
-        F.lag("quantity_mwh").over(w).alias("previous_mwh"),
-        F.lag("ingested_at").over(w).alias("previous_at"),
-    )
-    changed = with_prev.where(
-        F.col("previous_at").isNotNull() & ~F.col("quantity_mwh").eqNullSafe(F.col("previous_mwh"))
+        F.col("previous_quantity_mwh").alias("previous_mwh"),
+        F.col("previous_ingested_at").alias("previous_at"),
+        (F.col("quantity_mwh") - F.col("previous_quantity_mwh")).alias("change_mwh"),
     )
-    return changed.withColumn("change_mwh", F.col("quantity_mwh") - F.col("previous_mwh"))
 
 
 def restatement_summary(staged_readings: DataFrame) -> DataFrame:

@@ -1,0 +1,21 @@
+"""The range-partitioned lag equals a plain window lag, also when one key dominates."""
+
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from gridmart.operators.sequence import ordered_lag
+
+
+def test_hot_key_spanning_partitions(spark):
+    # Made-up rows: key 0 holds most of the rows, the others a few each.
+    hot = spark.range(20000).select(F.lit(0).alias("k"), F.col("id").alias("t"), (F.col("id") % 7).cast("double").alias("v"))
+    cold = spark.range(3000).select(((F.col("id") % 50) + 1).alias("k"), F.col("id").alias("t"), (F.col("id") % 3).cast("double").alias("v"))
+    df = hot.unionByName(cold)
+    got = ordered_lag(df, ["k"], ["t"], ["v", "t"], num_partitions=8)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("*", F.lag("v").over(w).alias("previous_v"), F.lag("t").over(w).alias("previous_t"))
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
+    # The hot key really was cut into several range partitions.
+    parts = df.repartitionByRange(8, "k", "t").where("k = 0").select(F.spark_partition_id()).distinct().count()
+    assert parts > 1

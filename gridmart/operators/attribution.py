@@ -51,8 +51,18 @@ def attribute_readings(latest_readings: DataFrame, latest_units: DataFrame) -> D
 
 
 def generating_readings(attributed: DataFrame) -> DataFrame:
-    """P4 after resolution: a reading restated to zero vanishes even if it was positive."""
-    return attributed.where(is_generating(F.col("quantity_mwh")))
+    """P4 after resolution: a reading restated to zero vanishes even if it was positive.
+
+    Date and period are never NULL here (the raw table promises both and the date cast is
+    strict). Stating it keeps every mart built on these rows on one identical subtree:
+    otherwise a join on (date, period) further up infers these filters for one consumer
+    only, and the resolution shuffle could no longer be shared between them.
+    """
+    return attributed.where(
+        is_generating(F.col("quantity_mwh"))
+        & F.col("settlement_date").isNotNull()
+        & F.col("settlement_period").isNotNull()
+    )
 
 
 def classify_fuel(latest_units: DataFrame) -> DataFrame:

@@ -207,7 +207,7 @@ def trader_volume_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_national_summary(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, share_work=True)
     return analytics.daily_national_summary(p.national_period, p.operator_revenue)
 
 
@@ -220,7 +220,7 @@ def hhi_by_period_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_factor_bands(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, share_work=True)
     return analytics.load_factor_bands(p.operator_daily, p.fuel_mix)
 
 
@@ -286,7 +286,7 @@ def net_flows_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 # Quality checks and reconciliations.
 def _checked(spark, root):
-    return quality.quality_tables(Pipeline(spark, root))
+    return quality.quality_tables(Pipeline(spark, root, share_work=True))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +306,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_mart_keys(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, share_work=True)
     return quality.duplicate_mart_keys(p.operator_period, p.operator_revenue)
 
 
@@ -326,18 +326,18 @@ def price_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, share_work=True)
     return quality.mart_reconciliation(p.operator_period, p.fuel_mix, p.national_period)
 
 
 def hhi_bounds_check(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, share_work=True)
     return quality.hhi_bounds_check(p.national_period, p.operator_period)
 
 
 # Published history.
 def _history_tables(spark, root):
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, share_work=True)
     daily = publish.with_stored_position(p.daily_history)
     mix = publish.with_stored_position(p.fuel_mix_history)
     return p, daily, mix

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmart import config
 from gridmart.operators import attribution, latest, staging
 from gridmart.plans import marts
+from gridmart.session import scratch_path
 from gridmart.sources import tables
 
 
@@ -27,11 +28,13 @@ class Pipeline:
         *,
         provider: str = config.LIVE_PROVIDER,
         load_factor_limit: float = config.LOAD_FACTOR_LIMIT,
+        share_work: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.provider = provider
         self.load_factor_limit = load_factor_limit
+        self.share_work = share_work
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.root, name)
@@ -88,7 +91,19 @@ class Pipeline:
 
     @cached_property
     def generating(self) -> DataFrame:
-        return attribution.generating_readings(self.attributed)
+        """Attributed readings that delivered energy: the input of every mart.
+
+        With ``share_work`` the rows are written once as a work table below the shared
+        checkpoint folder and read back. Jobs that combine several marts use it: the
+        resolution shuffle then runs once however differently each mart prunes its
+        columns, and a lost executor re-reads the table instead of recomputing it.
+        """
+        rows = attribution.generating_readings(self.attributed)
+        if not self.share_work:
+            return rows
+        path = scratch_path(self.spark, "work-generating")
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # Marts.
     @cached_property

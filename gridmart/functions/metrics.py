@@ -1,4 +1,4 @@
-"""Column expressions for the market metrics (P4-P9) and the text-to-number rules.
+"""Column expressions for the market metrics and the text-to-number rules.
 
 All are built-in Spark expressions, so they stay inside whole-stage code generation.
 """
@@ -26,28 +26,28 @@ def lenient_double(text: Column) -> Column:
 
 
 def is_generating(quantity: Column) -> Column:
-    """P4: the reading delivered energy (zero, negative and NULL do not)."""
+    """The reading delivered energy (zero, negative and NULL do not)."""
     return quantity > 0
 
 
 def energy_to_power(mwh: Column) -> Column:
-    """P6: average MW over a half hour from the MWh delivered in it."""
+    """Average MW over a half hour from the MWh delivered in it."""
     return mwh * 2
 
 
 def load_factor(mw: Column, capacity: Column, limit: float = config.LOAD_FACTOR_LIMIT) -> Column:
-    """P7: MW over running capacity when capacity > 0 and the ratio is at most ``limit``."""
+    """MW over running capacity when capacity > 0 and the ratio is at most ``limit``."""
     ratio = F.try_divide(mw, capacity)
     return F.when((capacity > 0) & (ratio <= F.lit(limit)), ratio)
 
 
 def market_value(mwh: Column, price: Column) -> Column:
-    """P8: estimated value of the energy at the index price; negative when the price is."""
+    """Estimated value of the energy at the index price; negative when the price is."""
     return mwh * price
 
 
 def achieved_price(value: Column, mwh: Column) -> Column:
-    """P9: value over energy when energy > 0, else NULL."""
+    """Value over energy when energy > 0, else NULL."""
     return F.when(mwh > 0, F.try_divide(value, mwh))
 
 
@@ -56,7 +56,7 @@ def fuel_class(
     party: Column,
     patterns=config.INTERCONNECTOR_NAME_PATTERNS,
 ) -> Column:
-    """P5: the register fuel; else interconnector by name; else trading/aggregator."""
+    """The register fuel; else interconnector by name; else trading/aggregator."""
     looks_interconnector = None
     for pattern in patterns:
         test = party.ilike(f"%{pattern}%")

@@ -1,4 +1,4 @@
-"""Attributing readings to operators (J1, P4), the fuel class of register units (P5)
+"""Attributing readings to operators, the fuel class of register units
 and the readings the operator join drops."""
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _register_side(latest_units: DataFrame) -> DataFrame:
 
 
 def attribute_readings(latest_readings: DataFrame, latest_units: DataFrame) -> DataFrame:
-    """J1: inner join of resolved readings to the current register on the unit id.
+    """Inner join of resolved readings to the current register on the unit id.
 
     Unregistered units drop out on purpose. The register is one row per unit; Spark
     broadcasts it when its measured size is under the broadcast threshold and falls back
@@ -51,7 +51,8 @@ def attribute_readings(latest_readings: DataFrame, latest_units: DataFrame) -> D
 
 
 def generating_readings(attributed: DataFrame) -> DataFrame:
-    """P4 after resolution: a reading restated to zero vanishes even if it was positive.
+    """Resolved, attributed readings that delivered energy; a reading restated to zero vanishes
+    even if an older version was positive.
 
     Date and period are never NULL here (the raw table promises both and the date cast is
     strict). Stating it keeps every mart built on these rows on one identical subtree:
@@ -66,7 +67,7 @@ def generating_readings(attributed: DataFrame) -> DataFrame:
 
 
 def classify_fuel(latest_units: DataFrame) -> DataFrame:
-    """P5 per current register unit; the register's own code is never altered."""
+    """The fuel class of each current register unit; the register's own code is never altered."""
     return latest_units.select(
         "elexon_bm_unit",
         "lead_party_name",

@@ -1,4 +1,4 @@
-"""Latest-version resolution (W1, W2) and keep-last deduplication (W3).
+"""Latest-version resolution and keep-last deduplication.
 
 The survivor of each key is the row that is greatest by an ordered list of columns, NULL
 lowest. It is computed as ``max(struct(order...))`` per key: an aggregate, so Spark
@@ -53,7 +53,7 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def latest_readings(staged_readings: DataFrame) -> DataFrame:
-    """W1: the newest version of each (date, period, unit) reading.
+    """The newest version of each (date, period, unit) reading.
 
     Ties on ``ingested_at`` go to the greater quantity, then the greater National Grid
     id, PSR type and period end time. A newest value of zero, negative or NULL is kept.
@@ -64,12 +64,12 @@ def latest_readings(staged_readings: DataFrame) -> DataFrame:
 
 
 def latest_units(staged_units: DataFrame) -> DataFrame:
-    """W2: the newest register row per unit id, so stale owners drop out."""
+    """The newest register row per unit id, so stale owners drop out."""
     return latest_by(staged_units, ("elexon_bm_unit",), UNIT_ORDER)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], priority: Sequence[str]) -> DataFrame:
-    """W3: one row per key (NULL equal to NULL), the greatest by ``priority`` columns.
+    """One row per key (NULL equal to NULL), the greatest by ``priority`` columns.
 
     Used by the history upsert with a source rank (fresh above existing) and a stored
     row position, so the surviving row is chosen, not arbitrary.

@@ -1,4 +1,4 @@
-"""Staging (P1-P3): rename raw fields to snake case and type the measures."""
+"""Staging: rename raw fields to snake case and type the measures."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ PRICE_COLUMNS = (
 
 
 def stage_readings(raw: DataFrame) -> DataFrame:
-    """P1: one typed row per raw reading, repeats kept.
+    """One typed row per raw reading, repeats kept.
 
     ``quantity`` is the energy delivered in the half hour (MWh), so it is named
     ``quantity_mwh``. Text that is not a number fails the job rather than vanishing.
@@ -61,7 +61,7 @@ def stage_readings(raw: DataFrame) -> DataFrame:
 
 
 def stage_units(raw: DataFrame) -> DataFrame:
-    """P2: typed register rows that have a unit id, repeats kept."""
+    """Typed register rows that have a unit id, repeats kept."""
     return raw.where(F.col("elexonBmUnit").isNotNull()).select(
         F.col("elexonBmUnit").alias("elexon_bm_unit"),
         F.col("nationalGridBmUnit").alias("national_grid_bm_unit"),
@@ -79,7 +79,7 @@ def stage_units(raw: DataFrame) -> DataFrame:
 
 
 def stage_prices(raw: DataFrame, provider: str = config.LIVE_PROVIDER) -> DataFrame:
-    """P3: the live provider's price rows, typed. No deduplication: a repeated row repeats."""
+    """The live provider's price rows, typed. No deduplication: a repeated row repeats."""
     return raw.where(F.col("dataProvider") == F.lit(provider)).select(
         F.col("settlementDate").cast("date").alias("settlement_date"),
         F.col("settlementPeriod").cast("int").alias("settlement_period"),

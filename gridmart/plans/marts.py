@@ -1,4 +1,4 @@
-"""The five marts (M1-M5) and the aggregates and joins they are built from.
+"""The five marts and the aggregates and joins they are built from.
 
 Each function takes DataFrames and returns a lazy DataFrame; Catalyst plans the whole
 chain. All aggregates are decomposable (sum, count, max, min), so Spark aggregates
@@ -19,7 +19,7 @@ NAME, PARTY_ID = "lead_party_name", "lead_party_id"
 
 
 def unit_output(generating: DataFrame) -> DataFrame:
-    """A1: energy and capacity per (date, period, operator, operator id, unit)."""
+    """Energy and capacity per (date, period, operator, operator id, unit)."""
     return generating.groupBy(DATE, PERIOD, NAME, PARTY_ID, "bm_unit").agg(
         F.sum("quantity_mwh").alias("unit_output_mwh"),
         F.max("generation_capacity").alias("unit_capacity_mw"),
@@ -32,10 +32,10 @@ def operator_period(
     load_factor_limit: float = config.LOAD_FACTOR_LIMIT,
     one_row_per_unit: bool = True,
 ) -> DataFrame:
-    """M1: output, active units, running capacity and load factor per operator half hour.
+    """Output, active units, running capacity and load factor per operator half hour.
 
     Capacity counts only the units generating in that period. With resolved readings
-    each unit has one row per period, so the unit level (A1) is the identity and the
+    each unit has one row per period, so the unit level is the identity and the
     distinct unit count is a row count; pass ``one_row_per_unit=False`` for input that
     may hold several rows per unit and period.
     """
@@ -76,7 +76,7 @@ def with_fuel_class(df: DataFrame, into: str = "fuel_class") -> DataFrame:
 
 
 def fuel_mix(generating: DataFrame) -> DataFrame:
-    """M2: output and active units per (date, period, operator name, fuel class).
+    """Output and active units per (date, period, operator name, fuel class).
 
     Grouped on the name only, so two ids of one name merge. Units are unique per period
     after resolution, so the distinct unit count is a row count.
@@ -108,7 +108,7 @@ def _per_name(op_period: DataFrame) -> DataFrame:
 
 
 def national_totals(op_period: DataFrame) -> DataFrame:
-    """A5: national output, distinct operator names and operator rows per half hour."""
+    """National output, distinct operator names and operator rows per half hour."""
     return _per_name(op_period).groupBy(DATE, PERIOD).agg(
         F.sum("name_mwh").alias("national_output_mwh"),
         F.count(NAME).alias("active_operators"),
@@ -117,7 +117,7 @@ def national_totals(op_period: DataFrame) -> DataFrame:
 
 
 def market_share(op_period: DataFrame) -> DataFrame:
-    """J3: each operator row's share of its period's output, and the square.
+    """Each operator row's share of its period's output, and the square.
 
     The period total is a window sum over the (small) operator mart, not a self-join.
     """
@@ -130,14 +130,14 @@ def market_share(op_period: DataFrame) -> DataFrame:
 
 
 def concentration_hhi(shares: DataFrame) -> DataFrame:
-    """A6: Herfindahl index per half hour (sum of squared shares, 0..1) and firm count."""
+    """Herfindahl index per half hour (sum of squared shares, 0..1) and firm count."""
     return shares.groupBy(DATE, PERIOD).agg(
         F.sum("share_squared").alias("hhi"), F.count(F.lit(1)).alias("firms")
     )
 
 
 def national_period(op_period: DataFrame) -> DataFrame:
-    """M3: national output, distinct operators and HHI per half hour with output > 0.
+    """National output, distinct operators and HHI per half hour with output > 0.
 
     One aggregate instead of totals, shares and a join: sum((x/T)^2) = sum(x^2) / T^2.
     """
@@ -163,7 +163,7 @@ def _price_side(prices: DataFrame) -> DataFrame:
 
 
 def operator_revenue(op_period: DataFrame, prices: DataFrame) -> DataFrame:
-    """M4 (J2, P8): operator output valued at the period's live price.
+    """Operator output valued at the period's live price.
 
     Inner join: an unpriced period gives no row and a repeated price row repeats the
     output row. Prices are 48-50 rows per day, so the price side is small and Spark
@@ -201,7 +201,7 @@ def price_output(op_period: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def daily_rollup(op_period: DataFrame) -> DataFrame:
-    """A7: daily output, peaks, load-factor mean (unweighted, non-NULL) and peak, periods."""
+    """Daily output, peaks, load-factor mean (unweighted, non-NULL) and peak, periods."""
     return op_period.groupBy(DATE, NAME, PARTY_ID).agg(
         F.sum("total_output_mwh").alias("daily_output_mwh"),
         F.max("active_units").alias("peak_active_units"),
@@ -213,12 +213,12 @@ def daily_rollup(op_period: DataFrame) -> DataFrame:
 
 
 def daily_value(revenue: DataFrame) -> DataFrame:
-    """A8: daily estimated value per operator name (a NULL name is its own group)."""
+    """Daily estimated value per operator name (a NULL name is its own group)."""
     return revenue.groupBy(DATE, NAME).agg(F.sum("estimated_revenue_gbp").alias("daily_revenue_gbp"))
 
 
 def physical_generator_flag(mix: DataFrame) -> DataFrame:
-    """A9: 1 when any of a name's fuel classes, over every loaded date, is physical plant."""
+    """1 when any of a name's fuel classes, over every loaded date, is physical plant."""
     physical = F.when(metrics.is_physical_fuel(F.col("fuel_type")), 1).otherwise(0)
     return mix.groupBy(NAME).agg(F.max(physical).cast("int").alias("is_physical_generator"))
 
@@ -239,7 +239,7 @@ def achieved_price(daily: DataFrame) -> DataFrame:
 
 
 def operator_daily(op_period: DataFrame, mix: DataFrame, revenue: DataFrame) -> DataFrame:
-    """M5: the daily operator scorecard.
+    """The daily operator scorecard.
 
     Value joins on (date, name), so one name with two ids gets the name's whole value on
     both rows; the flag joins on the name over all dates. Both are plain equi-joins, so a

@@ -1,4 +1,4 @@
-"""Data-quality checks (Q1-Q4) and reconciliations.
+"""Data-quality checks and reconciliations.
 
 Each check family runs as one aggregate per checked table (``count_if`` for every
 declared column at once, a grouped count for uniqueness), so a check costs one pass over
@@ -32,7 +32,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def check_not_null(
     tables: Mapping[str, DataFrame], declared=config.DECLARED_NOT_NULL
 ) -> DataFrame:
-    """Q1: NULL count of every declared not-null column."""
+    """NULL count of every declared not-null column."""
     parts = []
     for table, columns in declared:
         counts = tables[table].agg(
@@ -49,7 +49,7 @@ def check_not_null(
 
 
 def check_range(tables: Mapping[str, DataFrame], declared=config.DECLARED_RANGES) -> DataFrame:
-    """Q2: values outside an inclusive range; NULL passes."""
+    """Values outside an inclusive range; NULL passes."""
     parts = []
     for table, column, lo, hi in declared:
         value = F.col(column)
@@ -69,7 +69,7 @@ def check_range(tables: Mapping[str, DataFrame], declared=config.DECLARED_RANGES
 
 
 def check_unique(tables: Mapping[str, DataFrame], declared=config.DECLARED_UNIQUE) -> DataFrame:
-    """Q3: key combinations occurring more than once (NULL equal to NULL)."""
+    """Key combinations occurring more than once (NULL equal to NULL)."""
     parts = []
     for table, keys in declared:
         dup = tables[table].groupBy(*keys).count().where(F.col("count") > 1)
@@ -93,7 +93,7 @@ def quality_report(
     ranges=config.DECLARED_RANGES,
     unique=config.DECLARED_UNIQUE,
 ) -> DataFrame:
-    """Q4: all declared checks, one row each, with their failures and a pass flag.
+    """All declared checks, one row each, with their failures and a pass flag.
 
     The not-null and range checks of a table share one aggregate (one pass over the
     table); each uniqueness check is one grouped count.

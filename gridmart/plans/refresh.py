@@ -41,7 +41,7 @@ def build_marts(
     *,
     provider: str = config.LIVE_PROVIDER,
 ) -> tuple[DataFrame, bool]:
-    """K3 + Q4: store the five marts under ``out`` and run the declared checks on them.
+    """Store the five marts under ``out`` and run the declared checks on them.
 
     The attributed generating readings are written once as a work table, which cuts the
     lineage: the resolution shuffle runs once for all marts, and a lost executor re-reads
@@ -104,7 +104,7 @@ def build_marts(
 
 
 def export_csv(spark: SparkSession, mart_tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """K4: the four half-hourly marts as CSV with a header, counting rows as they are written.
+    """The four half-hourly marts as CSV with a header, counting rows as they are written.
 
     Each mart is a folder of CSV part files written in parallel (no single-task file); the
     row count is observed during the write, not by a second pass.

@@ -1,4 +1,4 @@
-"""Writers of the stored tables (K1-K3).
+"""Writers of the stored tables.
 
 Date-partitioned tables are written with dynamic partition overwrite: exactly the dates
 present in the written rows are replaced, whole, and every other date stays. Empty input
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "settlement_date") -> None:
-    """K1: replace the partitions of ``path`` that ``df`` has rows for."""
+    """Replace the partitions of ``path`` that ``df`` has rows for."""
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -24,7 +24,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "settlem
 
 
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
-    """K2: replace a whole table, even with an empty result."""
+    """Replace a whole table, even with an empty result."""
     df.write.mode("overwrite").parquet(path)
 
 

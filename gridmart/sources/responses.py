@@ -1,4 +1,4 @@
-"""Landed API response bodies (S2, S3): validate, classify and unwrap them into records.
+"""Landed API response bodies: validate, classify and unwrap them into records.
 
 A body is valid when, after trimming white space, it is a JSON object whose ``data`` is a
 list, or a JSON list. Its records are that list's objects; an empty list gives none. Any
@@ -152,7 +152,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
 
 def flatten_records(records: DataFrame, fields, record: str = "record") -> DataFrame:
-    """S3: record JSON text to one column per field, by exact name; an absent field is NULL.
+    """Record JSON text to one column per field, by exact name; an absent field is NULL.
 
     Every field is read as text, so a number keeps its written form and a quoted number
     loses only its quotes; typed fields are cast from that text afterwards. Extra fields

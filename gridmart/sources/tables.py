@@ -1,4 +1,4 @@
-"""Scans of the stored tables (S7, S8): Parquet with fixed schemas, pruned and pushed down."""
+"""Scans of the stored tables: Parquet with fixed schemas, pruned and pushed down."""
 
 from __future__ import annotations
 

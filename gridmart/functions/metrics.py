@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from gridmart import config
 
 
-def strict_double(text: Column, name: str) -> Column:
-    """Decimal text to double. NULL stays NULL; text that is not a number fails the job."""
+def strict_double(text: Column, name: str, *, ansi: bool = False) -> Column:
+    """Decimal text to double. NULL stays NULL; text that is not a number fails the job.
+
+    Under ANSI mode the plain cast already fails on such text, so it is used directly;
+    otherwise the failure is raised explicitly.
+    """
+    if ansi:
+        return text.cast("double")
     parsed = text.try_cast("double")
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(
         F.concat(F.lit(f"{name} is not a decimal number: "), text)

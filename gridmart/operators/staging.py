@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart import config
-from gridmart.functions.metrics import strict_double
+from gridmart.functions import metrics
+
+
+def _ansi(df: DataFrame) -> bool:
+    return str(df.sparkSession.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
+
+def _strict(df: DataFrame):
+    ansi = _ansi(df)
+    return lambda text, name: metrics.strict_double(text, name, ansi=ansi)
+
 
 READING_COLUMNS = (
     "settlement_date",
@@ -48,6 +57,7 @@ def stage_readings(raw: DataFrame) -> DataFrame:
     ``quantity`` is the energy delivered in the half hour (MWh), so it is named
     ``quantity_mwh``. Text that is not a number fails the job rather than vanishing.
     """
+    strict_double = _strict(raw)
     return raw.select(
         F.col("settlementDate").cast("date").alias("settlement_date"),
         F.col("settlementPeriod").cast("int").alias("settlement_period"),
@@ -62,6 +72,7 @@ def stage_readings(raw: DataFrame) -> DataFrame:
 
 def stage_units(raw: DataFrame) -> DataFrame:
     """Typed register rows that have a unit id, repeats kept."""
+    strict_double = _strict(raw)
     return raw.where(F.col("elexonBmUnit").isNotNull()).select(
         F.col("elexonBmUnit").alias("elexon_bm_unit"),
         F.col("nationalGridBmUnit").alias("national_grid_bm_unit"),
@@ -80,6 +91,7 @@ def stage_units(raw: DataFrame) -> DataFrame:
 
 def stage_prices(raw: DataFrame, provider: str = config.LIVE_PROVIDER) -> DataFrame:
     """The live provider's price rows, typed. No deduplication: a repeated row repeats."""
+    strict_double = _strict(raw)
     return raw.where(F.col("dataProvider") == F.lit(provider)).select(
         F.col("settlementDate").cast("date").alias("settlement_date"),
         F.col("settlementPeriod").cast("int").alias("settlement_period"),

@@ -216,6 +216,7 @@ def daily_refresh(
     lookback_days: int = config.LOOKBACK_DAYS,
     stop_after: str | None = None,
     crash_in: str | None = None,
+    gate: bool = True,
 ) -> DataFrame:
     """The scheduled run over warehouse ``out``, fed by the tables of ``root``.
 
@@ -226,7 +227,8 @@ def daily_refresh(
     the histories stored in ``root`` on the first run). Returns the run log.
 
     ``stop_after`` stops the run once a step is recorded as done; ``crash_in`` stops it
-    after a step's writes but before it is recorded, as a lost driver would.
+    after a step's writes but before it is recorded, as a lost driver would. ``gate=False``
+    publishes even when declared checks fail (for backfills that accept known faults).
     """
     manifest = Manifest(spark, out)
     finished = manifest.done()
@@ -289,6 +291,8 @@ def daily_refresh(
         return "passed" if passed else "failed: declared checks failed, publishing blocked"
 
     def checks_passed() -> bool:
+        if not gate:
+            return True
         if "passed" in state:
             return state["passed"]
         status = spark.read.parquet(f"{out}/build_status").first()["status"]

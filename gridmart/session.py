@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,7 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``).
 
     Jobs write intermediate tables and streaming checkpoints below it, never to a
-    machine-local folder, so lost executors or a restarted driver find them again.
+    machine-local folder, so lost executors or a restarted driver find them again. Only a
+    session that runs in one process gets a temporary folder when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local["):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridmart-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) before running jobs that write intermediate tables"

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm import byte_bpe, exact, packing, simhash, warc
+from gridmart.llm import byte_bpe, exact, id_files, knn, language_model, packing, personal_data, simhash, toxicity, warc
 from gridmart.llm.storage import new_folder, remove_folder
 
 
@@ -57,3 +57,38 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    return knn.top_k(knn.scaled_vectors(_table(spark, root, "embeddings")))
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to compressed binary files and list what these hold.
+
+    The files go to the shared checkpoint folder and are removed once they have been read.
+    """
+    folder = new_folder(spark, "token-ids")
+    files = id_files.write_id_files(_table(spark, root, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
+    read = id_files.read_id_files(files, ids=False).drop("ids").checkpoint()
+    remove_folder(spark, folder)
+    return read
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every text by word counts and by an interpolated bigram model."""
+    return language_model.score_documents(_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of certain spans, their digest, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of three quarters of them."""
+    return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))

@@ -1,8 +1,8 @@
 """Token ids in compact binary files: context mixing drives a range coder in separate blocks.
 
 File format (all integers little-endian): the line ``MAGIC``; blocks, each with the number of ids,
-the number of payload bytes and the CRC-32 of its ids, then the payload; a header of zeros; the
-index, as its CRC-32, its packed size and its zlib-packed bytes: the number of documents, a byte
+the number of payload bytes and the CRC-32 of the payload and of the ids, then the payload; a
+header of zeros; the index, as its CRC-32, its packed size and its zlib-packed bytes: the number of documents, a byte
 per document (1: it has a doc_id), all doc_ids (int64) and all lengths (int64).
 
 Every block starts from an empty model, so it is read without any other.

@@ -11,24 +11,21 @@ from pyspark.sql import functions as F
 from gridmart import config
 
 
-def strict_double(text: Column, name: str, *, ansi: bool = False) -> Column:
-    """Decimal text to double. NULL stays NULL; text that is not a number fails the job.
-
-    Under ANSI mode the plain cast already fails on such text, so it is used directly;
-    otherwise the failure is raised explicitly.
-    """
-    if ansi:
-        return text.cast("double")
-    parsed = text.try_cast("double")
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(
-        F.concat(F.lit(f"{name} is not a decimal number: "), text)
-    ).cast("double")).otherwise(parsed)
+# Plain or scientific decimal text. A cast alone would also take NaN, Infinity, 1d and 0x1p3.
+DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def lenient_double(text: Column) -> Column:
-    """Decimal text to double; empty, ``N/A`` or any non-number becomes NULL, and so does NaN."""
-    parsed = F.trim(text).try_cast("double")
-    return F.when(F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
+    """Decimal text to double; empty, ``N/A`` or any other text becomes NULL, as does a number too large."""
+    parsed = F.when(text.rlike(DECIMAL), F.trim(text).try_cast("double"))
+    return F.when(F.abs(parsed) < float("inf"), parsed)
+
+
+def strict_double(text: Column, name: str) -> Column:
+    """Decimal text to double. NULL stays NULL; text that is not a number fails the job."""
+    parsed = lenient_double(text)
+    failure = F.raise_error(F.concat(F.lit(f"{name} is not a decimal number: "), text)).cast("double")
+    return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 
 
 def is_generating(quantity: Column) -> Column:

@@ -402,7 +402,7 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def export_marts_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "exports")
-    return refresh.export_csv(spark, Pipeline(spark, root).marts(), out)
+    return refresh.export_csv(spark, Pipeline(spark, root, share_work=True).marts(), out)
 
 
 def lookback_reload(
@@ -421,71 +421,82 @@ def lookback_reload(
     return partitions.read_partitioned(spark, bronze, schemas.BRONZE_READINGS)
 
 
-def daily_refresh_run(spark: SparkSession, root: str, out: str | None = None, today=None) -> DataFrame:
-    out = out or scratch_path(spark, "warehouse")
-    return refresh.daily_refresh(spark, root, out, today=today)
-
-
-RESTART_POINTS = (
-    ("stop_after", "reload_readings"),
-    ("crash_in", "build_marts"),
-    ("crash_in", "publish_operator_daily"),
-)
-
-
-def restart_refresh(spark: SparkSession, root: str, today=None) -> DataFrame:
-    """Stop the refresh at several points, rerun it, and compare the stored state with an
-    uninterrupted run: one row per (stop point, stored table)."""
-    baseline_dir = scratch_path(spark, "warehouse")
-    refresh.daily_refresh(spark, root, baseline_dir, today=today)
-    baseline = refresh.stored_state(spark, baseline_dir).select(
-        "table", F.col("rows").alias("uninterrupted_rows"), F.col("fingerprint").alias("f0")
-    )
-    results = None
-    for how, step in RESTART_POINTS:
-        out = scratch_path(spark, "warehouse")
+def daily_refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The daily refresh of every landed run, in order; a run with failing checks doesn't stop the next."""
+    warehouse = refresh.Warehouse(spark, out or scratch_path(spark, "warehouse"))
+    landed = tables.read_table(spark, root, "refresh_responses")
+    for day in refresh.run_dates(landed):
         try:
-            refresh.daily_refresh(spark, root, out, today=today, **{how: step})
-        except refresh.RefreshStopped:
-            pass
-        refresh.daily_refresh(spark, root, out, today=today)
-        state = refresh.stored_state(spark, out).select(
-            "table", F.col("rows").alias("restarted_rows"), F.col("fingerprint").alias("f1")
-        )
-        compared = baseline.join(state, "table", "inner").select(
-            F.lit(f"{how} {step}").alias("stop_point"),
-            "table",
-            "uninterrupted_rows",
-            "restarted_rows",
-            F.col("f0").eqNullSafe(F.col("f1")).alias("same"),
-        )
-        results = compared if results is None else results.unionByName(compared)
-    return results
+            refresh.daily_refresh(warehouse, root, landed.where(F.col("run_date") == F.lit(day)), day)
+        except refresh.ChecksFailed:
+            continue
+    return warehouse.runs()
+
+
+class Stopped(RuntimeError):
+    """Stands for a lost driver."""
+
+
+def restart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stop daily runs at several steps, run them again, and compare with uninterrupted runs.
+
+    One row per stored table: its rows on both sides and whether the contents are the same.
+    """
+    plain = scratch_path(spark, "warehouse")
+    daily_refresh_run(spark, root, plain)
+    pending = ["adopt", "register", "publish operator_daily", "merge fuel_mix"]
+
+    def stop(step: str) -> None:
+        if step in pending:
+            pending.remove(step)
+            raise Stopped(step)
+
+    stopped = refresh.Warehouse(spark, scratch_path(spark, "warehouse"), stop)
+    landed = tables.read_table(spark, root, "refresh_responses")
+    for day in refresh.run_dates(landed):
+        done = False
+        while not done:
+            try:
+                refresh.daily_refresh(stopped, root, landed.where(F.col("run_date") == F.lit(day)), day)
+                done = True
+            except refresh.ChecksFailed:
+                done = True
+            except Stopped:
+                pass
+    before = refresh.stored_state(spark, plain).withColumnsRenamed({"rows": "uninterrupted_rows", "fingerprint": "f0"})
+    after = refresh.stored_state(spark, stopped.out).withColumnsRenamed({"rows": "restarted_rows", "fingerprint": "f1"})
+    return before.join(after, "table").select(
+        "table", "uninterrupted_rows", "restarted_rows", F.col("f0").eqNullSafe(F.col("f1")).alias("same")
+    )
 
 
 # Streams: each runs over everything available in the table, then returns what it keeps.
-def _readings_stream(spark, root, out):
+def _readings_stream(spark, root, out, wanted):
     p = Pipeline(spark, root)
     out = out or scratch_path(spark, "stream")
     return stream_readings.run_readings_stream(
-        spark, tables.table_path(root, "gen_readings"), p.raw_units, out
-    )
+        spark, tables.table_path(root, "gen_readings"), p.raw_units, out, wanted=(wanted,)
+    ).read(spark, wanted)
 
 
 def stream_latest_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _readings_stream(spark, root, out).read(spark, "latest_readings")
+    return _readings_stream(spark, root, out, "latest_readings")
 
 
 def stream_operator_period(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _readings_stream(spark, root, out).read(spark, "operator_period")
+    return _readings_stream(spark, root, out, "operator_period")
 
 
 def stream_national_period(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _readings_stream(spark, root, out).read(spark, "national_period")
+    return _readings_stream(spark, root, out, "national_period")
+
+
+def stream_fuel_mix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _readings_stream(spark, root, out, "fuel_mix")
 
 
 def stream_restatements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _readings_stream(spark, root, out).read(spark, "restatements")
+    return _readings_stream(spark, root, out, "restatements")
 
 
 def stream_ingest_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -500,3 +511,36 @@ def interconnector_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def fuel_load_factor(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fuel_load_factor(Pipeline(spark, root).generating)
+
+
+def restatement_by_operator(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.restatement_by_operator(p.staged_readings, p.latest_units)
+
+
+def operator_output_as_owned(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.operator_output_as_owned(p.generating, p.staged_units)
+
+
+def unit_running_spells(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.unit_running_spells(p.generating, p.latest_readings)
+
+
+def flatten_landed_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store each feed's records as a flat table, quarantine invalid bodies, report the columns."""
+    landed = tables.read_table(spark, root, "refresh_responses")
+    out = out or scratch_path(spark, "landed")
+    responses.quarantine(responses.classify_bodies(landed)).write.mode("overwrite").parquet(f"{out}/quarantine")
+    report = responses.field_report(landed)
+    report.write.mode("overwrite").parquet(f"{out}/columns")
+    report = spark.read.parquet(f"{out}/columns")
+    # A feed has few columns, so their names fit the driver.
+    names: dict[str, list[str]] = {}
+    for row in report.select("dataset", "column_name").orderBy("dataset", "column_name").collect():
+        names.setdefault(row["dataset"], []).append(row["column_name"])
+    for dataset, columns in names.items():
+        flat = responses.flat_table(landed.where(F.col("dataset") == dataset), columns)
+        flat.write.mode("overwrite").parquet(f"{out}/{dataset}")
+    return report

@@ -9,14 +9,6 @@ from gridmart import config
 from gridmart.functions import metrics
 
 
-def _ansi(df: DataFrame) -> bool:
-    return str(df.sparkSession.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
-
-def _strict(df: DataFrame):
-    ansi = _ansi(df)
-    return lambda text, name: metrics.strict_double(text, name, ansi=ansi)
-
-
 READING_COLUMNS = (
     "settlement_date",
     "settlement_period",
@@ -57,13 +49,12 @@ def stage_readings(raw: DataFrame) -> DataFrame:
     ``quantity`` is the energy delivered in the half hour (MWh), so it is named
     ``quantity_mwh``. Text that is not a number fails the job rather than vanishing.
     """
-    strict_double = _strict(raw)
     return raw.select(
         F.col("settlementDate").cast("date").alias("settlement_date"),
         F.col("settlementPeriod").cast("int").alias("settlement_period"),
         F.col("bmUnit").alias("bm_unit"),
         F.col("nationalGridBmUnitId").alias("national_grid_bm_unit"),
-        strict_double(F.col("quantity"), "quantity").alias("quantity_mwh"),
+        metrics.strict_double(F.col("quantity"), "quantity").alias("quantity_mwh"),
         F.col("psrType").alias("psr_type"),
         F.col("halfHourEndTime").alias("half_hour_end_time"),
         F.col("ingested_at"),
@@ -72,7 +63,6 @@ def stage_readings(raw: DataFrame) -> DataFrame:
 
 def stage_units(raw: DataFrame) -> DataFrame:
     """Typed register rows that have a unit id, repeats kept."""
-    strict_double = _strict(raw)
     return raw.where(F.col("elexonBmUnit").isNotNull()).select(
         F.col("elexonBmUnit").alias("elexon_bm_unit"),
         F.col("nationalGridBmUnit").alias("national_grid_bm_unit"),
@@ -80,10 +70,10 @@ def stage_units(raw: DataFrame) -> DataFrame:
         F.col("leadPartyId").alias("lead_party_id"),
         F.col("fuelType").alias("fuel_type"),
         F.col("bmUnitType").alias("bm_unit_type"),
-        strict_double(F.col("generationCapacity"), "generationCapacity").alias(
+        metrics.strict_double(F.col("generationCapacity"), "generationCapacity").alias(
             "generation_capacity"
         ),
-        strict_double(F.col("demandCapacity"), "demandCapacity").alias("demand_capacity"),
+        metrics.strict_double(F.col("demandCapacity"), "demandCapacity").alias("demand_capacity"),
         F.col("interconnectorId").alias("interconnector_id"),
         F.col("ingested_at"),
     )
@@ -91,12 +81,11 @@ def stage_units(raw: DataFrame) -> DataFrame:
 
 def stage_prices(raw: DataFrame, provider: str = config.LIVE_PROVIDER) -> DataFrame:
     """The live provider's price rows, typed. No deduplication: a repeated row repeats."""
-    strict_double = _strict(raw)
     return raw.where(F.col("dataProvider") == F.lit(provider)).select(
         F.col("settlementDate").cast("date").alias("settlement_date"),
         F.col("settlementPeriod").cast("int").alias("settlement_period"),
         F.col("dataProvider").alias("data_provider"),
-        strict_double(F.col("price"), "price").alias("price_gbp_per_mwh"),
-        strict_double(F.col("volume"), "volume").alias("traded_volume_mwh"),
+        metrics.strict_double(F.col("price"), "price").alias("price_gbp_per_mwh"),
+        metrics.strict_double(F.col("volume"), "volume").alias("traded_volume_mwh"),
         F.col("ingested_at"),
     )

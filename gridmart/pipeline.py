@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmart import config
 from gridmart.operators import attribution, latest, staging
 from gridmart.plans import marts
-from gridmart.session import scratch_path
+from gridmart.session import checkpoint_root
 from gridmart.sources import tables
 
 
@@ -92,39 +92,40 @@ class Pipeline:
     @cached_property
     def generating(self) -> DataFrame:
         """Attributed readings that delivered energy: the input of every mart.
+        """
+        return self._kept(attribution.generating_readings(self.attributed))
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """With ``share_work``, ``rows`` checkpointed below the shared checkpoint folder.
 
-        With ``share_work`` the rows are written once as a work table below the shared
-        checkpoint folder and read back. Jobs that combine several marts use it: the
-        resolution shuffle then runs once however differently each mart prunes its
-        columns, and a lost executor re-reads the table instead of recomputing it.
+        Jobs that combine several marts use it: each is computed once however often it is read, and
+        a lost executor reads it again instead of recomputing it. Spark removes it after use.
         """
-        rows = attribution.generating_readings(self.attributed)
         if not self.share_work:
             return rows
-        path = scratch_path(self.spark, "work-generating")
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        checkpoint_root(self.spark)
+        return rows.checkpoint()
 
     # Marts.
     @cached_property
     def operator_period(self) -> DataFrame:
-        return marts.operator_period(self.generating, load_factor_limit=self.load_factor_limit)
+        return self._kept(marts.operator_period(self.generating, load_factor_limit=self.load_factor_limit))
 
     @cached_property
     def fuel_mix(self) -> DataFrame:
-        return marts.fuel_mix(self.generating)
+        return self._kept(marts.fuel_mix(self.generating))
 
     @cached_property
     def national_period(self) -> DataFrame:
-        return marts.national_period(self.operator_period)
+        return self._kept(marts.national_period(self.operator_period))
 
     @cached_property
     def operator_revenue(self) -> DataFrame:
-        return marts.operator_revenue(self.operator_period, self.prices)
+        return self._kept(marts.operator_revenue(self.operator_period, self.prices))
 
     @cached_property
     def operator_daily(self) -> DataFrame:
-        return marts.operator_daily(self.operator_period, self.fuel_mix, self.operator_revenue)
+        return self._kept(marts.operator_daily(self.operator_period, self.fuel_mix, self.operator_revenue))
 
     @cached_property
     def market_share(self) -> DataFrame:

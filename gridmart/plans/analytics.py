@@ -14,8 +14,7 @@ from pyspark.sql.window import Window
 
 from gridmart import config
 from gridmart.functions import metrics
-from gridmart.operators.latest import READING_ORDER
-from gridmart.operators.sequence import ordered_lag
+from gridmart.operators.latest import READING_ORDER, UNIT_ORDER, latest_by
 
 DATE, PERIOD = "settlement_date", "settlement_period"
 NAME, PARTY_ID = "lead_party_name", "lead_party_id"
@@ -217,17 +216,18 @@ def ownership_changes(staged_units: DataFrame, latest_units: DataFrame) -> DataF
     )
 
 
-def restatements(staged_readings: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def restatements(staged_readings: DataFrame) -> DataFrame:
     """Every later version of a reading whose value changed, with the value it replaced.
 
-    Versions of a key are its distinct rows ordered as in latest-version resolution,
-    the winner last. The previous version comes from a range-partitioned lag, so a key
-    with a huge number of versions is spread over several tasks rather than one.
+    Versions of a key are its distinct rows ordered as in latest-version resolution, the winner
+    last. A key is one unit's half hour, so even a unit with very many rows spreads over tasks.
     """
     versions = staged_readings.select(*READING_KEY, *READING_ORDER).distinct()
-    parts = num_partitions or int(staged_readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_prev = ordered_lag(
-        versions, READING_KEY, READING_ORDER, ("quantity_mwh", "ingested_at"), num_partitions=parts
+    order = Window.partitionBy(*READING_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in READING_ORDER])
+    with_prev = versions.select(
+        "*",
+        F.lag("quantity_mwh").over(order).alias("previous_quantity_mwh"),
+        F.lag("ingested_at").over(order).alias("previous_ingested_at"),
     )
     changed = with_prev.where(
         F.col("previous_ingested_at").isNotNull()
@@ -267,11 +267,9 @@ def restatement_summary(staged_readings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_units_daily(latest_readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct generating units per date (HyperLogLog++, registered or not)."""
-    generating = latest_readings.where(metrics.is_generating(F.col("quantity_mwh")))
-    return generating.groupBy(DATE).agg(
-        F.approx_count_distinct("bm_unit", rsd).cast("double").alias("approx_units")
-    )
+    """Estimated distinct generating units per date (HyperLogLog++, registered or not); 0 on a date without output."""
+    generating = F.when(metrics.is_generating(F.col("quantity_mwh")), F.col("bm_unit"))
+    return latest_readings.groupBy(DATE).agg(F.approx_count_distinct(generating, rsd).cast("double").alias("approx_units"))
 
 
 def approx_output_quantiles(generating: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -362,3 +360,86 @@ def fuel_load_factor(generating: DataFrame) -> DataFrame:
             metrics.energy_to_power(F.col("rated_output_mwh")) / F.col("capacity_mw_periods"),
         ),
     )
+
+
+def restatement_by_operator(staged_readings: DataFrame, latest_units: DataFrame) -> DataFrame:
+    """How much restatements moved each operator's daily output, from first to latest values.
+
+    Both outputs of a reading come from one aggregate per key; only positive values count.
+    """
+    tie = [F.col(c) for c in READING_ORDER[1:]]
+    first = F.max(F.struct((-F.unix_micros("ingested_at")).alias("age"), *tie)).getField("quantity_mwh")
+    last = F.max(F.struct(F.col("ingested_at"), *tie)).getField("quantity_mwh")
+    first, last = (F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0)) for value in (first, last))
+    per_key = staged_readings.groupBy(*READING_KEY).agg(first.alias("first"), last.alias("last"))
+    owned = per_key.where("first > 0 or last > 0").join(
+        latest_units.select(F.col("elexon_bm_unit").alias("bm_unit"), NAME, PARTY_ID), "bm_unit"
+    )
+    return owned.groupBy(DATE, NAME, PARTY_ID).agg(
+        F.sum("first").alias("first_mwh"),
+        F.sum("last").alias("latest_mwh"),
+        (F.round(F.sum("last") - F.sum("first"), 6) + F.lit(0.0)).alias("change_mwh"),
+        F.sum(F.abs(F.col("last") - F.col("first"))).alias("moved_mwh"),
+        F.count_if(F.col("last") != F.col("first")).alias("restated_readings"),
+    )
+
+
+def operator_output_as_owned(generating: DataFrame, staged_units: DataFrame) -> DataFrame:
+    """Daily output by the unit's operator on the date, beside its current operator.
+
+    Register rows become ownership spans: each holds from the day it was pulled until the next
+    one's, the first also for all days before. Several rows of one day leave the newest.
+    """
+    pulled = staged_units.withColumn("held_from", F.to_date("ingested_at"))
+    by_day = latest_by(pulled, ("elexon_bm_unit", "held_from"), UNIT_ORDER)
+    unit = Window.partitionBy("elexon_bm_unit").orderBy("held_from")
+    # The oldest row itself, not the newest of its day, names the owner before that day.
+    oldest = latest_by(
+        staged_units.withColumn("age", -F.unix_micros("ingested_at")), ("elexon_bm_unit",), ("age", *UNIT_ORDER)
+    )
+    spans = by_day.select(
+        F.col("elexon_bm_unit").alias("bm_unit"), F.col(NAME).alias("owner"), F.col(PARTY_ID).alias("owner_id"),
+        "held_from", F.lead("held_from").over(unit).alias("held_to"),
+    ).unionByName(
+        oldest.select(
+            F.col("elexon_bm_unit").alias("bm_unit"), F.col(NAME).alias("owner"), F.col(PARTY_ID).alias("owner_id"),
+            F.lit(None).cast("date").alias("held_from"), F.to_date("ingested_at").alias("held_to"),
+        )
+    )
+    per_unit = generating.groupBy(DATE, "bm_unit", NAME, PARTY_ID).agg(F.sum("quantity_mwh").alias("mwh"))
+    day = F.col(DATE)
+    held = (F.col("held_from").isNull() | (day >= F.col("held_from"))) & (F.col("held_to").isNull() | (day < F.col("held_to")))
+    owned = per_unit.select(DATE, "bm_unit", "mwh").join(spans, "bm_unit").where(held)
+    both = owned.select(
+        DATE, F.col("owner").alias(NAME), F.col("owner_id").alias(PARTY_ID), F.col("mwh").alias("owned"), F.lit(0.0).alias("current")
+    ).unionByName(per_unit.select(DATE, NAME, PARTY_ID, F.lit(0.0).alias("owned"), F.col("mwh").alias("current")))
+    return both.groupBy(DATE, NAME, PARTY_ID).agg(F.sum("owned").alias("owned_mwh"), F.sum("current").alias("current_mwh"))
+
+
+def unit_running_spells(generating: DataFrame, latest_readings: DataFrame) -> DataFrame:
+    """Every unbroken run of half hours in which a unit generated, across midnight too.
+
+    Half hours are numbered through by the calendar: a date's last period is the greatest that any
+    unit has, and a date without readings leaves a gap. Within a run that number rises as fast as
+    the row's rank, so their difference names the run.
+    """
+    # One row per date, so the running total in one task is small.
+    lengths = latest_readings.groupBy(DATE).agg(F.max(PERIOD).alias("periods"))
+    calendar = Window.orderBy(DATE)
+    missing = F.coalesce(F.datediff(DATE, F.lag(DATE).over(calendar)) - 1, F.lit(0))
+    numbered = lengths.withColumn("missing", missing)
+    before = F.sum(F.col("periods") + F.col("missing")).over(calendar) - F.col("periods")
+    starts = numbered.select(DATE, before.alias("before"))
+    half_hours = generating.where(F.col(PERIOD) >= 1).join(starts, DATE).withColumn("number", F.col("before") + F.col(PERIOD))
+    rank = F.row_number().over(Window.partitionBy("bm_unit").orderBy("number"))
+    slot = F.struct(DATE, PERIOD)
+    runs = half_hours.withColumn("run", F.col("number") - rank).groupBy("bm_unit", "run").agg(
+        F.min(slot).alias("first"), F.max(slot).alias("last"), F.count(F.lit(1)).alias("half_hours"),
+        F.sum("quantity_mwh").alias("output_mwh"),
+        F.first(metrics.fuel_class(F.col("fuel_type"), F.col(NAME))).alias("fuel_class"),
+    )
+    return runs.select(
+        "bm_unit", F.col(f"first.{DATE}").alias("start_date"), F.col(f"first.{PERIOD}").alias("start_period"),
+        F.col(f"last.{DATE}").alias("end_date"), F.col(f"last.{PERIOD}").alias("end_period"),
+        "half_hours", "output_mwh", "fuel_class",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart import config
+from gridmart.functions.metrics import lenient_double
 
 DATE, PERIOD, NAME = "settlement_date", "settlement_period", "lead_party_name"
 
@@ -194,7 +195,7 @@ def raw_reading_checks(raw_readings: DataFrame, latest_units: DataFrame) -> Data
     per_row = raw_readings.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(qty.isNull()).alias("null_quantity"),
-        F.count_if(qty.isNotNull() & F.trim(qty).try_cast("double").isNull()).alias("bad_quantity"),
+        F.count_if(qty.isNotNull() & lenient_double(qty).isNull()).alias("bad_quantity"),
         F.count_if(~F.col("settlementPeriod").between(1, 50)).alias("period_out_of_range"),
     )
     distinct_rows = raw_readings.distinct()
@@ -209,8 +210,10 @@ def raw_reading_checks(raw_readings: DataFrame, latest_units: DataFrame) -> Data
         F.sum("versions").alias("distinct_rows"),
     )
     registered = latest_units.select(F.col("elexon_bm_unit").alias("bmUnit")).distinct()
-    orphans = raw_readings.join(registered, "bmUnit", "left_anti").agg(
-        F.count(F.lit(1)).alias("unregistered_rows")
+    # Counted per unit first: one unit may have a large share of all rows.
+    per_unit = raw_readings.groupBy("bmUnit").agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_unit.join(registered, "bmUnit", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("unregistered_rows")
     )
     return _union(
         [

@@ -2,16 +2,15 @@
 reload a trailing window, and the scheduled end-to-end refresh with restart support.
 
 A warehouse here is a folder (on shared storage) holding the bronze tables, the marts,
-the exports, the published histories and a run manifest. Every step writes its outputs
-with overwrite semantics and then records itself as done in the manifest, so a rerun
-after a stop at any point skips finished steps, redoes the unfinished one from its inputs
-and reaches the same stored state as an uninterrupted run.
+the exports, the published histories and a record per run. Every step can be repeated: a run
+that was stopped anywhere is simply run again and reaches the state of an uninterrupted one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from gridmart.operators import attribution, latest, staging
 from gridmart.plans import marts, publish, quality
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, tables
+from gridmart.sources import responses as resp
 
 CSV_OPTIONS = {
     "header": "true",
@@ -74,6 +74,7 @@ def build_marts(
         "mart_operator_revenue": revenue,
         "mart_operator_daily": daily,
     }
+    partitions.remove_own_folder(spark, f"{out}/_work")
     report = quality.quality_report({"stg_mid": prices, **stored})
     report.write.mode("overwrite").parquet(f"{out}/quality_report")
     report = spark.read.parquet(f"{out}/quality_report")
@@ -172,179 +173,182 @@ def lookback_reload(
     partitions.overwrite_partitions(fresh, bronze)
 
 
-class RefreshStopped(RuntimeError):
-    """Raised to stop a refresh after a given step (used to exercise restarts)."""
+class ChecksFailed(RuntimeError):
+    """Declared checks failed: the run kept what it loaded, but exported and published nothing."""
 
 
-REFRESH_STEPS = (
-    "import_stored",
-    "reload_readings",
-    "reload_prices",
-    "load_register",
-    "build_marts",
-    "export_csv",
-    "publish_operator_daily",
-    "publish_fuel_mix",
-)
+@dataclass(frozen=True)
+class PublishedTab:
+    """A published history: the mart it follows, where it was published before, and its keys."""
+
+    name: str
+    mart: str
+    history_table: str
+    keys: tuple[str, ...]
+    fresh_tie: str | None = None
+
 
+TABS = (
+    PublishedTab("operator_daily", "mart_operator_daily", "daily_history", tuple(config.OPERATOR_DAILY_KEYS), "lead_party_id"),
+    PublishedTab("fuel_mix", "mart_fuel_mix", "fuel_mix_history", tuple(config.FUEL_MIX_KEYS)),
+)
+RUN = "run_date date, failed_checks bigint, published boolean, stored_readings bigint, daily_rows bigint, fuel_mix_rows bigint, history_mwh double"
 
-class Manifest:
-    """Steps finished by the refresh run of one warehouse folder, stored beside it."""
 
-    def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
-        self.path = f"{out}/_manifest"
+class Warehouse:
+    """The folder that daily runs share. ``after`` is called with each step's name once it is done."""
 
-    def done(self) -> set[str]:
-        if not partitions.path_exists(self.spark, self.path):
-            return set()
-        return {r["step"] for r in self.spark.read.parquet(self.path).collect()}
+    def __init__(self, spark: SparkSession, out: str, after: Callable[[str], None] = lambda step: None):
+        self.spark, self.out, self.after = spark, out, after
+        self.readings, self.prices, self.register = (
+            f"{out}/bronze/{name}" for name in ("gen_readings", "market_prices", "unit_register")
+        )
 
-    def mark(self, step: str) -> None:
-        when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(step, when)], "step string, finished_at timestamp").write.mode(
-            "append"
-        ).parquet(self.path)
+    def runs(self) -> DataFrame:
+        """One row per run date, as its latest run left it."""
+        if not partitions.path_exists(self.spark, f"{self.out}/runs"):
+            return self.spark.createDataFrame([], RUN)
+        return self.spark.read.schema(RUN).parquet(f"{self.out}/runs/*")
+
+    def adopt(self, root: str) -> None:
+        """Take over the raw tables and histories stored before the first run, once.
+
+        The marker is written last, so a stopped adoption starts over and a finished one never does.
+        """
+        marker = f"{self.out}/adopted/done"
+        if partitions.path_exists(self.spark, f"{marker}/_SUCCESS"):
+            return
+        raw = tables.read_table(self.spark, root, "gen_readings")
+        partitions.overwrite_partitions(partitions.bronze_from_raw(raw), self.readings)
+        prices = tables.read_table(self.spark, root, "market_prices")
+        partitions.overwrite_partitions(prices.withColumn("settlement_date", F.col("settlementDate").cast("date")), self.prices)
+        units = tables.read_table(self.spark, root, "unit_register")
+        partitions.overwrite_snapshot(units.select(*ingest.UNIT_COLUMNS), self.register)
+        for tab in TABS:
+            # The stored position decides between repeated keys, so it is kept with the rows.
+            stored = publish.with_stored_position(tables.read_table(self.spark, root, tab.history_table))
+            partitions.overwrite_snapshot(stored, f"{self.out}/adopted/{tab.name}")
+        self.spark.range(1).write.mode("overwrite").parquet(marker)
+        self.after("adopt")
+
+    def load(self, responses: DataFrame, run_date: dt.date, lookback_days: int) -> None:
+        """Replace the dates that a run's bodies yield rows for, and the register if one came."""
+        window = F.col("request_date").between(F.lit(run_date - dt.timedelta(days=lookback_days - 1)), F.lit(run_date))
+        readings = responses.where((F.col("dataset") != config.READINGS_DATASET) | window)
+        rejected = resp.quarantine(resp.classify_bodies(responses))
+        rejected.write.mode("overwrite").parquet(f"{self.out}/quarantine/{run_date}")
+        for ingested, path in ((ingest.ingest_readings(readings), self.readings), (ingest.ingest_prices(responses), self.prices)):
+            partitions.overwrite_partitions(ingested[0], path)
+        self.after("load")
+        bodies = responses.where(F.col("dataset") == config.REGISTER_DATASET)
+        invalid = self.spark.read.parquet(f"{self.out}/quarantine/{run_date}").where(F.col("dataset") == config.REGISTER_DATASET)
+        if bodies.count() > invalid.count():
+            partitions.overwrite_snapshot(ingest.ingest_units(bodies)[0], self.register)
+        self.after("register")
+
+    def build(self) -> int:
+        """Rebuild the five marts from all stored rows; returns the number of failing checks."""
+        build_marts(
+            self.spark,
+            self.spark.read.schema(schemas.BRONZE_READINGS).parquet(self.readings),
+            self.spark.read.schema(schemas.BRONZE_UNITS).parquet(self.register),
+            self.spark.read.schema(schemas.BRONZE_PRICES).parquet(self.prices),
+            self.out,
+        )
+        self.after("build")
+        return self.spark.read.parquet(f"{self.out}/quality_report").where(~F.col("passed")).count()
+
+    def mart(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out}/marts/{name}")
+
+    def has_published(self) -> bool:
+        return self.runs().where("published").limit(1).count() > 0
+
+    def publish(self, tab: PublishedTab) -> None:
+        """Merge the fresh mart into the published history.
+
+        The merged rows are first written beside it. If a run stops while they replace the history,
+        the next one finishes that before it reads the history again, so no stored row is lost.
+        Until a run has published both histories, the adopted ones are merged anew.
+        """
+        target, pending = f"{self.out}/published/{tab.name}", f"{self.out}/published/_pending/{tab.name}"
+        fresh = self.mart(tab.mart)
+        if self.has_published():
+            if partitions.path_exists(self.spark, f"{pending}/_SUCCESS"):
+                self._replace(tab, pending, target, fresh.columns)
+            dates = publish.coerce_published(fresh).select("settlement_date").distinct()
+            stored = publish.read_history(self.spark, target, history.text_schema(fresh.columns))
+            existing = stored.join(dates, "settlement_date", "left_semi")
+        else:
+            existing = self.spark.read.parquet(f"{self.out}/adopted/{tab.name}")
+        merged = publish.merge_history(existing, fresh, tab.keys, fresh_tie=tab.fresh_tie)
+        merged.write.mode("overwrite").parquet(pending)
+        self.after(f"merge {tab.name}")
+        self._replace(tab, pending, target, fresh.columns)
+        partitions.remove_own_folder(self.spark, pending)
+        self.after(f"publish {tab.name}")
+
+    def _replace(self, tab: PublishedTab, pending: str, target: str, columns: list[str]) -> None:
+        history.store_history(self.spark, self.spark.read.parquet(pending), target, tab.keys, columns)
+
+    def published(self, tab: PublishedTab) -> DataFrame:
+        """The history as it stands: published by a run, or else as adopted."""
+        columns = self.mart(tab.mart).columns
+        if self.has_published():
+            return history.read_published(self.spark, f"{self.out}/published/{tab.name}", columns)
+        return publish.coerce_published(self.spark.read.parquet(f"{self.out}/adopted/{tab.name}").drop(publish.POSITION))
+
+    def record(self, run_date: dt.date, failed_checks: int, published: bool) -> None:
+        path = f"{self.out}/runs/{run_date}"
+        # Written first: the histories are read by what runs have published.
+        outcome = (run_date, failed_checks, published)
+        self.spark.createDataFrame([(*outcome, None, None, None, None)], RUN).write.mode("overwrite").parquet(path)
+        daily, mix = (self.published(tab) for tab in TABS)
+        rows, mwh = daily.agg(F.count("*"), F.sum("daily_output_mwh")).first()
+        readings = self.spark.read.schema(schemas.BRONZE_READINGS).parquet(self.readings).count()
+        row = (*outcome, readings, rows, mix.count(), mwh)
+        self.spark.createDataFrame([row], RUN).write.mode("overwrite").parquet(path)
 
 
 def daily_refresh(
-    spark: SparkSession,
+    warehouse: Warehouse,
     root: str,
-    out: str,
+    responses: DataFrame,
+    run_date: dt.date,
     *,
-    today=None,
     lookback_days: int = config.LOOKBACK_DAYS,
-    stop_after: str | None = None,
-    crash_in: str | None = None,
     gate: bool = True,
-) -> DataFrame:
-    """The scheduled run over warehouse ``out``, fed by the tables of ``root``.
+) -> None:
+    """One day's scheduled run on what earlier runs left in ``warehouse``.
 
-    Steps: adopt the stored raw tables as date-partitioned bronze (first run only);
-    reload the trailing window of readings and prices from the landed responses; replace
-    the register from its landed snapshot; build and check the marts; and, only when every
-    declared check passes, export the CSVs and upsert both published histories (adopting
-    the histories stored in ``root`` on the first run). Returns the run log.
+    Loads the run's landed ``responses`` (readings for the ``lookback_days`` dates up to
+    ``run_date``, in any period), rebuilds and checks the marts, and then exports and publishes
+    them. Failing checks end the run with ``ChecksFailed``: what it loaded stays, nothing is
+    exported or published, and the next run may start. ``gate=False`` publishes all the same, for
+    backfills that accept known faults. ``root`` holds the tables stored before the first run.
 
-    ``stop_after`` stops the run once a step is recorded as done; ``crash_in`` stops it
-    after a step's writes but before it is recorded, as a lost driver would. ``gate=False``
-    publishes even when declared checks fail (for backfills that accept known faults).
+    The latest run may be repeated, after a stop or once faults are mended; an earlier one may not,
+    as it would bring back old values.
     """
-    manifest = Manifest(spark, out)
-    finished = manifest.done()
-    responses = tables.read_table(spark, root, "api_responses")
-    today = today or latest_request_date(responses)
-    bronze_readings = f"{out}/bronze/gen_readings"
-    bronze_prices = f"{out}/bronze/market_prices"
-    register = f"{out}/bronze/unit_register"
-    log: list[tuple[str, str]] = []
-
-    def run(step: str, action: Callable[[], str]) -> None:
-        if step in finished:
-            log.append((step, "skipped: already done"))
-        else:
-            log.append((step, action()))
-            if crash_in == step:
-                raise RefreshStopped(f"crashed in {step}")
-            manifest.mark(step)
-        if stop_after == step:
-            raise RefreshStopped(step)
-
-    def import_stored() -> str:
-        raw = tables.read_table(spark, root, "gen_readings")
-        partitions.overwrite_partitions(partitions.bronze_from_raw(raw), bronze_readings)
-        prices = tables.read_table(spark, root, "market_prices").withColumn(
-            "settlement_date", F.col("settlementDate").cast("date")
-        )
-        partitions.overwrite_partitions(prices, bronze_prices)
-        return "done"
-
-    def reload_readings() -> str:
-        lookback_reload(
-            spark, responses, bronze_readings, f"{out}/quarantine/readings",
-            today=today, lookback_days=lookback_days,
-        )
-        return "done"
-
-    def reload_prices() -> str:
-        landed = window_responses(
-            spark, responses, today=today, lookback_days=lookback_days, dataset=config.PRICES_DATASET
-        )
-        fresh, rejected = ingest.ingest_prices(landed)
-        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/prices")
-        partitions.overwrite_partitions(fresh, bronze_prices)
-        return "done"
-
-    def load_register() -> str:
-        rows, rejected = ingest.ingest_units(responses)
-        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/register")
-        partitions.overwrite_snapshot(rows, register)
-        return "done"
-
-    state = {}
-
-    def build() -> str:
-        readings = spark.read.schema(schemas.BRONZE_READINGS).parquet(bronze_readings)
-        prices = spark.read.schema(schemas.BRONZE_PRICES).parquet(bronze_prices)
-        units = spark.read.schema(schemas.BRONZE_UNITS).parquet(register)
-        _, passed = build_marts(spark, readings, units, prices, out)
-        return "passed" if passed else "failed: declared checks failed, publishing blocked"
-
-    def checks_passed() -> bool:
-        if not gate:
-            return True
-        if "passed" in state:
-            return state["passed"]
-        status = spark.read.parquet(f"{out}/build_status").first()["status"]
-        state["passed"] = status == "passed"
-        return state["passed"]
-
-    def stored_mart(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/marts/{name}")
-
-    def export() -> str:
-        if not checks_passed():
-            return "blocked"
-        tables_ = {n: stored_mart(n) for n in config.MART_NAMES}
-        export_csv(spark, tables_, f"{out}/exports")
-        return "done"
-
-    def publish_tab(tab: str, mart: str, history_table: str, keys, fresh_tie=None) -> str:
-        if not checks_passed():
-            return "blocked"
-        target = f"{out}/published/{tab}"
-        initial = None
-        if not partitions.path_exists(spark, target):
-            initial = publish.with_stored_position(tables.read_table(spark, root, history_table))
-        summary = history.upsert_history(
-            spark, stored_mart(mart), target, keys, fresh_tie=fresh_tie, initial=initial
-        )
-        summary.select(F.lit(tab).alias("tab"), "*").write.mode("append").parquet(f"{out}/publish_log")
-        return "done"
-
-    run("import_stored", import_stored)
-    run("reload_readings", reload_readings)
-    run("reload_prices", reload_prices)
-    run("load_register", load_register)
-    run("build_marts", build)
-    run("export_csv", export)
-    run(
-        "publish_operator_daily",
-        lambda: publish_tab(
-            "operator_daily", "mart_operator_daily", "daily_history",
-            config.OPERATOR_DAILY_KEYS, fresh_tie="lead_party_id",
-        ),
-    )
-    run(
-        "publish_fuel_mix",
-        lambda: publish_tab("fuel_mix", "mart_fuel_mix", "fuel_mix_history", config.FUEL_MIX_KEYS),
-    )
-    return spark.createDataFrame(
-        [(i + 1, step, status) for i, (step, status) in enumerate(log)],
-        "step_order int, step string, status string",
-    )
-
-
+    later = warehouse.runs().where(F.col("run_date") > F.lit(run_date)).limit(1).count()
+    if later:
+        raise ValueError(f"a run later than {run_date} has been made")
+    warehouse.adopt(root)
+    warehouse.load(responses, run_date, lookback_days)
+    failed = warehouse.build()
+    if failed and gate:
+        warehouse.record(run_date, failed, False)
+        raise ChecksFailed(f"{failed} declared checks failed on {run_date}")
+    export_csv(warehouse.spark, {name: warehouse.mart(name) for name in config.MART_NAMES}, f"{warehouse.out}/exports")
+    warehouse.after("export")
+    for tab in TABS:
+        warehouse.publish(tab)
+    warehouse.record(run_date, failed, True)
+
+
+def run_dates(responses: DataFrame) -> list[dt.date]:
+    """The days that runs were made on, ascending; one per day, so few."""
+    return sorted(row["run_date"] for row in responses.select("run_date").distinct().collect() if row["run_date"])
 
 
 STORED_TABLES = (

@@ -58,6 +58,9 @@ API_RESPONSES = _struct(
     ("received_at", TS),
     ("body", S),
 )
+REFRESH_RESPONSES = _struct(
+    ("response_id", L), ("run_date", DT), *[(f.name, f.dataType) for f in API_RESPONSES.fields[1:]]
+)
 DAILY_HISTORY = _struct(
     *[
         (c, S)
@@ -102,6 +105,7 @@ RAW_TABLES = {
     "market_prices": MARKET_PRICES,
     "unit_register": UNIT_REGISTER,
     "api_responses": API_RESPONSES,
+    "refresh_responses": REFRESH_RESPONSES,
     "daily_history": DAILY_HISTORY,
     "fuel_mix_history": FUEL_MIX_HISTORY,
 }

@@ -52,3 +52,9 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 def bronze_from_raw(raw_readings: DataFrame) -> DataFrame:
     """Raw readings in the bronze layout: the partition date is ``settlementDate`` parsed."""
     return raw_readings.withColumn("settlement_date", F.col("settlementDate").cast("date"))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that this run has written (never a caller's path)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -4,13 +4,15 @@ A body is valid when, after trimming white space, it is a JSON object whose ``da
 list, or a JSON list. Its records are that list's objects; an empty list gives none. Any
 other body is rejected with a reason, so it can be quarantined instead of failing the load.
 
-Everything is a column expression over the ``body`` column: the JSON is parsed on the
-executors, one row per body, and records are exploded there. Nothing passes through the
-driver.
+Spark's own JSON functions ignore text after a value and rewrite numbers, so bodies are parsed
+in Arrow batches by a small Python function that keeps both right.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,65 +23,94 @@ SHAPE_NO_DATA = "no_data"
 SHAPE_SCALAR = "scalar"
 SHAPE_MALFORMED = "malformed"
 
-_TRIMMED = "__trimmed"
 _PARSED = "__parsed"
-_KIND = "__kind"
-_ELEMENTS = "__elements"
 
 
-def _trimmed(body: Column) -> Column:
-    return F.regexp_replace(body, r"^\s+|\s+$", "")
+class Number(str):
+    """A JSON number as written."""
 
 
-def classify_bodies(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``shape``, ``records`` (object elements of the record list), ``record_count``
-    and ``is_valid`` to each response row.
+def _not_json(text: str):
+    raise ValueError(text)
 
-    ``records`` holds each record object's JSON text, parsed by Spark's JSON reader: a
-    number keeps its written form, so field values can later be read as exact text. It
-    is NULL for a rejected body, so exploding it needs no filter.
 
-    The body is parsed once into its own column: the later expressions refer to that
-    column, and Catalyst does not inline an expensive expression used several times.
-    """
-    staged = responses.withColumn(_TRIMMED, _trimmed(F.col(body))).withColumn(
-        _PARSED, F.try_parse_json(F.col(_TRIMMED))
-    )
-    parsed = F.col(_PARSED)
-    first = F.substring(F.col(_TRIMMED), 1, 1)
-    staged = staged.withColumn(
-        _KIND,
-        F.when(parsed.isNull(), F.lit(SHAPE_MALFORMED))
-        .when(first == "[", F.lit("list"))
-        .when(
-            first == "{",
-            F.when(
-                F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull(), F.lit("object")
-            ).otherwise(F.lit(SHAPE_NO_DATA)),
+def _json(value) -> str:
+    """Compact JSON text with every number as written."""
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(name, ensure_ascii=False)}:{_json(inner)}" for name, inner in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def parse_body(body: str | None) -> tuple[str, list[dict] | None]:
+    """The kind of a body (``list`` when valid) and its records."""
+    try:
+        value = json.loads((body or "").strip(), parse_float=Number, parse_int=Number, parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        return SHAPE_MALFORMED, None
+    if isinstance(value, dict):
+        value = value.get("data")
+        if not isinstance(value, list):
+            return SHAPE_NO_DATA, None
+    elif not isinstance(value, list):
+        return SHAPE_SCALAR, None
+    records = [record for record in value if isinstance(record, dict)]
+    return (SHAPE_RECORDS if records else SHAPE_EMPTY), records
+
+
+def flat_fields(record: dict, prefix: str = "") -> dict:
+    """Field values by name; those of nested objects under dotted names, an empty object under none."""
+    fields = {}
+    for name, value in record.items():
+        if isinstance(value, dict):
+            fields |= flat_fields(value, f"{prefix}{name}.")
+        else:
+            fields[prefix + name] = value
+    return fields
+
+
+def _value_text(value) -> str | None:
+    return value if value is None or type(value) is str else _json(value)
+
+
+def _parser(element: str, convert):
+    """A UDF from bodies to their shape and records, each record converted."""
+
+    @F.pandas_udf(f"shape string, records array<{element}>")
+    def parse(bodies: pd.Series) -> pd.DataFrame:
+        parsed = [parse_body(body) for body in bodies]
+        return pd.DataFrame(
+            {
+                "shape": [shape for shape, _ in parsed],
+                "records": [None if records is None else [convert(record) for record in records] for _, records in parsed],
+            }
         )
-        .otherwise(F.lit(SHAPE_SCALAR)),
-    )
-    kind = F.col(_KIND)
-    elements = F.when(
-        kind == "list", F.from_json(F.col(_TRIMMED), T.ArrayType(T.StringType()))
-    ).when(
-        kind == "object",
-        F.from_json(
-            F.col(_TRIMMED), T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
-        ).getField("data"),
-    )
-    staged = staged.withColumn(_ELEMENTS, F.filter(elements, lambda e: e.startswith("{")))
-    count = F.coalesce(F.size(F.col(_ELEMENTS)), F.lit(0)).cast("bigint")
-    shape = (
-        F.when(kind.isin("list", "object"), F.when(count > 0, F.lit(SHAPE_RECORDS)).otherwise(F.lit(SHAPE_EMPTY)))
-        .otherwise(kind)
-    )
-    return (
-        staged.withColumn("record_count", count)
-        .withColumn("shape", shape)
-        .withColumn("is_valid", kind.isin("list", "object"))
-        .withColumnRenamed(_ELEMENTS, "records")
-        .drop(_TRIMMED, _PARSED, _KIND)
+
+    return parse
+
+
+def _flat_text(record: dict) -> dict:
+    return {name: _value_text(value) for name, value in flat_fields(record).items()}
+
+
+def classify_bodies(responses: DataFrame, body: str = "body", *, flat: bool = False) -> DataFrame:
+    """Add ``shape``, ``records``, ``record_count`` and ``is_valid`` to each response row.
+
+    ``records`` holds each record as compact JSON text or, with ``flat``, as a map from dotted
+    field names to the values' text (a number as written, a string without its quotes). It is
+    NULL for a rejected body, so exploding it needs no filter. A NULL body is malformed.
+    """
+    parse = _parser("map<string,string>", _flat_text) if flat else _parser("string", _json)
+    parsed = responses.withColumn(_PARSED, parse(F.col(body)))
+    return parsed.select(
+        *responses.columns,
+        F.col(f"{_PARSED}.shape").alias("shape"),
+        F.col(f"{_PARSED}.records").alias("records"),
+        F.coalesce(F.size(f"{_PARSED}.records"), F.lit(0)).cast("bigint").alias("record_count"),
+        F.col(f"{_PARSED}.shape").isin(SHAPE_RECORDS, SHAPE_EMPTY).alias("is_valid"),
     )
 
 
@@ -152,19 +183,41 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
 
 def flatten_records(records: DataFrame, fields, record: str = "record") -> DataFrame:
-    """Record JSON text to one column per field, by exact name; an absent field is NULL.
+    """Records (maps of field text) to one column per field, by exact name; an absent field is NULL.
+
+    Typed fields are cast from the value's text. Extra fields in a record are ignored.
+    """
+    columns = [F.col(record)[F.lit(name)].try_cast(kind).alias(name) for name, kind in fields]
+    return records.select(*[c for c in records.columns if c != record], *columns)
+
 
-    Every field is read as text, so a number keeps its written form and a quoted number
-    loses only its quotes; typed fields are cast from that text afterwards. Extra fields
-    in a record are ignored.
+def field_report(responses: DataFrame) -> DataFrame:
+    """The columns that each dataset's records have when nested objects become dotted columns.
+
+    One row per dataset and column: records that have it, records where it isn't null, and the
+    sorted JSON types of its values, so that a change of a feed shows.
     """
-    text_schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in fields])
-    parsed = records.withColumn("__fields", F.from_json(F.col(record), text_schema))
-    cols = []
-    for name, typ in fields:
-        value = F.col(f"__fields.{name}")
-        if not isinstance(typ, T.StringType):
-            value = value.try_cast(typ)
-        cols.append(value.alias(name))
-    others = [c for c in records.columns if c != record]
-    return parsed.select(*others, *cols)
+
+    @F.pandas_udf("array<struct<column_name: string, json_type: string>>")
+    def fields(bodies: pd.Series) -> pd.Series:
+        rows = ([record for record in parse_body(body)[1] or ()] for body in bodies)
+        return pd.Series([[{"column_name": n, "json_type": _json_type(v)} for r in records for n, v in flat_fields(r).items()] for records in rows])
+
+    found = responses.select("dataset", F.explode(fields("body")).alias("field")).select("dataset", "field.*")
+    return found.groupBy("dataset", "column_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("json_type").alias("filled"),
+        F.array_sort(F.collect_set("json_type")).alias("json_types"),
+    )
+
+
+def _json_type(value) -> str | None:
+    if value is None:
+        return None
+    return {bool: "boolean", list: "list", Number: "number"}.get(type(value), "string")
+
+
+def flat_table(responses: DataFrame, columns: list[str]) -> DataFrame:
+    """All records of valid bodies with the given dotted columns, values as text."""
+    records = explode_records(classify_bodies(responses, flat=True), "response_id")
+    return flatten_records(records, [(name, T.StringType()) for name in columns]).drop("response_id", "ordinal")

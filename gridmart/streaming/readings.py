@@ -11,6 +11,7 @@ writes that can be replayed make a restart neither lose nor repeat input rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,14 @@ NATIONAL_PERIOD = _struct(
     ("active_operators", L),
     ("hhi", F64),
 )
+FUEL_MIX = _struct(
+    ("settlement_date", D),
+    ("settlement_period", I),
+    ("lead_party_name", S),
+    ("fuel_type", S),
+    ("fuel_output_mwh", F64),
+    ("active_units", L),
+)
 RESTATEMENTS = _struct(
     ("settlement_date", D),
     ("settlement_period", I),
@@ -79,6 +88,7 @@ TABLES = {
     "latest_readings": STAGED_READINGS,
     "operator_period": OPERATOR_PERIOD,
     "national_period": NATIONAL_PERIOD,
+    "fuel_mix": FUEL_MIX,
     "restatements": RESTATEMENTS,
 }
 
@@ -109,13 +119,18 @@ class ReadingsStream:
 
 
 def process_batch(
-    spark: SparkSession, layout: ReadingsStream, units: DataFrame, batch: DataFrame, batch_id: int
+    spark: SparkSession,
+    layout: ReadingsStream,
+    units: DataFrame,
+    batch: DataFrame,
+    batch_id: int,
+    wanted: Collection[str] = tuple(TABLES),
 ) -> None:
-    """Merge one micro-batch of staged readings into every maintained table.
+    """Merge one micro-batch of staged readings into the ``wanted`` tables and those they need.
 
     1. versions: the distinct rows seen so far of each touched date;
     2. latest_readings: resolved from those versions, so arrival order does not matter;
-    3. operator_period and national_period: recomputed for the touched dates, so a key
+    3. operator_period, national_period and fuel_mix: recomputed for the touched dates, so a key
        whose only reading was restated to zero disappears;
     4. restatements: the changed versions of the touched dates, in version order.
     """
@@ -127,15 +142,21 @@ def process_batch(
     layout.replace(spark, "versions", versions, dates, batch_id)
     versions = layout.read(spark, "versions", dates)
 
+    if "restatements" in wanted:
+        layout.replace(spark, "restatements", analytics.restatements(versions), dates, batch_id)
+    if set(wanted) <= {"versions", "restatements"}:
+        return
+
     layout.replace(spark, "latest_readings", latest.latest_readings(versions), dates, batch_id)
     resolved = layout.read(spark, "latest_readings", dates)
-
     generating = attribution.generating_readings(attribution.attribute_readings(resolved, units))
-    layout.replace(spark, "operator_period", marts.operator_period(generating), dates, batch_id)
-    op_period = layout.read(spark, "operator_period", dates)
-    layout.replace(spark, "national_period", marts.national_period(op_period), dates, batch_id)
-
-    layout.replace(spark, "restatements", analytics.restatements(versions), dates, batch_id)
+    if "fuel_mix" in wanted:
+        layout.replace(spark, "fuel_mix", marts.fuel_mix(generating), dates, batch_id)
+    if {"operator_period", "national_period"} & set(wanted):
+        layout.replace(spark, "operator_period", marts.operator_period(generating), dates, batch_id)
+    if "national_period" in wanted:
+        op_period = layout.read(spark, "operator_period", dates)
+        layout.replace(spark, "national_period", marts.national_period(op_period), dates, batch_id)
 
 
 def run_readings_stream(
@@ -145,6 +166,7 @@ def run_readings_stream(
     warehouse: str,
     *,
     files_per_batch: int | None = None,
+    wanted: Collection[str] = tuple(TABLES),
 ) -> ReadingsStream:
     """Run the readings stream over every file available in ``source``, then stop.
 
@@ -158,7 +180,7 @@ def run_readings_stream(
     units = latest.latest_units(staging.stage_units(raw_units))
     query = (
         staged.writeStream.foreachBatch(
-            lambda batch, batch_id: process_batch(spark, layout, units, batch, batch_id)
+            lambda batch, batch_id: process_batch(spark, layout, units, batch, batch_id, wanted)
         )
         .option("checkpointLocation", layout.checkpoint)
         .trigger(availableNow=True)

@@ -24,8 +24,8 @@ def test_distinct_units_within_five_percent(spark, tiny_root, odd_root, which):
     p = Pipeline(spark, root)
     exact = {
         r[0]: r[1]
-        for r in p.latest_readings.where("quantity_mwh > 0").groupBy("settlement_date")
-        .agg(F.count_distinct("bm_unit")).collect()
+        for r in p.latest_readings.groupBy("settlement_date")
+        .agg(F.count_distinct(F.expr("if(quantity_mwh > 0, bm_unit, null)"))).collect()
     }
     got = {r["settlement_date"]: r["approx_units"] for r in jobs.approx_distinct_units_daily(spark, root).collect()}
     assert set(got) == set(exact)
@@ -50,8 +50,10 @@ def test_quantiles_within_rank_tolerance(spark, odd_root):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_no_python_udf_in_any_read_query(spark, tiny_root):
-    for name in ("operator_daily", "restatements", "response_shape_report", "quality_report", "load_factor_bands"):
+def test_only_response_bodies_are_parsed_in_python_and_once(spark, tiny_root):
+    plan = _plan(jobs.response_shape_report(spark, tiny_root)).split("\n\n")[0]
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
+    for name in ("operator_daily", "restatements", "unit_running_spells", "quality_report", "load_factor_bands"):
         plan = _plan(getattr(jobs, name)(spark, tiny_root))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 

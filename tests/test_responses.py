@@ -14,7 +14,7 @@ from .compare import duck
 
 def _loads_exact(text):
     """Parse JSON keeping every number as its written text."""
-    return json.loads(text, parse_float=str, parse_int=str)
+    return json.loads(text, parse_float=str, parse_int=str, parse_constant=lambda name: float("not JSON"))
 
 
 def brute_shape(body):
@@ -52,6 +52,11 @@ ODD_BODIES = [
     "",
     "   ",
     '{"data": [5, {"bmUnit": "F", "quantity": 1000.0}, null]}',
+    '[{"bmUnit": "G"}] and more',
+    '{"data": []}{"data": []}',
+    '[NaN]',
+    '["{not a record", {"bmUnit": "H", "bmUnit": "I", "quantity": 0.0001}, {"bmUnit": "J", "quantity": 12345678.9}]',
+    '[{"bmUnit": "K", "quantity": 1.50}, {"bmUnit": "L", "quantity": 1e3}]',
 ]
 
 
@@ -111,12 +116,15 @@ def _numbers(value):
 def test_quantity_keeps_its_written_text(odd_responses):
     rows, rejected = ingest.ingest_readings(odd_responses)
     got = sorted((r["bmUnit"], r["quantity"]) for r in rows.collect())
-    # Numbers as the feed writes them (shortest decimal form) keep their text exactly;
-    # a quoted number keeps its text without the quotes.
-    assert got == [("A", "1.5"), ("B", "2.50"), ("C", "-0.0"), ("F", "1000.0")]
+    # Numbers keep their text as written, quoted ones without the quotes.
+    assert got == [
+        ("A", "1.5"), ("B", "2.50"), ("C", "-0.0"), ("F", "1000.0"), ("I", "0.0001"),
+        ("J", "12345678.9"), ("K", "1.50"), ("L", "1e3"),
+    ]
     reasons = {r["response_id"]: r["shape"] for r in rejected.collect()}
     assert reasons == {1004: "no_data", 1005: "no_data", 1006: "no_data", 1007: "scalar", 1008: "scalar",
-                       1009: "scalar", 1010: "malformed", 1011: "malformed", 1012: "malformed", 1013: "malformed"}
+                       1009: "scalar", 1010: "malformed", 1011: "malformed", 1012: "malformed", 1013: "malformed",
+                       1015: "malformed", 1016: "malformed", 1017: "malformed"}
 
 
 @pytest.mark.parametrize("which", ["tiny", "odd"])
@@ -164,3 +172,16 @@ def test_register_rows_share_one_stamp(spark, tiny_root):
     rows, _ = ingest.ingest_units(Pipeline(spark, tiny_root).responses)
     assert rows.select("ingested_at").distinct().count() == 1
     assert rows.where("elexonBmUnit IS NULL").count() >= 0
+
+
+def test_nested_fields_become_dotted_columns(spark):
+    # Made-up records: an object in one, another value in others.
+    body = '[{"id": 1, "site": {"grid": {"code": "x"}, "none": {}}}, {"id": "2", "site": null, "tags": [1.50]}, {"site": true}]'
+    landed = spark.createDataFrame([(1, "D", body), (2, "D", "{}")], "response_id bigint, dataset string, body string")
+    found = {row["column_name"]: (row["records"], row["filled"], row["json_types"]) for row in resp.field_report(landed).collect()}
+    assert found == {
+        "id": (2, 2, ["number", "string"]), "site.grid.code": (1, 1, ["string"]),
+        "site": (2, 1, ["boolean"]), "tags": (1, 1, ["list"]),
+    }
+    rows = {tuple(row) for row in resp.flat_table(landed, ["id", "site.grid.code", "site", "tags"]).collect()}
+    assert rows == {("1", "x", None, None), ("2", None, None, "[1.50]"), (None, None, "true", None)}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.llm.storage import kept
+
 
 def _point_down(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link each node's neighbours to its smallest one: the larger only, or all smaller ones."""
@@ -30,13 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     are left. Links stay distributed: the driver sees a count and a checksum per round.
     """
     a, b = (F.col(name) for name in links.columns)
-    stars = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low").distinct().checkpoint()
+    stars = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low").distinct().transform(kept)
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == seen:
             break
         seen = state
-        stars = _point_down(_point_down(stars, True), False).checkpoint()
+        stars = _point_down(_point_down(stars, True), False).transform(kept)
     roots = stars.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return stars.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(roots)

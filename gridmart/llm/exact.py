@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.llm.storage import kept
+
 BLOCK_CHARS = 4096
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY = ("doc_id", "text_sha256")
@@ -19,7 +21,7 @@ def _names(parts: DataFrame, columns: list[str]) -> DataFrame:
     """
     repeated = parts.groupBy(*columns).agg(F.sum("copies").alias("times")).where("times > 1").drop("times")
     ordered = repeated.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    return ordered.withColumn("name", F.monotonically_increasing_id()).checkpoint()
+    return ordered.withColumn("name", F.monotonically_increasing_id()).transform(kept)
 
 
 def _gather(named: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
         .select(*KEY, F.size("parts").alias("blocks"), F.lit(1).alias("copies"), F.posexplode("parts").alias("at", "block"))
     )
     named = cut.join(_names(cut, ["block"]), "block", "left")
-    level = _gather(named).checkpoint()
+    level = _gather(named).transform(kept)
     most = level.agg(F.max(F.size("names"))).first()[0] or 1
 
     finished = level.where("names is null or size(names) = 1")
@@ -66,7 +68,7 @@ def exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
         paired = level.select(*KEY, "blocks", "copies", F.posexplode(pairs).alias("at", "pair")).select(
             *KEY, "blocks", "copies", "at", "pair.left", "pair.right"
         )
-        level = _gather(paired.join(_names(paired, ["left", "right"]), ["left", "right"], "left")).checkpoint()
+        level = _gather(paired.join(_names(paired, ["left", "right"]), ["left", "right"], "left")).transform(kept)
         finished = finished.unionByName(level.where("names is null or size(names) = 1"))
 
     # Texts of different numbers of blocks get their last name on different levels.

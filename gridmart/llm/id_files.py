@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.llm.storage import kept
 from gridmart.llm.warc import _open
 from gridmart.llm.word_tokens import END_ID, broadcast_tokenizer, word_tokens
 
@@ -262,7 +263,7 @@ def write_id_files(documents: DataFrame, folder: str, path: str) -> DataFrame:
 
     ordered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(run, "part bigint, path string, documents bigint, n_ids bigint").checkpoint()
+    return ordered.mapInArrow(run, "part bigint, path string, documents bigint, n_ids bigint").transform(kept)
 
 
 def _exactly(stream, size: int) -> bytes:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import byte_bpe, exact, id_files, knn, language_model, packing, personal_data, simhash, toxicity, warc
-from gridmart.llm.storage import new_folder, remove_folder
+from gridmart.llm.storage import kept, new_folder, remove_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = new_folder(spark, "archives")
     archives = warc.write_archives(_table(spark, root, "pages"), folder)
-    records = warc.read_archives(archives, payloads=False).drop("payload", "url").checkpoint()
+    records = warc.read_archives(archives, payloads=False).drop("payload", "url").transform(kept)
     remove_folder(spark, folder)
     return records
 
@@ -71,7 +71,7 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = new_folder(spark, "token-ids")
     files = id_files.write_id_files(_table(spark, root, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
-    read = id_files.read_id_files(files, ids=False).drop("ids").checkpoint()
+    read = id_files.read_id_files(files, ids=False).drop("ids").transform(kept)
     remove_folder(spark, folder)
     return read
 

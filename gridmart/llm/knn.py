@@ -41,8 +41,8 @@ def inner(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
     if largest < EXACT:
         return (queries @ vectors.T).astype(np.int64)
-    whole = lambda matrix: np.array([[int(x) for x in row] for row in matrix], dtype=object)  # noqa
-    products = whole(queries) @ whole(vectors).T
+    queries, vectors = (np.array([[int(x) for x in row] for row in matrix], dtype=object) for matrix in (queries, vectors))
+    products = queries @ vectors.T
     return np.clip(products, -(2**63), 2**63 - 1).astype(np.int64)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm.arrow import map_batches
+from gridmart.llm.storage import kept
 from gridmart.llm.word_tokens import END_ID, broadcast_tokenizer, word_tokens
 
 SEQUENCE_TOKENS = 4096
@@ -115,7 +116,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     """
     spark = pieces.sparkSession
     # A power-of-two number of groups per length, about GROUP_ROWS rows each.
-    sized = pieces.withColumn("size", F.ceil(F.col("length") / UNIT).cast("int")).checkpoint()
+    sized = pieces.withColumn("size", F.ceil(F.col("length") / UNIT).cast("int")).transform(kept)
     groups = max(1, 1 << (sized.count() // GROUP_ROWS).bit_length())
     dealt = sized.withColumn("deal", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     per_group = dealt.groupBy("size", "deal").agg(F.count("*").alias("n"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.arrow import map_batches
+from gridmart.llm.storage import kept
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -180,7 +181,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     once; the corpus's counts per votes and shape, at most a few thousand rows, train the models.
     A NULL text is empty and has no spans; repeated rows and NULL ``doc_id`` stay rows.
     """
-    found = _with_candidates(documents).checkpoint()
+    found = _with_candidates(documents).transform(kept)
     chances = learn_spans(found)
 
     def choose():

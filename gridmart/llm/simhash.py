@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.arrow import map_batches
 from gridmart.llm.components import connected_components
+from gridmart.llm.storage import kept
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -151,12 +152,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     Documents with one fingerprint are joined by it, so thousands of copies cost no pairs. A NULL
     ``doc_id`` stays a row, and is its component's id only if there is no other.
     """
-    marked = fingerprints(documents, shingle_words).checkpoint()
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")).checkpoint()
+    marked = fingerprints(documents, shingle_words).transform(kept)
+    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")).transform(kept)
     roots = connected_components(near_fingerprints(distinct)).withColumnRenamed("node", "bits")
     grouped = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    classes = grouped.select("bits", "root").join(smallest, "root").select("bits", "component_id").checkpoint()
+    classes = grouped.select("bits", "root").join(smallest, "root").select("bits", "component_id").transform(kept)
     return marked.join(classes, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

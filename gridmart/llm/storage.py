@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.session import scratch_path
+from gridmart.session import checkpoint_root, scratch_path
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -18,3 +18,9 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that ``new_folder`` has named in this run."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def kept(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and read from the shared checkpoint folder from then on."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()

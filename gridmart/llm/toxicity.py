@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.arrow import map_batches
 from gridmart.llm.lexicon import FuzzyLexicon
+from gridmart.llm.storage import kept
 
 WORD = re.compile(r"[^\W_]+")
 # The model is fitted on at most this many labelled documents, those with the smallest hashes.
@@ -89,7 +90,7 @@ def labelled_documents(documents: DataFrame, labels: DataFrame, rows: int = LABE
 
 def fit(labelled: DataFrame) -> Model:
     """Learn the lexicon, its weights and the context weights from ``text`` and ``toxic``."""
-    labelled = labelled.checkpoint()
+    labelled = labelled.transform(kept)
     sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     toxic_all, clean_all = sizes.get(1, 0), sizes.get(0, 0)
 

@@ -15,6 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.llm.storage import kept
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Payloads below this size are stored whole each time: a reference would save next to nothing.
 LEAST_REVISIT_BYTES = 1000
@@ -105,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [count]})
 
-    return with_originals(pages).mapInArrow(run, MANIFEST).checkpoint()
+    return with_originals(pages).mapInArrow(run, MANIFEST).transform(kept)
 
 
 def members(stream) -> Iterator[bytes]:

@@ -13,6 +13,7 @@ in the same order. So a word that every text has costs one entry per block.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.llm.storage import new_folder, remove_folder
+from gridmart.llm.storage import kept, new_folder, remove_folder
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BLOCK_TOKENS = 2_000_000
@@ -42,6 +43,15 @@ def _array(values, kind: str) -> bytes:
     return np.ascontiguousarray(values, dtype=kind).tobytes()
 
 
+def _counts(values) -> bytes:
+    """Counts are mostly zeros and ones, so packing them saves most of what is shuffled."""
+    return zlib.compress(_array(values, "<u4"), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), "<u4")
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 24
     schema = pa.schema(
@@ -120,7 +130,7 @@ def _ask(buckets: int):
                         yield pa.RecordBatch.from_pydict(
                             {
                                 "kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()), "block": [row["block"]],
-                                "keys": [packed], "learned": [_array(counts[0][a:b], "<u4")], "tuning": [_array(counts[1][a:b], "<u4")],
+                                "keys": [packed], "learned": [_counts(counts[0][a:b])], "tuning": [_counts(counts[1][a:b])],
                             }
                         )
 
@@ -142,10 +152,10 @@ def _add_up(asked: pa.Table) -> pa.Table:
     distinct, key = np.unique(np.concatenate(parts), return_inverse=True)
     totals = []
     for name in ("learned", "tuning"):
-        counts = np.concatenate([np.frombuffer(packed, "<u4") for packed in asked[name].to_pylist()])
+        counts = np.concatenate([_unpacked(packed) for packed in asked[name].to_pylist()])
         totals.append(np.bincount(key, counts, minlength=len(distinct)))
     cuts = np.cumsum(sizes)[:-1]
-    answers = [[_array(part, "<u4") for part in np.split(total[key], cuts)] for total in totals]
+    answers = [[_counts(part) for part in np.split(total[key], cuts)] for total in totals]
     known = [int((totals[0] > 0).sum()) if kind == 0 else 0] + [0] * (len(sizes) - 1)
     return pa.table(
         {"block": asked["block"], "kind": asked["kind"], "bucket": asked["bucket"], "learned": answers[0], "tuning": answers[1],
@@ -153,18 +163,28 @@ def _add_up(asked: pa.Table) -> pa.Table:
     )
 
 
-def _looked_up(row: dict, answers: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Corpus counts for each token of a block: of the token, its previous token and the pair."""
+def _places(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the answers for each token of a block stand: for it, its previous token and the pair."""
     tokens, words = np.frombuffer(row["tokens"], "<i4"), np.frombuffer(row["words"], "<u8")
-    table = sorted(answers.select(["kind", "bucket", name]).to_pylist(), key=lambda part: (part["kind"], part["bucket"]))
-    of_word, of_pair = (
-        np.frombuffer(b"".join(part[name] for part in table if part["kind"] == kind), "<u4").astype(np.float64) for kind in (0, 1)
-    )
     previous, distinct, pair = _pairs(tokens, len(words))
     _, order = _pair_order(distinct, words)
-    by_pair = np.empty(len(order))
-    by_pair[order] = of_pair
-    return of_word[tokens], of_word[previous], by_pair[pair]
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    return tokens, previous, place[pair]
+
+
+def _answered(answers: pa.Table, name: str) -> list[np.ndarray]:
+    """A block's corpus counts of words and of pairs, in the order it asked."""
+    parts = sorted(answers.select(["kind", "bucket", name]).to_pylist(), key=lambda part: (part["kind"], part["bucket"]))
+    return [np.concatenate([_unpacked(part[name]) for part in parts if part["kind"] == kind]).astype(np.float64) for kind in (0, 1)]
+
+
+def _tuning_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            held = np.repeat(row["folds"], row["lengths"]) == TUNING_FOLD
+            packed = [[_array(places[held], "<i4")] for places in _places(row)]
+            yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), *map(pa.array, packed)], names=["block", "word", "previous", "pair"])
 
 
 def _context_bucket(seen: np.ndarray) -> np.ndarray:
@@ -213,19 +233,18 @@ def score_documents(documents: DataFrame) -> DataFrame:
     by_block = counts.drop("known").groupBy("block")
 
     def tune(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        held = np.repeat(row["folds"], row["lengths"]) == TUNING_FOLD
-        word, context, pair = (
-            a[held] - b[held] for a, b in zip(_looked_up(row, answers, "learned"), _looked_up(row, answers, "tuning"), strict=True)
-        )
+        at = {name: np.frombuffer(block[name][0].as_py(), "<i4") for name in ("word", "previous", "pair")}
+        words, pairs = (a - b for a, b in zip(_answered(answers, "learned"), _answered(answers, "tuning"), strict=True))
+        word, context, pair = words[at["word"]], words[at["previous"]], pairs[at["pair"]]
         steps = [np.full(len(word), 9999) for _ in range(2)]
         for step, part, whole in zip(steps, (pair, word), (np.maximum(context, 1), max(1, tokens - tuning)), strict=True):
             step[part > 0] = np.round(-np.log2((part / whole)[part > 0]) * STEPS_PER_OCTAVE)
         cells, times = np.unique(np.stack([_context_bucket(context), *steps], axis=1), axis=0, return_counts=True)
         return pa.table({"context": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "times": times.astype(np.int64)})
 
-    # Only blocks' tuning texts count here; rounded probabilities keep the table small at any size.
-    tuned = blocks.groupBy("block").cogroup(by_block).applyInArrow(tune, "context bigint, pair bigint, word bigint, times bigint")
+    # Only the tuning texts' tokens travel here; rounded probabilities keep the table small at any size.
+    places = blocks.mapInArrow(_tuning_places, "block bigint, word binary, previous binary, pair binary")
+    tuned = places.groupBy("block").cogroup(by_block).applyInArrow(tune, "context bigint, pair bigint, word bigint, times bigint")
     cells = tuned.groupBy("context", "pair", "word").agg(F.sum("times").alias("times")).collect()
     evidence = np.array([tuple(cell) for cell in cells], dtype=np.float64).reshape(-1, 4)
     evidence[:, 1:3] = np.where(evidence[:, 1:3] == 9999, 0, 2 ** (-evidence[:, 1:3] / STEPS_PER_OCTAVE))
@@ -233,7 +252,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        word, context, pair = _looked_up(row, answers, "learned")
+        (words, pairs), (at_word, at_previous, at_pair) = _answered(answers, "learned"), _places(row)
+        word, context, pair = words[at_word], words[at_previous], pairs[at_pair]
         weight = weights[_context_bucket(context)]
         mixed = weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(1, tokens) + weight[:, 2] / (known + 1)
         base = np.log10((word + 0.1) / (tokens + 0.1 * (known + 1)))
@@ -247,6 +267,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             }
         )
 
-    scored = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, SCORED).checkpoint()
+    by_block = counts.select("block", "kind", "bucket", "learned").groupBy("block")
+    scored = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, SCORED).transform(kept)
     remove_folder(spark, folder)
     return scored

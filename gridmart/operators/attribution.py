@@ -44,10 +44,11 @@ def attribute_readings(latest_readings: DataFrame, latest_units: DataFrame) -> D
     Unregistered units drop out on purpose. The register is one row per unit; Spark
     broadcasts it when its measured size is under the broadcast threshold and falls back
     to a shuffle join otherwise. After resolution each (date, period, unit) is one row,
-    so no unit key is hot on the reading side of this join.
+    so no unit key is hot on the reading side of this join. Columns that the readings lack
+    are left out.
     """
     joined = latest_readings.join(_register_side(latest_units), on="bm_unit", how="inner")
-    return joined.select(*ATTRIBUTED_COLUMNS)
+    return joined.select(*[c for c in ATTRIBUTED_COLUMNS if c in joined.columns])
 
 
 def generating_readings(attributed: DataFrame) -> DataFrame:

@@ -63,6 +63,17 @@ def latest_readings(staged_readings: DataFrame) -> DataFrame:
     )
 
 
+def latest_quantities(staged_readings: DataFrame) -> DataFrame:
+    """The energy of ``latest_readings`` without its other columns.
+
+    Quantity decides right after ``ingested_at``, so the text columns can't change it. The marts
+    use this: the scan and the shuffle then carry only the key, the quantity and the load time.
+    """
+    return latest_readings(
+        staged_readings.select("settlement_date", "settlement_period", "bm_unit", "quantity_mwh", "ingested_at")
+    )
+
+
 def latest_units(staged_units: DataFrame) -> DataFrame:
     """The newest register row per unit id, so stale owners drop out."""
     return latest_by(staged_units, ("elexon_bm_unit",), UNIT_ORDER)

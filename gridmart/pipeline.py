@@ -91,10 +91,16 @@ class Pipeline:
 
     @cached_property
     def generating(self) -> DataFrame:
-        """Attributed readings that delivered energy: the input of every mart.
-        """
+        """Attributed readings that delivered energy, with all their columns."""
         return self._kept(attribution.generating_readings(self.attributed))
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """``generating`` with only the columns that marts read: the input of every mart."""
+        readings = latest.latest_quantities(self.staged_readings)
+        attributed = attribution.attribute_readings(readings, self.latest_units)
+        return self._kept(attribution.generating_readings(attributed))
+
     def _kept(self, rows: DataFrame) -> DataFrame:
         """With ``share_work``, ``rows`` checkpointed below the shared checkpoint folder.
 
@@ -109,11 +115,11 @@ class Pipeline:
     # Marts.
     @cached_property
     def operator_period(self) -> DataFrame:
-        return self._kept(marts.operator_period(self.generating, load_factor_limit=self.load_factor_limit))
+        return self._kept(marts.operator_period(self.delivered, load_factor_limit=self.load_factor_limit))
 
     @cached_property
     def fuel_mix(self) -> DataFrame:
-        return self._kept(marts.fuel_mix(self.generating))
+        return self._kept(marts.fuel_mix(self.delivered))
 
     @cached_property
     def national_period(self) -> DataFrame:

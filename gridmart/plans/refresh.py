@@ -49,7 +49,7 @@ def build_marts(
     storage, as the stored tables they are. Returns the per-mart summary and whether all
     declared checks passed.
     """
-    readings = latest.latest_readings(staging.stage_readings(raw_readings))
+    readings = latest.latest_quantities(staging.stage_readings(raw_readings))
     units = latest.latest_units(staging.stage_units(raw_units))
     generating = attribution.generating_readings(attribution.attribute_readings(readings, units))
     work = f"{out}/_work/generating"

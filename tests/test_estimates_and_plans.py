@@ -84,5 +84,7 @@ def test_only_needed_columns_are_read(spark, tiny_root):
     schemas_read = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     register = [line for line in schemas_read if "elexonBmUnit" in line]
     prices = [line for line in _plan(jobs.operator_revenue(spark, tiny_root)).splitlines() if "dataProvider" in line and line.startswith("ReadSchema:")]
+    readings = [line for line in schemas_read if "quantity" in line]
     assert register and all("productionOrConsumptionFlag" not in line for line in register)
+    assert readings and all("psrType" not in line and "halfHourEndTime" not in line for line in readings)
     assert prices and all("volume" not in line and "startTime" not in line for line in prices)

@@ -20,6 +20,7 @@ from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
 from gridmart.streaming import readings as stream_readings
 from gridmart.streaming import responses as stream_responses
+from gridmart.streaming import scorecard as stream_scorecard
 
 
 # Staging and resolution.
@@ -505,6 +506,12 @@ def stream_ingest_responses(spark: SparkSession, root: str, out: str | None = No
     return stream_responses.read_readings(spark, layout)
 
 
+def stream_daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The daily scorecard after all later pulls have landed as a stream on the stored tables."""
+    out = out or scratch_path(spark, "stream")
+    return stream_scorecard.run_scorecard_stream(spark, tables.table_path(root, "refresh_responses"), root, out).read()
+
+
 def interconnector_flows(spark: SparkSession, root: str) -> DataFrame:
     return analytics.interconnector_flows(Pipeline(spark, root).attributed)
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from gridmart.operators import attribution, latest, staging
 from gridmart.plans import analytics, marts
-from gridmart.schemas import GEN_READINGS
+from gridmart.schemas import BRONZE_PRICES, BRONZE_READINGS, GEN_READINGS
+from gridmart.sinks import partitions
 from gridmart.sources import tables
+from gridmart.sources.responses import classify_bodies, quarantine
 from gridmart.streaming import readings as stream_readings
 from gridmart.streaming import responses as stream_responses
+from gridmart.streaming import scorecard as stream_scorecard
 from gridmart.sources import ingest
 
 from .compare import rows_of
@@ -99,3 +102,40 @@ def test_response_stream_equals_batch_ingest(spark, tiny_root, tmp_path):
     quarantined = sorted(r["response_id"] for r in stream_responses.read_quarantine(spark, layout).collect())
     assert quarantined == sorted(r["response_id"] for r in rejected.collect())
     assert os.path.isdir(layout.checkpoint)
+
+
+def test_scorecard_stream_equals_the_latest_pulls(spark, tiny_root, tmp_path):
+    landed = tables.read_table(spark, tiny_root, "refresh_responses").cache()
+    source, warehouse = f"{tmp_path}/source", f"{tmp_path}/warehouse"
+    # The latest pull lands first, and the bodies of every pull are spread over both calls.
+    late = (F.col("response_id") % 2 == 0) & (F.col("run_date") < "2026-11-08")
+    _split(spark, landed.where(~late), source, 2)
+    stream_scorecard.run_scorecard_stream(spark, source, tiny_root, warehouse, files_per_batch=1)
+    _split(spark, landed.where(late), source, 1)
+    layout = stream_scorecard.run_scorecard_stream(spark, source, tiny_root, warehouse)
+
+    # In batch: every run's rows replace those of the dates it has any for, one run after the other.
+    stored = {
+        name: partitions.bronze_from_raw(tables.read_table(spark, tiny_root, name)).select(*schema.fieldNames())
+        for name, schema in (("gen_readings", BRONZE_READINGS), ("market_prices", BRONZE_PRICES))
+    }
+    units = tables.read_table(spark, tiny_root, "unit_register")
+    for (day,) in sorted(landed.select("run_date").distinct().collect()):
+        bodies = landed.where(F.col("run_date") == F.lit(day))
+        for name, ingested in (("gen_readings", ingest.ingest_readings), ("market_prices", ingest.ingest_prices)):
+            fresh = ingested(bodies)[0].cache()
+            rest = stored[name].join(fresh.select("settlement_date").distinct(), "settlement_date", "left_anti")
+            stored[name] = rest.unionByName(fresh)
+        fresh, rejected = ingest.ingest_units(bodies)
+        if bodies.where("dataset = 'BMUNITS'").count() > rejected.count():
+            units = fresh
+    delivered = attribution.generating_readings(
+        attribution.attribute_readings(
+            latest.latest_readings(staging.stage_readings(stored["gen_readings"])), latest.latest_units(staging.stage_units(units))
+        )
+    )
+    periods = marts.operator_period(delivered)
+    revenue = marts.operator_revenue(periods, staging.stage_prices(stored["market_prices"]))
+    _same(layout.read(), marts.operator_daily(periods, marts.fuel_mix(delivered), revenue))
+    listed, invalid = spark.read.parquet(layout.quarantine), quarantine(classify_bodies(landed))
+    assert sorted(r["response_id"] for r in listed.collect()) == sorted(r["response_id"] for r in invalid.collect())

@@ -2,7 +2,7 @@
 
 Each micro-batch keeps its bodies, gives every date they cover the rows of the latest pull that has
 any, and recomputes the half-hourly marts of those dates. A new register changes the owners of all
-units, so it recomputes all dates. The scorecard is then rebuilt from these marts, which are far
+units, so it recomputes all dates, as do readings that were asked for without a date. The scorecard is then rebuilt from these marts, which are far
 smaller than the readings: an operator's plant flag depends on all its dates.
 
 All tables follow from the stored bodies alone, whatever the order they came in. A batch that was
@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,12 @@ BODIES = T.StructType(
 )
 
 
+def _among(column: str, dates: list[dt.date | None]) -> Column:
+    """Whether a date column holds one of ``dates``, of which None stands for NULL."""
+    found = F.col(column).isin([date for date in dates if date])
+    return found | F.col(column).isNull() if None in dates else found
+
+
 class ScorecardStream:
     """The folder that holds the stream's checkpoint, the landed bodies and the maintained tables."""
 
@@ -57,8 +63,11 @@ class ScorecardStream:
         self.spark.range(1).write.mode("overwrite").parquet(marker)
 
     def stored_dates(self) -> list[dt.date]:
-        stored = partitions.read_partitioned(self.spark, self.readings, schemas.BRONZE_READINGS)
-        return sources.touched_dates(stored)
+        """All dates that readings or marts are stored for."""
+        stored = self.spark.read.schema(schemas.BRONZE_READINGS).parquet(self.readings)
+        stated = F.coalesce("settlement_date", F.col("settlementDate").cast("date")).alias("settlement_date")
+        built = sources.read_table(self.spark, f"{self.warehouse}/operator_period", OPERATOR_PERIOD)
+        return sources.touched_dates(stored.select(stated).union(built.select("settlement_date")))
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Keep a batch's bodies by dataset and date, list the invalid ones, return the valid ones."""
@@ -73,16 +82,17 @@ class ScorecardStream:
         landed = self.spark.read.schema(BODIES).parquet(self.bodies)
         return landed.where(F.col("is_valid") & (F.col("dataset") == dataset)).drop("shape", "is_valid")
 
-    def load(self, dataset: str, dates: list[dt.date], ingested: Callable, path: str) -> None:
+    def load(self, dataset: str, dates: list[dt.date | None], ingested: Callable, path: str) -> None:
         """Give each of ``dates`` the rows of its latest pull that has any; without one it stays."""
         if not dates:
             return
         work = f"{self.warehouse}/_work/{dataset}"
-        pulled, _ = ingested(self.valid_bodies(dataset).where(F.col("request_date").isin(dates)), "run_date")
+        pulled, _ = ingested(self.valid_bodies(dataset).where(_among("request_date", dates)), "run_date")
         pulled.write.mode("overwrite").parquet(work)
         pulled = self.spark.read.schema(pulled.schema).parquet(work)
-        newest = pulled.groupBy("settlement_date").agg(F.max("run_date").alias("run_date"))
-        rows = pulled.join(newest, ["settlement_date", "run_date"], "left_semi").drop("run_date")
+        newest = pulled.groupBy(F.col("settlement_date").alias("date")).agg(F.max("run_date").alias("newest"))
+        latest_pull = F.col("settlement_date").eqNullSafe(F.col("date")) & F.col("run_date").eqNullSafe(F.col("newest"))
+        rows = pulled.join(newest, latest_pull, "left_semi").drop("run_date")
         partitions.overwrite_partitions(rows, path)
         partitions.remove_own_folder(self.spark, work)
 
@@ -96,9 +106,11 @@ class ScorecardStream:
         if not dates:
             return
         stored = self.spark.read.schema(schemas.BRONZE_READINGS).parquet(self.readings)
-        stored = stored.where(F.col("settlement_date").isin(dates))
-        # A record that names another date than it was asked for belongs to no date here.
-        stored = stored.where(F.col("settlementDate").cast("date") == F.col("settlement_date"))
+        # Records asked for without a date count for the date they state; one that states another
+        # date than it was asked for belongs to none.
+        stated = F.col("settlementDate").cast("date")
+        stored = stored.where(_among("settlement_date", [*dates, None]))
+        stored = stored.where(stated.isin(dates) & (stated == F.coalesce("settlement_date", stated)))
         units = self.spark.read.schema(schemas.BRONZE_UNITS).parquet(self.register)
         delivered = attribution.generating_readings(
             attribution.attribute_readings(
@@ -124,13 +136,15 @@ class ScorecardStream:
         # One row per dataset and date that the batch covers.
         covered = [(row[0], row[1]) for row in valid.select("dataset", "request_date").distinct().collect()]
         readings, prices = (
-            sorted(date for name, date in covered if name == dataset and date)
+            [date for name, date in covered if name == dataset]
             for dataset in (config.READINGS_DATASET, config.PRICES_DATASET)
         )
         self.load(config.READINGS_DATASET, readings, ingest.ingest_readings, self.readings)
         self.load(config.PRICES_DATASET, prices, ingest.ingest_prices, self.prices)
-        if any(name == config.REGISTER_DATASET for name, _ in covered):
+        new_register = any(name == config.REGISTER_DATASET for name, _ in covered)
+        if new_register:
             self.load_register()
+        if new_register or None in readings:
             readings = self.stored_dates()
         self.build_marts(readings, batch_id)
         self.build_scorecard()
@@ -144,8 +158,9 @@ def run_scorecard_stream(
 ) -> ScorecardStream:
     """Process every landed body in ``source`` that earlier calls have not, then stop.
 
-    ``root`` holds the readings, prices and register stored before the first body landed. A body of
-    readings or prices without a request date covers no date; it is kept but changes nothing.
+    ``root`` holds the readings, prices and register stored before the first body landed. Bodies
+    of readings without a request date form a date of their own, whose records count for the dates
+    they state.
     """
     layout = ScorecardStream(spark, warehouse)
     layout.adopt(root)

@@ -104,27 +104,30 @@ def test_response_stream_equals_batch_ingest(spark, tiny_root, tmp_path):
     assert os.path.isdir(layout.checkpoint)
 
 
-def test_scorecard_stream_equals_the_latest_pulls(spark, tiny_root, tmp_path):
-    landed = tables.read_table(spark, tiny_root, "refresh_responses").cache()
+@pytest.mark.parametrize("which", ["tiny_root", "odd_root"])
+def test_scorecard_stream_equals_the_latest_pulls(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
+    landed = tables.read_table(spark, root, "refresh_responses").cache()
     source, warehouse = f"{tmp_path}/source", f"{tmp_path}/warehouse"
     # The latest pull lands first, and the bodies of every pull are spread over both calls.
     late = (F.col("response_id") % 2 == 0) & (F.col("run_date") < "2026-11-08")
     _split(spark, landed.where(~late), source, 2)
-    stream_scorecard.run_scorecard_stream(spark, source, tiny_root, warehouse, files_per_batch=1)
+    stream_scorecard.run_scorecard_stream(spark, source, root, warehouse, files_per_batch=1)
     _split(spark, landed.where(late), source, 1)
-    layout = stream_scorecard.run_scorecard_stream(spark, source, tiny_root, warehouse)
+    layout = stream_scorecard.run_scorecard_stream(spark, source, root, warehouse)
 
     # In batch: every run's rows replace those of the dates it has any for, one run after the other.
     stored = {
-        name: partitions.bronze_from_raw(tables.read_table(spark, tiny_root, name)).select(*schema.fieldNames())
+        name: partitions.bronze_from_raw(tables.read_table(spark, root, name)).select(*schema.fieldNames())
         for name, schema in (("gen_readings", BRONZE_READINGS), ("market_prices", BRONZE_PRICES))
     }
-    units = tables.read_table(spark, tiny_root, "unit_register")
+    units = tables.read_table(spark, root, "unit_register")
     for (day,) in sorted(landed.select("run_date").distinct().collect()):
         bodies = landed.where(F.col("run_date") == F.lit(day))
         for name, ingested in (("gen_readings", ingest.ingest_readings), ("market_prices", ingest.ingest_prices)):
             fresh = ingested(bodies)[0].cache()
-            rest = stored[name].join(fresh.select("settlement_date").distinct(), "settlement_date", "left_anti")
+            dates = fresh.select(F.col("settlement_date").alias("date")).distinct()
+            rest = stored[name].join(dates, F.col("settlement_date").eqNullSafe(F.col("date")), "left_anti")
             stored[name] = rest.unionByName(fresh)
         fresh, rejected = ingest.ingest_units(bodies)
         if bodies.where("dataset = 'BMUNITS'").count() > rejected.count():

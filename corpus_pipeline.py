@@ -8,34 +8,40 @@ in memory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.llm import exact, packing, personal_data, simhash, toxicity
 from gridmart.llm.jobs import tokenizer_file
-from gridmart.llm.storage import new_folder
+from gridmart.llm.storage import kept, new_folder
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which are far fewer than the texts."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_sha256`` that has a ``kept`` row in ``decisions``.
+
+    Only the keys that are dropped or repeated are joined, which are far fewer than the texts.
+    """
+    keys = decisions.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    special = keys.where("times > 1 or not kept").transform(kept).alias("special")
+    named = docs.withColumn("text_sha256", exact.text_sha256()).alias("named")
+    same = F.expr("named.doc_id <=> special.doc_id and named.text_sha256 = special.text_sha256")
+    single = named.join(special, same, "left_anti")
+    repeated = named.join(special.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text_sha256"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = toxicity.score_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, scored.where("predicted = 1"))
+    return toxicity.accepted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the smallest id.
-
-    Rows that repeat both id and text of a kept document can't be told from it and stay.
-    """
-    return _without(docs, exact.exact_duplicates(docs).where("doc_id <> keep_id"))
+    """One document of each group of equal texts, the one with the smallest id."""
+    return _only_kept(docs, exact.exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    return _only_kept(docs, simhash.representatives(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.storage import kept
@@ -14,6 +14,16 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY = ("doc_id", "text_sha256")
 
 
+def _content() -> Column:
+    """The text with white space normalised; a NULL text counts as empty."""
+    return F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
+
+
+def text_sha256() -> Column:
+    """Digest of the normalised text, equal for texts that differ in white space only."""
+    return F.sha2(_content(), 256)
+
+
 def _names(parts: DataFrame, columns: list[str]) -> DataFrame:
     """An integer for each value of ``columns`` that occurs more than once, in sort order.
 
@@ -43,12 +53,11 @@ def exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
     A NULL text counts as empty. Rows that repeat a ``doc_id`` and its text stay rows of one group,
     of which one is kept; a NULL ``doc_id`` is kept only in a group without any other.
     """
-    content = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
     blocks = F.when(F.col("content") == "", F.array(F.lit(""))).otherwise(
         F.regexp_extract_all("content", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     )
     cut = (
-        documents.select("doc_id", content.alias("content"))
+        documents.select("doc_id", _content().alias("content"))
         .select("doc_id", F.sha2("content", 256).alias("text_sha256"), blocks.alias("parts"))
         .select(*KEY, F.size("parts").alias("blocks"), F.lit(1).alias("copies"), F.posexplode("parts").alias("at", "block"))
     )

@@ -8,11 +8,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.arrow import map_batches
 from gridmart.llm.components import connected_components
+from gridmart.llm.exact import text_sha256
 from gridmart.llm.storage import kept
 
 SHINGLE_WORDS = 3
@@ -144,6 +145,15 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     return met.mapInArrow(_meet, "a bigint, b bigint").distinct()
 
 
+def _components(marked: DataFrame, name: Column) -> DataFrame:
+    """``bits`` and ``component_id``, the smallest ``name`` of all rows in the component of these bits."""
+    distinct = marked.groupBy("bits").agg(F.min(name).alias("first_doc")).transform(kept)
+    roots = connected_components(near_fingerprints(distinct)).withColumnRenamed("node", "bits")
+    grouped = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    return grouped.select("bits", "root").join(smallest, "root").select("bits", "component_id").transform(kept)
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``documents``.
 
@@ -153,11 +163,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ``doc_id`` stays a row, and is its component's id only if there is no other.
     """
     marked = fingerprints(documents, shingle_words).transform(kept)
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")).transform(kept)
-    roots = connected_components(near_fingerprints(distinct)).withColumnRenamed("node", "bits")
-    grouped = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    classes = grouped.select("bits", "root").join(smallest, "root").select("bits", "component_id").transform(kept)
-    return marked.join(classes, "bits").select(
+    return marked.join(_components(marked, F.col("doc_id")), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def representatives(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, ``text_sha256`` and ``kept`` for every row of ``documents``.
+
+    Kept are the rows of one id and text in each near-duplicate component: of its smallest
+    ``doc_id``, or NULL if there is no other, the text with the smallest digest.
+    """
+
+    def make():
+        return lambda doc_ids, digests, texts: (doc_ids, digests, [fingerprint(text, shingle_words) for text in texts])
+
+    texts = documents.select("doc_id", text_sha256().alias("text_sha256"), F.coalesce("text", F.lit("")))
+    marked = map_batches(texts, make, "doc_id bigint, text_sha256 string, bits bigint").transform(kept)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")
+    return marked.join(_components(marked, name), "bits").select(
+        "doc_id", "text_sha256", name.eqNullSafe(F.col("component_id")).alias("kept")
+    )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,3 +172,17 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
+
+
+def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose own text scores below ``THRESHOLD``, whatever their ids."""
+    model = fit(labelled_documents(documents, labels))
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = FuzzyLexicon(model.terms)
+        for batch in batches:
+            clean = [model.score(lexicon, text or "") < THRESHOLD for text in batch.column(place).to_pylist()]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

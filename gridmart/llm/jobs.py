@@ -77,7 +77,7 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of every text by word counts and by an interpolated bigram model."""
+    """Probability of every text by word counts and by an interpolated trigram model."""
     return language_model.score_documents(_table(spark, root, "documents"))
 
 

@@ -1,12 +1,12 @@
-"""Score texts with a word bigram model smoothed by deleted interpolation.
+"""Score texts with a word trigram model smoothed by deleted interpolation.
 
-A token's probability mixes three estimates: how often it followed the previous token, how often
-it occurs at all, and one share for every known token and the unknown. The mixture depends on how
-often the previous token was seen, and its weights are learned by expectation-maximisation on
-texts whose own counts are taken out first.
+A token's probability mixes four estimates: how often it followed the previous two tokens, how
+often it followed the previous one, how often it occurs at all, and one share for every known token
+and the unknown. The mixture depends on how often the context was seen, and its weights are learned
+by expectation-maximisation on texts whose own counts are taken out first.
 
-Documents are kept in blocks of about two million tokens. A block sends each of its distinct words
-and pairs once, with its counts, to the task that adds them up, and gets the corpus's counts back
+Documents are kept in blocks of about two million tokens. A block sends each of its distinct words,
+pairs and triples once, with its counts, to the task that adds them up, and gets the corpus's counts back
 in the same order. So a word that every text has costs one entry per block.
 """
 
@@ -33,6 +33,7 @@ BLOCK = "block bigint, doc_ids array<bigint>, folds array<int>, lengths array<in
 ASKED = "kind int, bucket int, block bigint, keys binary, learned binary, tuning binary"
 ANSWER = "block bigint, kind int, bucket int, learned binary, tuning binary, known bigint"
 SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+PLACES = ("word", "previous", "pair", "context", "triple")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 KEY_BITS = 40
 CONTEXT_BUCKETS = 24
@@ -91,26 +92,50 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield made(*state)
 
 
-def _pairs(tokens: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Previous token of each token (texts start after an end), distinct pairs, each token's pair."""
-    end = tokens[-1]
-    previous = np.concatenate([[end], tokens[:-1]])
-    distinct, pair = np.unique(previous.astype(np.int64) * words + tokens, return_inverse=True)
-    return previous, distinct, pair
-
-
-def _pair_order(distinct: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash keys of pairs, sorted, and the order that sorts them."""
-    first, second = words[distinct // len(words)], words[distinct % len(words)]
+def _extended(contexts: np.ndarray, context: np.ndarray, tokens: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hash keys of the distinct contexts with their next words, and each token's place there."""
+    distinct, index = np.unique(context.astype(np.int64) * len(words) + tokens, return_inverse=True)
+    first, second = contexts[distinct // len(words)], words[distinct % len(words)]
     keys = (first ^ (first >> np.uint64(31))) * MIX + second
     keys = (keys ^ (keys >> np.uint64(29))) * MIX
     order = np.argsort(keys, kind="stable")
-    return keys[order], order
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    return keys[order], place[index]
+
+
+def _grams(tokens: np.ndarray, words: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of a block's words, pairs and triples; and places: of each token, its previous token, pair, previous pair and triple.
+
+    Texts start after an end. What came before that end is another text, so there the end alone is
+    the context, and the place of the previous pair is one past the last pair.
+    """
+    end = tokens[-1]
+    previous = np.concatenate([[end], tokens[:-1]]).astype(np.int32)
+    pairs, pair = _extended(words, previous, tokens, words)
+    context = np.where(previous == end, len(pairs), np.concatenate([[0], pair[:-1]])).astype(np.int32)
+    triples, triple = _extended(np.append(pairs, words[end]), context, tokens, words)
+    return [words, pairs, triples], [tokens, previous, pair, context, triple]
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys of ``KEY_BITS`` bits as packed differences, whose upper bytes are mostly zero."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return zlib.compress(_array(steps.view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8].T, "u1"), 1)
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(KEY_BITS // 8, -1)
+    wide = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    wide[:, : KEY_BITS // 8] = planes.T
+    return np.cumsum(wide.view("<u8").ravel(), dtype=np.uint64)
 
 
 def _ask(buckets: int):
     width = (1 << 64) // buckets + 1
     edges = np.array([i * width for i in range(1, buckets)], dtype=np.uint64)
+    # Within its bucket a key needs few bits: the chance of a mix-up is the same at any size.
+    spare = np.uint64(max(0, width.bit_length() - KEY_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,15 +143,12 @@ def _ask(buckets: int):
                 tokens, words = np.frombuffer(row["tokens"], "<i4"), np.frombuffer(row["words"], "<u8")
                 fold = np.repeat(row["folds"], row["lengths"])
                 learned, tuning = fold != UNSEEN_FOLD, fold == TUNING_FOLD
-                _, distinct, pair = _pairs(tokens, len(words))
-                pair_keys, order = _pair_order(distinct, words)
-                for kind, keys, index, at in ((0, words, tokens, slice(None)), (1, pair_keys, pair, order)):
-                    counts = [np.bincount(index[mask], minlength=len(keys))[at] for mask in (learned, tuning)]
+                grams, (_, _, pair, _, triple) = _grams(tokens, words)
+                for kind, (keys, place) in enumerate(zip(grams, (tokens, pair, triple), strict=True)):
+                    counts = [np.bincount(place[mask], minlength=len(keys)) for mask in (learned, tuning)]
                     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                     for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        # Within its bucket a key needs few bits: the chance of a mix-up is the same at any size.
-                        short = ((keys[a:b] * MIX) >> np.uint64(64 - KEY_BITS)) if kind else keys[a:b]
-                        packed = _array(short, "<u8") if not kind else _array(short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5], "u1")
+                        packed = _packed_keys((keys[a:b] - np.uint64(bucket * width)) >> spare) if kind else _array(keys[a:b], "<u8")
                         yield pa.RecordBatch.from_pydict(
                             {
                                 "kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()), "block": [row["block"]],
@@ -140,14 +162,7 @@ def _ask(buckets: int):
 def _add_up(asked: pa.Table) -> pa.Table:
     """The corpus's counts for all keys of a bucket, for each block in the order it asked."""
     kind = asked["kind"][0].as_py()
-    parts = []
-    for packed in asked["keys"].to_pylist():
-        if kind:
-            wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
-            wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
-            parts.append(wide.view("<u8").ravel())
-        else:
-            parts.append(np.frombuffer(packed, "<u8"))
+    parts = [_unpacked_keys(packed) if kind else np.frombuffer(packed, "<u8") for packed in asked["keys"].to_pylist()]
     sizes = [len(part) for part in parts]
     distinct, key = np.unique(np.concatenate(parts), return_inverse=True)
     totals = []
@@ -163,20 +178,15 @@ def _add_up(asked: pa.Table) -> pa.Table:
     )
 
 
-def _places(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the answers for each token of a block stand: for it, its previous token and the pair."""
-    tokens, words = np.frombuffer(row["tokens"], "<i4"), np.frombuffer(row["words"], "<u8")
-    previous, distinct, pair = _pairs(tokens, len(words))
-    _, order = _pair_order(distinct, words)
-    place = np.empty(len(order), dtype=np.int32)
-    place[order] = np.arange(len(order))
-    return tokens, previous, place[pair]
+def _places(row: dict) -> list[np.ndarray]:
+    """Where the answers for each token of a block stand, as ``_grams`` lists them."""
+    return _grams(np.frombuffer(row["tokens"], "<i4"), np.frombuffer(row["words"], "<u8"))[1]
 
 
 def _answered(answers: pa.Table, name: str) -> list[np.ndarray]:
-    """A block's corpus counts of words and of pairs, in the order it asked."""
+    """A block's corpus counts of words, pairs and triples, in the order it asked."""
     parts = sorted(answers.select(["kind", "bucket", name]).to_pylist(), key=lambda part: (part["kind"], part["bucket"]))
-    return [np.concatenate([_unpacked(part[name]) for part in parts if part["kind"] == kind]).astype(np.float64) for kind in (0, 1)]
+    return [np.concatenate([_unpacked(part[name]) for part in parts if part["kind"] == kind]).astype(np.float64) for kind in (0, 1, 2)]
 
 
 def _tuning_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,27 +194,41 @@ def _tuning_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for row in batch.to_pylist():
             held = np.repeat(row["folds"], row["lengths"]) == TUNING_FOLD
             packed = [[_array(places[held], "<i4")] for places in _places(row)]
-            yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), *map(pa.array, packed)], names=["block", "word", "previous", "pair"])
+            yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), *map(pa.array, packed)], names=["block", *PLACES])
+
+
+def _looked_up(counts: list[np.ndarray], places: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Counts of each token's triple, pair and word, and of its contexts of two words and of one."""
+    (words, pairs, triples), (word, previous, pair, context, triple) = counts, places
+    one = words[previous]
+    two = np.where(context < len(pairs), pairs.take(context, mode="clip"), one)
+    return triples[triple], pairs[pair], words[word], two, one
 
 
-def _context_bucket(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(np.ceil(np.log2(seen + 1)).astype(np.int64), CONTEXT_BUCKETS - 1)
+def _context_bucket(two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """By how often two words of context were seen, or where they never were, the last one."""
+    steps = np.minimum(np.ceil(np.log2(np.where(two > 0, two, one) + 1)).astype(np.int64), CONTEXT_BUCKETS - 1)
+    return steps + CONTEXT_BUCKETS * (two > 0)
 
 
 def learn_weights(evidence: np.ndarray, known: int, rounds: int = 60) -> np.ndarray:
-    """Mixture weights (pair, word, uniform) per context bucket by expectation-maximisation.
+    """Mixture weights (triple, pair, word, uniform) per context bucket by expectation-maximisation.
 
-    ``evidence`` has columns bucket, pair probability, word probability and count of held-out
+    ``evidence`` has columns bucket, triple, pair and word probability, and count of held-out
     tokens. One imagined token per estimate keeps every weight above zero.
     """
-    weights = np.full((CONTEXT_BUCKETS, 3), 1 / 3)
-    bucket, times = evidence[:, 0].astype(np.int64), evidence[:, 3]
-    estimates = np.stack([evidence[:, 1], evidence[:, 2], np.full(len(evidence), 1 / (known + 1))], axis=1)
+    weights = np.full((2 * CONTEXT_BUCKETS, 4), 1 / 4)
+    bucket, times = evidence[:, 0].astype(np.int64), evidence[:, 4]
+    estimates = np.column_stack([evidence[:, 1:4], np.full(len(evidence), 1 / (known + 1))])
     for _ in range(rounds):
         shares = weights[bucket] * estimates
         shares *= (times / shares.sum(axis=1))[:, None]
-        sums = np.stack([np.bincount(bucket, shares[:, i], minlength=CONTEXT_BUCKETS) for i in range(3)], axis=1) + 1
+        sums = np.stack([np.bincount(bucket, shares[:, i], minlength=len(weights)) for i in range(4)], axis=1) + 1
         weights = sums / sums.sum(axis=1, keepdims=True)
+    # With the held-out texts' counts put back, a context may reach a bucket that none of them had.
+    for at in np.setdiff1d(np.arange(len(weights)), bucket):
+        if at % CONTEXT_BUCKETS:
+            weights[at] = weights[at - 1]
     return weights
 
 
@@ -233,29 +257,30 @@ def score_documents(documents: DataFrame) -> DataFrame:
     by_block = counts.drop("known").groupBy("block")
 
     def tune(block: pa.Table, answers: pa.Table) -> pa.Table:
-        at = {name: np.frombuffer(block[name][0].as_py(), "<i4") for name in ("word", "previous", "pair")}
-        words, pairs = (a - b for a, b in zip(_answered(answers, "learned"), _answered(answers, "tuning"), strict=True))
-        word, context, pair = words[at["word"]], words[at["previous"]], pairs[at["pair"]]
-        steps = [np.full(len(word), 9999) for _ in range(2)]
-        for step, part, whole in zip(steps, (pair, word), (np.maximum(context, 1), max(1, tokens - tuning)), strict=True):
+        at = [np.frombuffer(block[name][0].as_py(), "<i4") for name in PLACES]
+        counts = [a - b for a, b in zip(_answered(answers, "learned"), _answered(answers, "tuning"), strict=True)]
+        triple, pair, word, two, one = _looked_up(counts, at)
+        steps = [np.full(len(word), 9999) for _ in range(3)]
+        wholes = (np.maximum(two, 1), np.maximum(one, 1), np.full(len(word), max(1, tokens - tuning)))
+        for step, part, whole in zip(steps, (triple, pair, word), wholes, strict=True):
             step[part > 0] = np.round(-np.log2((part / whole)[part > 0]) * STEPS_PER_OCTAVE)
-        cells, times = np.unique(np.stack([_context_bucket(context), *steps], axis=1), axis=0, return_counts=True)
-        return pa.table({"context": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "times": times.astype(np.int64)})
+        cells, times = np.unique(np.stack([_context_bucket(two, one), *steps], axis=1), axis=0, return_counts=True)
+        return pa.table(dict(zip(("context", "triple", "pair", "word", "times"), (*cells.T, times.astype(np.int64)), strict=True)))
 
     # Only the tuning texts' tokens travel here; rounded probabilities keep the table small at any size.
-    places = blocks.mapInArrow(_tuning_places, "block bigint, word binary, previous binary, pair binary")
-    tuned = places.groupBy("block").cogroup(by_block).applyInArrow(tune, "context bigint, pair bigint, word bigint, times bigint")
-    cells = tuned.groupBy("context", "pair", "word").agg(F.sum("times").alias("times")).collect()
-    evidence = np.array([tuple(cell) for cell in cells], dtype=np.float64).reshape(-1, 4)
-    evidence[:, 1:3] = np.where(evidence[:, 1:3] == 9999, 0, 2 ** (-evidence[:, 1:3] / STEPS_PER_OCTAVE))
+    places = blocks.mapInArrow(_tuning_places, "block bigint, " + ", ".join(f"{name} binary" for name in PLACES))
+    tuned = places.groupBy("block").cogroup(by_block).applyInArrow(tune, "context bigint, triple bigint, pair bigint, word bigint, times bigint")
+    cells = tuned.groupBy("context", "triple", "pair", "word").agg(F.sum("times").alias("times")).toArrow()
+    evidence = np.column_stack([column.to_numpy() for column in cells.columns]).astype(np.float64)
+    evidence[:, 1:4] = np.where(evidence[:, 1:4] == 9999, 0, 2 ** (-evidence[:, 1:4] / STEPS_PER_OCTAVE))
     weights = learn_weights(evidence, known)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        (words, pairs), (at_word, at_previous, at_pair) = _answered(answers, "learned"), _places(row)
-        word, context, pair = words[at_word], words[at_previous], pairs[at_pair]
-        weight = weights[_context_bucket(context)]
-        mixed = weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(1, tokens) + weight[:, 2] / (known + 1)
+        triple, pair, word, two, one = _looked_up(_answered(answers, "learned"), _places(row))
+        weight = weights[_context_bucket(two, one)]
+        mixed = weight[:, 0] * triple / np.maximum(two, 1) + weight[:, 1] * pair / np.maximum(one, 1)
+        mixed += weight[:, 2] * word / max(1, tokens) + weight[:, 3] / (known + 1)
         base = np.log10((word + 0.1) / (tokens + 0.1 * (known + 1)))
         starts = np.cumsum([0, *row["lengths"][:-1]])
         return pa.table(

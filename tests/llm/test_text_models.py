@@ -145,3 +145,11 @@ def test_language_model_of_no_and_untaught_texts(spark):
     assert language_model.score_documents(documents(spark, [])).count() == 0
     row = language_model.score_documents(documents(spark, [(None, "a b"), (None, "a b")])).collect()
     assert len(row) == 2 and row[0]["train_tokens"] == 0 and row[0]["score"] <= 0
+
+
+def test_language_model_uses_two_words_of_context(spark):
+    rng = random.Random(7)
+    # The word after "mid" depends on the one before it: one free choice a phrase, not two.
+    rows = [(i, " ".join(rng.choice(["l1 mid r1", "l2 mid r2"]) for _ in range(100))) for i in range(200)]
+    held_out = [row for row in language_model.score_documents(documents(spark, rows)).collect() if row["held_out"]]
+    assert held_out and sum(row["score"] for row in held_out) / len(held_out) > 1.3 * 100 * math.log10(1 / 2)

@@ -77,7 +77,8 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS)
     the ``pivots`` smallest hashes of their ids). A cell's summary, its pivot and radius, bounds the
     score of any member, and the pivots' own scores give a score that k rows reach for sure. A query
     is sent only to cells that may reach it. Full cells are dealt to groups of about ``GROUP_ROWS``
-    rows, so copies of one vector don't meet in one task.
+    rows, so copies of one vector don't meet in one task. So are the queries of a cell, and each
+    group of members meets each group of queries.
     """
     spark = vectors.sparkSession
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
@@ -102,20 +103,35 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS)
     radius = np.array([summary[c]["radius"] for c in cells])
     groups = np.array([-(-summary[c]["n"] // GROUP_ROWS) for c in cells])
 
+    def reached(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's place in the batch with each cell that it must search."""
+        ids, queries = batch.column(0).to_numpy(), _matrix(batch.column(1))
+        scores = queries @ centres.T
+        known = np.where(ids[:, None] == centre_ids, -np.inf, scores)
+        sure = np.sort(known, axis=1)[:, -k] if len(centre_ids) >= k else np.full(len(ids), -np.inf)
+        most = scores[:, cells] + np.sqrt((queries**2).sum(axis=1))[:, None] * radius
+        # A margin for rounding: a cell that may just reach the score is searched.
+        return np.nonzero(most * (1 + 1e-9 * np.sign(most)) + 1 >= sure[:, None])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                times = np.bincount(reached(batch)[1], minlength=len(cells))
+                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(times.astype(np.int64))], names=["cell", "n"])
+
+    asking = vectors.where(F.col("vec_id") % every == 0)
+    asked = {r["cell"]: r["n"] for r in asking.mapInArrow(tally, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()}
+    blocks = np.array([-(-asked.get(c, 0) // GROUP_ROWS) for c in cells.tolist()])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, queries = batch.column(0).to_numpy(), _matrix(batch.column(1))
-            scores = queries @ centres.T
-            known = np.where(ids[:, None] == centre_ids, -np.inf, scores)
-            sure = np.sort(known, axis=1)[:, -k] if len(centre_ids) >= k else np.full(len(ids), -np.inf)
-            most = scores[:, cells] + np.sqrt((queries**2).sum(axis=1))[:, None] * radius
-            # A margin for rounding: a cell that may just reach the score is searched.
-            may = most * (1 + 1e-9 * np.sign(most)) + 1 >= sure[:, None]
-            query, cell = np.nonzero(may)
+            query, cell = reached(batch)
+            mixed = batch.column(0).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+            block = mixed[query].astype(np.int64) % blocks[cell]
             copies = groups[cell]
-            query, cell = np.repeat(query, copies), np.repeat(cell, copies)
+            query, cell, block = (np.repeat(values, copies) for values in (query, cell, block))
             part = np.arange(len(query)) - np.repeat(np.cumsum(copies) - copies, copies)
             for at in range(0, len(query), 10_000):
                 some = slice(at, at + 10_000)
@@ -125,8 +141,9 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS)
                         batch.column(1).take(pa.array(query[some])),
                         pa.array(cells[cell[some]].astype(np.int32)),
                         pa.array(part[some].astype(np.int32)),
+                        pa.array(block[some].astype(np.int32)),
                     ],
-                    names=["query_id", "query", "cell", "part"],
+                    names=["query_id", "query", "cell", "part", "block"],
                 )
 
     def solve(queries: pa.Table, members: pa.Table) -> pa.Table:
@@ -136,11 +153,13 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS)
             queries["query_id"].to_numpy(), _matrix(queries["query"]), members["vec_id"].to_numpy(), _matrix(members["vector"]), k
         )
 
-    sent = vectors.where(F.col("vec_id") % every == 0).mapInArrow(
-        send, "query_id bigint, query array<double>, cell int, part int"
+    sent = asking.mapInArrow(send, "query_id bigint, query array<double>, cell int, part int, block int")
+    place = F.array_position(F.array(*[F.lit(int(c)) for c in cells]), F.col("cell")).cast("int")
+    parts, copies = (F.element_at(F.array(*[F.lit(int(n)) for n in numbers]), place) for numbers in (groups, blocks))
+    members = celled.where(copies > 0).select(
+        "vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("block")
     )
-    parts = F.element_at(F.array(*[F.lit(int(g)) for g in groups]), F.array_position(F.array(*[F.lit(int(c)) for c in cells]), F.col("cell")).cast("int"))
-    members = celled.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"))
-    found = sent.groupBy("cell", "part").cogroup(members.groupBy("cell", "part")).applyInArrow(solve, FOUND)
+    key = ("cell", "part", "block")
+    found = sent.groupBy(*key).cogroup(members.groupBy(*key)).applyInArrow(solve, FOUND)
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

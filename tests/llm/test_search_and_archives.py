@@ -27,6 +27,22 @@ def test_top_k_equals_all_products(spark, size):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+def test_top_k_bounds_both_sides_of_a_group(spark, monkeypatch):
+    rng = random.Random(8)
+    frame = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(6)], 1, "x") for i in range(400)], EMBEDDED)
+    vectors = knn.scaled_vectors(frame)
+    expected = {tuple(row) for row in knn.top_k(vectors, every=2, pivots=4).collect()}
+    best_of = knn.best_of
+
+    def bounded(query_ids, queries, ids, members, k):
+        assert len(query_ids) <= 60 and len(ids) <= 60
+        return best_of(query_ids, queries, ids, members, k)
+
+    monkeypatch.setattr(knn, "GROUP_ROWS", 20)
+    monkeypatch.setattr(knn, "best_of", bounded)
+    assert {tuple(row) for row in knn.top_k(vectors, every=2, pivots=4).collect()} == expected and len(expected) == 1000
+
+
 def test_top_k_of_no_vectors(spark):
     assert knn.top_k(knn.scaled_vectors(spark.createDataFrame([], EMBEDDED))).count() == 0
 

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm import byte_bpe, exact, id_files, knn, language_model, packing, personal_data, simhash, toxicity, warc
+from gridmart.llm import (
+    byte_bpe,
+    exact,
+    id_files,
+    knn,
+    language_model,
+    packing,
+    personal_data,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+    whitening,
+)
 from gridmart.llm.storage import kept, new_folder, remove_folder
 
 
@@ -92,3 +105,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of three quarters of them."""
     return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def text_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes and tokens every text has, and whether it exceeds 512 tokens."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four principal components of every embedding, each with unit variance over all distinct ones."""
+    return whitening.whiten(whitening.whole_vectors(_table(spark, root, "embeddings")))

@@ -31,6 +31,7 @@ PUBLISHED_TEXT_COLUMNS = (
     "lead_party_id",
     "fuel_type",
     "is_physical_generator",
+    "status",
 )
 
 # Upsert keys of the two published histories.

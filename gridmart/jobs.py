@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import config, schemas
-from gridmart.operators import attribution
+from gridmart.operators import attribution, latest
 from gridmart.pipeline import Pipeline
-from gridmart.plans import analytics, marts, publish, quality, refresh
+from gridmart.plans import analytics, date_summaries, marts, publish, quality, refresh, trends
 from gridmart.session import scratch_path
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
@@ -285,6 +285,31 @@ def net_flows_by_class(spark: SparkSession, root: str) -> DataFrame:
     return analytics.net_flows_by_class(Pipeline(spark, root).attributed)
 
 
+# Trends.
+def value_at_last_price(spark: SparkSession, root: str, max_age: int = trends.MAX_PRICE_AGE) -> DataFrame:
+    p = Pipeline(spark, root)
+    return trends.value_at_last_price(p.operator_period, p.staged_readings, p.prices, max_age)
+
+
+def output_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return trends.output_by_level(Pipeline(spark, root, share_work=True).delivered)
+
+
+def rolling_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return trends.rolling_scorecard(Pipeline(spark, root, share_work=True).operator_period)
+
+
+def output_duration_curve(spark: SparkSession, root: str) -> DataFrame:
+    return trends.output_duration_curve(Pipeline(spark, root, share_work=True).fuel_mix)
+
+
+def date_range_estimates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store one summary per date, then estimate every range of dates from these alone."""
+    summaries = f"{out or scratch_path(spark, 'summaries')}/date_summaries"
+    date_summaries.store_summaries(latest.latest_quantities(Pipeline(spark, root).staged_readings), summaries)
+    return date_summaries.range_estimates(spark, summaries)
+
+
 # Quality checks and reconciliations.
 def _checked(spark, root):
     return quality.quality_tables(Pipeline(spark, root, share_work=True))
@@ -375,6 +400,16 @@ def publish_fuel_mix(spark: SparkSession, root: str, out: str | None = None) ->
     return _publish(spark, p.fuel_mix, mix, config.FUEL_MIX_KEYS, "fuel_mix", out)
 
 
+def publish_withdrawals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the scorecard and mark published keys that the loaded data no longer supports."""
+    p, daily, _ = _history_tables(spark, root)
+    loaded = p.staged_readings.select(F.date_format("settlement_date", "yyyy-MM-dd").alias("settlement_date"))
+    target = f"{out or scratch_path(spark, 'published')}/operator_daily"
+    return history.publish_with_marks(
+        spark, p.operator_daily, loaded, target, config.OPERATOR_DAILY_KEYS, daily, fresh_tie="lead_party_id"
+    )
+
+
 def publish_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts and date range of both upserts, from the merges themselves."""
     p, daily, mix = _history_tables(spark, root)

@@ -62,7 +62,7 @@ def _same(a, b, rel=1e-9, abs_=1e-9) -> bool:
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     pdf = _normalise(pdf)
-    rows = [tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in r) for r in pdf.itertuples(index=False)]
+    rows = [tuple(None if v is pd.NA or (isinstance(v, float) and math.isnan(v)) else v for v in r) for r in pdf.itertuples(index=False)]
     rows = [tuple(v.item() if hasattr(v, "item") else v for v in r) for r in rows]
     return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 

@@ -15,7 +15,7 @@ from gridmart import config, schemas
 from gridmart.operators import attribution, latest
 from gridmart.pipeline import Pipeline
 from gridmart.plans import analytics, date_summaries, marts, publish, quality, refresh, trends
-from gridmart.session import scratch_path
+from gridmart.session import exact_names, scratch_path
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
 from gridmart.streaming import readings as stream_readings
@@ -457,6 +457,20 @@ def lookback_reload(
     return partitions.read_partitioned(spark, bronze, schemas.BRONZE_READINGS)
 
 
+def backfill_range(
+    spark: SparkSession, root: str, from_date="2026-10-26", to_date="2026-10-28", *, today=None, lookback_days: int | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Adopt the stored readings and prices, load a range of dates over them, and list what each date holds."""
+    out = out or scratch_path(spark, "backfill")
+    p = Pipeline(spark, root)
+    for raw, table in ((p.raw_readings, "gen_readings"), (p.raw_prices, "market_prices")):
+        partitions.overwrite_partitions(partitions.bronze_from_raw(raw), f"{out}/{table}")
+    landed = tables.read_table(spark, root, "refresh_responses")
+    loaded = refresh.backfill(spark, landed, out, start=from_date, end=to_date, today=today, lookback_days=lookback_days)
+    return refresh.stored_dates(spark, out, loaded)
+
+
 def daily_refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The daily refresh of every landed run, in order; a run with failing checks doesn't stop the next."""
     warehouse = refresh.Warehouse(spark, out or scratch_path(spark, "warehouse"))
@@ -571,18 +585,22 @@ def unit_running_spells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_landed_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store each feed's records as a flat table, quarantine invalid bodies, report the columns."""
-    landed = tables.read_table(spark, root, "refresh_responses")
+    """Store each feed's records as a flat table, quarantine invalid bodies, report the columns.
+
+    Names that differ in case are different columns. Read such a table with ``session.exact_names``.
+    """
     out = out or scratch_path(spark, "landed")
-    responses.quarantine(responses.classify_bodies(landed)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    report = responses.field_report(landed)
-    report.write.mode("overwrite").parquet(f"{out}/columns")
+    landed = tables.read_table(spark, root, "refresh_responses")
+    responses.classify_bodies(landed, typed=True).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = exact_names(spark).read.parquet(f"{out}/parsed")
+    responses.quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    responses.field_report(parsed).write.mode("overwrite").parquet(f"{out}/columns")
     report = spark.read.parquet(f"{out}/columns")
     # A feed has few columns, so their names fit the driver.
     names: dict[str, list[str]] = {}
     for row in report.select("dataset", "column_name").orderBy("dataset", "column_name").collect():
         names.setdefault(row["dataset"], []).append(row["column_name"])
     for dataset, columns in names.items():
-        flat = responses.flat_table(landed.where(F.col("dataset") == dataset), columns)
+        flat = responses.flat_table(parsed.where(F.col("dataset") == dataset), columns)
         flat.write.mode("overwrite").parquet(f"{out}/{dataset}")
     return report

@@ -133,13 +133,15 @@ def window_responses(
     spark: SparkSession,
     responses: DataFrame,
     *,
-    today,
-    lookback_days: int,
     dataset: str,
     periods: int = config.PERIODS_PER_DAY,
+    **window,
 ) -> DataFrame:
-    """The landed responses of ``dataset`` requested for the trailing window's slots."""
-    spine = ingest.settlement_spine(spark, today=today, lookback_days=lookback_days, periods=periods)
+    """The landed responses of ``dataset`` requested for the slots of a window.
+
+    ``window`` is a trailing one or a range of dates, as in ``ingest.settlement_spine``.
+    """
+    spine = ingest.settlement_spine(spark, periods=periods, **window)
     wanted = responses.where(F.col("dataset") == dataset)
     if dataset == config.READINGS_DATASET:
         slots = spine.select(
@@ -173,6 +175,47 @@ def lookback_reload(
     partitions.overwrite_partitions(fresh, bronze)
 
 
+FEEDS = {
+    config.READINGS_DATASET: (ingest.ingest_readings, "gen_readings", "quantity"),
+    config.PRICES_DATASET: (ingest.ingest_prices, "market_prices", "price"),
+}
+
+
+def backfill(spark: SparkSession, responses: DataFrame, out: str, **window) -> DataFrame:
+    """Load readings and prices of chosen dates over the date-partitioned tables below ``out``.
+
+    ``window`` is ``start`` and ``end``, inclusive, or ``lookback_days`` up to ``today``, which wins;
+    with neither the load fails, and a reversed range loads nothing. Of the runs that landed bodies
+    for a date, the latest that yields rows replaces the whole date. Dates without rows keep theirs,
+    and repeating a load changes nothing. Invalid bodies of the window go to ``quarantine_<table>``.
+
+    Returns ``dataset`` and ``settlement_date`` of the dates that were replaced.
+    """
+    loaded = []
+    for dataset, (ingested, table, _) in FEEDS.items():
+        landed = window_responses(spark, responses, dataset=dataset, **window)
+        rows, rejected = ingested(landed, "run_date")
+        partitions.overwrite_snapshot(rejected, f"{out}/quarantine_{table}")
+        # Written once: the same rows replace the dates and tell which these are.
+        fresh = f"{out}/loaded_{table}"
+        partitions.overwrite_snapshot(ingest.latest_pull(rows), fresh)
+        fresh = spark.read.parquet(fresh)
+        partitions.overwrite_partitions(fresh, f"{out}/{table}")
+        loaded.append(fresh.select(F.lit(dataset).alias("dataset"), "settlement_date").distinct())
+    return loaded[0].unionByName(loaded[1])
+
+
+def stored_dates(spark: SparkSession, out: str, loaded: DataFrame) -> DataFrame:
+    """Rows, summed value and whether a load has replaced it, for every stored date of both feeds."""
+    stored = None
+    for dataset, (_, table, value) in FEEDS.items():
+        rows = spark.read.parquet(f"{out}/{table}").select(F.lit(dataset).alias("dataset"), "settlement_date", F.col(value).cast("double").alias("value"))
+        stored = rows if stored is None else stored.unionByName(rows)
+    per_date = stored.groupBy("dataset", "settlement_date").agg(F.count(F.lit(1)).alias("stored_rows"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"))
+    marked = per_date.join(loaded.withColumn("reloaded", F.lit(True)), ["dataset", "settlement_date"], "left")
+    return marked.select("dataset", "settlement_date", "stored_rows", F.coalesce("reloaded", F.lit(False)).alias("reloaded"), "total")
+
+
 class ChecksFailed(RuntimeError):
     """Declared checks failed: the run kept what it loaded, but exported and published nothing."""
 
@@ -233,16 +276,16 @@ class Warehouse:
 
     def load(self, responses: DataFrame, run_date: dt.date, lookback_days: int) -> None:
         """Replace the dates that a run's bodies yield rows for, and the register if one came."""
+        responses = resp.parse_once(responses)
         window = F.col("request_date").between(F.lit(run_date - dt.timedelta(days=lookback_days - 1)), F.lit(run_date))
         readings = responses.where((F.col("dataset") != config.READINGS_DATASET) | window)
-        rejected = resp.quarantine(resp.classify_bodies(responses))
+        rejected = resp.quarantine(responses)
         rejected.write.mode("overwrite").parquet(f"{self.out}/quarantine/{run_date}")
         for ingested, path in ((ingest.ingest_readings(readings), self.readings), (ingest.ingest_prices(responses), self.prices)):
             partitions.overwrite_partitions(ingested[0], path)
         self.after("load")
         bodies = responses.where(F.col("dataset") == config.REGISTER_DATASET)
-        invalid = self.spark.read.parquet(f"{self.out}/quarantine/{run_date}").where(F.col("dataset") == config.REGISTER_DATASET)
-        if bodies.count() > invalid.count():
+        if bodies.where("is_valid").limit(1).count():
             partitions.overwrite_snapshot(ingest.ingest_units(bodies)[0], self.register)
         self.after("register")
 

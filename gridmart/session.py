@@ -32,6 +32,13 @@ def build_session(master: str | None = None, app_name: str = "gridmart", **conf)
     return builder.getOrCreate()
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster that tells column names apart by case, to write and read such tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``).
 

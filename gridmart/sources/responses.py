@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridmart.session import checkpoint_root
+
 SHAPE_RECORDS = "records"
 SHAPE_EMPTY = "empty"
 SHAPE_NO_DATA = "no_data"
@@ -96,14 +98,29 @@ def _flat_text(record: dict) -> dict:
     return {name: _value_text(value) for name, value in flat_fields(record).items()}
 
 
-def classify_bodies(responses: DataFrame, body: str = "body", *, flat: bool = False) -> DataFrame:
+KINDS = {"b": "boolean", "l": "list", "n": "number", "s": "string"}
+
+
+def _typed_text(record: dict) -> dict:
+    """Field text by dotted name, the first letter telling the value's kind."""
+    fields = flat_fields(record).items()
+    return {name: None if value is None else _kind(value) + _value_text(value) for name, value in fields}
+
+
+def _kind(value) -> str:
+    return {bool: "b", list: "l", Number: "n"}.get(type(value), "s")
+
+
+def classify_bodies(responses: DataFrame, body: str = "body", *, flat: bool = False, typed: bool = False) -> DataFrame:
     """Add ``shape``, ``records``, ``record_count`` and ``is_valid`` to each response row.
 
     ``records`` holds each record as compact JSON text or, with ``flat``, as a map from dotted
-    field names to the values' text (a number as written, a string without its quotes). It is
-    NULL for a rejected body, so exploding it needs no filter. A NULL body is malformed.
+    field names to the values' text (a number as written, a string without its quotes); with
+    ``typed``, a letter of ``KINDS`` comes before each text. It is NULL for a rejected body, so
+    exploding it needs no filter. A NULL body is malformed.
     """
-    parse = _parser("map<string,string>", _flat_text) if flat else _parser("string", _json)
+    convert = _typed_text if typed else _flat_text
+    parse = _parser("map<string,string>", convert) if flat or typed else _parser("string", _json)
     parsed = responses.withColumn(_PARSED, parse(F.col(body)))
     return parsed.select(
         *responses.columns,
@@ -114,6 +131,20 @@ def classify_bodies(responses: DataFrame, body: str = "body", *, flat: bool = Fa
     )
 
 
+def parse_once(responses: DataFrame) -> DataFrame:
+    """The responses classified with flat records, parsed now and kept below the shared checkpoint folder.
+
+    A load takes rows, load times and rejected bodies from the same parse, however many writes it
+    makes. Responses that hold their records already are returned as they are. Only rejected bodies
+    keep their text.
+    """
+    if "records" in responses.columns:
+        return responses
+    checkpoint_root(responses.sparkSession)
+    text = F.when(~F.col("is_valid"), F.col("body"))
+    return classify_bodies(responses, flat=True).withColumn("body", text).checkpoint()
+
+
 _REASONS = {
     SHAPE_NO_DATA: "object without a list under data",
     SHAPE_SCALAR: "JSON value that is neither an object nor a list",
@@ -191,33 +222,28 @@ def flatten_records(records: DataFrame, fields, record: str = "record") -> DataF
     return records.select(*[c for c in records.columns if c != record], *columns)
 
 
-def field_report(responses: DataFrame) -> DataFrame:
+def field_report(typed: DataFrame) -> DataFrame:
     """The columns that each dataset's records have when nested objects become dotted columns.
 
-    One row per dataset and column: records that have it, records where it isn't null, and the
-    sorted JSON types of its values, so that a change of a feed shows.
+    ``typed`` comes from ``classify_bodies(..., typed=True)``. One row per dataset and column: records
+    that have it, records where it isn't null, and the sorted JSON types of its values, so that a
+    change of a feed shows.
     """
-
-    @F.pandas_udf("array<struct<column_name: string, json_type: string>>")
-    def fields(bodies: pd.Series) -> pd.Series:
-        rows = ([record for record in parse_body(body)[1] or ()] for body in bodies)
-        return pd.Series([[{"column_name": n, "json_type": _json_type(v)} for r in records for n, v in flat_fields(r).items()] for records in rows])
-
-    found = responses.select("dataset", F.explode(fields("body")).alias("field")).select("dataset", "field.*")
-    return found.groupBy("dataset", "column_name").agg(
+    records = typed.select("dataset", F.explode_outer("records").alias("record"))
+    fields = records.select("dataset", F.explode("record").alias("column_name", "value"))
+    kinds = F.create_map(*[F.lit(part) for kind in KINDS.items() for part in kind])
+    return fields.groupBy("dataset", "column_name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count("json_type").alias("filled"),
-        F.array_sort(F.collect_set("json_type")).alias("json_types"),
+        F.count("value").alias("filled"),
+        F.array_sort(F.collect_set(kinds[F.substring("value", 1, 1)])).alias("json_types"),
     )
 
 
-def _json_type(value) -> str | None:
-    if value is None:
-        return None
-    return {bool: "boolean", list: "list", Number: "number"}.get(type(value), "string")
-
+def flat_table(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """All records of valid bodies with exactly the given dotted columns, values as text.
 
-def flat_table(responses: DataFrame, columns: list[str]) -> DataFrame:
-    """All records of valid bodies with the given dotted columns, values as text."""
-    records = explode_records(classify_bodies(responses, flat=True), "response_id")
-    return flatten_records(records, [(name, T.StringType()) for name in columns]).drop("response_id", "ordinal")
+    Names that differ in case are different columns, so ``typed`` has to come from a session that
+    tells them apart (``session.exact_names``) if there are such names.
+    """
+    records = typed.select(F.explode_outer("records").alias("record")).where(F.col("record").isNotNull())
+    return records.select(*[F.substring(F.col("record")[F.lit(name)], 2, 2**31 - 1).alias(name) for name in columns])

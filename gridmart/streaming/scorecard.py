@@ -28,7 +28,12 @@ from gridmart.streaming import sources
 from gridmart.streaming.readings import FUEL_MIX, OPERATOR_PERIOD
 
 BODIES = T.StructType(
-    [*schemas.REFRESH_RESPONSES.fields, T.StructField("shape", T.StringType()), T.StructField("is_valid", T.BooleanType())]
+    [
+        *schemas.REFRESH_RESPONSES.fields,
+        T.StructField("shape", T.StringType()),
+        T.StructField("is_valid", T.BooleanType()),
+        T.StructField("records", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
+    ]
 )
 
 
@@ -72,7 +77,7 @@ class ScorecardStream:
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Keep a batch's bodies by dataset and date, list the invalid ones, return the valid ones."""
         path = f"{self.bodies}/batch={batch_id}"
-        judged = resp.classify_bodies(batch).select(*BODIES.fieldNames())
+        judged = resp.classify_bodies(batch, flat=True).select(*BODIES.fieldNames())
         judged.write.mode("overwrite").partitionBy("dataset", "request_date").parquet(path)
         landed = self.spark.read.schema(BODIES).parquet(path)
         resp.quarantine(landed).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
@@ -80,7 +85,7 @@ class ScorecardStream:
 
     def valid_bodies(self, dataset: str) -> DataFrame:
         landed = self.spark.read.schema(BODIES).parquet(self.bodies)
-        return landed.where(F.col("is_valid") & (F.col("dataset") == dataset)).drop("shape", "is_valid")
+        return landed.where(F.col("is_valid") & (F.col("dataset") == dataset))
 
     def load(self, dataset: str, dates: list[dt.date | None], ingested: Callable, path: str) -> None:
         """Give each of ``dates`` the rows of its latest pull that has any; without one it stays."""
@@ -90,10 +95,7 @@ class ScorecardStream:
         pulled, _ = ingested(self.valid_bodies(dataset).where(_among("request_date", dates)), "run_date")
         pulled.write.mode("overwrite").parquet(work)
         pulled = self.spark.read.schema(pulled.schema).parquet(work)
-        newest = pulled.groupBy(F.col("settlement_date").alias("date")).agg(F.max("run_date").alias("newest"))
-        latest_pull = F.col("settlement_date").eqNullSafe(F.col("date")) & F.col("run_date").eqNullSafe(F.col("newest"))
-        rows = pulled.join(newest, latest_pull, "left_semi").drop("run_date")
-        partitions.overwrite_partitions(rows, path)
+        partitions.overwrite_partitions(ingest.latest_pull(pulled), path)
         partitions.remove_own_folder(self.spark, work)
 
     def load_register(self) -> None:

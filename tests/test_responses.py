@@ -5,7 +5,9 @@ import json
 
 import pytest
 
+from gridmart import jobs, schemas
 from gridmart.pipeline import Pipeline
+from gridmart.session import exact_names
 from gridmart.sources import ingest
 from gridmart.sources import responses as resp
 
@@ -178,10 +180,35 @@ def test_nested_fields_become_dotted_columns(spark):
     # Made-up records: an object in one, another value in others.
     body = '[{"id": 1, "site": {"grid": {"code": "x"}, "none": {}}}, {"id": "2", "site": null, "tags": [1.50]}, {"site": true}]'
     landed = spark.createDataFrame([(1, "D", body), (2, "D", "{}")], "response_id bigint, dataset string, body string")
-    found = {row["column_name"]: (row["records"], row["filled"], row["json_types"]) for row in resp.field_report(landed).collect()}
+    parsed = resp.classify_bodies(landed, typed=True)
+    found = {row["column_name"]: (row["records"], row["filled"], row["json_types"]) for row in resp.field_report(parsed).collect()}
     assert found == {
         "id": (2, 2, ["number", "string"]), "site.grid.code": (1, 1, ["string"]),
         "site": (2, 1, ["boolean"]), "tags": (1, 1, ["list"]),
     }
-    rows = {tuple(row) for row in resp.flat_table(landed, ["id", "site.grid.code", "site", "tags"]).collect()}
+    rows = {tuple(row) for row in resp.flat_table(parsed, ["id", "site.grid.code", "site", "tags"]).collect()}
     assert rows == {("1", "x", None, None), ("2", None, None, "[1.50]"), (None, None, "true", None)}
+
+
+@pytest.mark.parametrize("ingested", [ingest.ingest_readings, ingest.ingest_prices, ingest.ingest_units])
+def test_rows_load_times_and_quarantine_share_one_parse(spark, tiny_root, ingested):
+    landed = Pipeline(spark, tiny_root).responses
+    parsed = resp.classify_bodies(landed, flat=True)
+    assert parsed._jdf.queryExecution().toString().count("ArrowEvalPython") > 0
+    # The parse has been made and kept, so no plan of the load holds another.
+    for result in ingested(landed):
+        assert "ArrowEvalPython" not in result._jdf.queryExecution().toString()
+
+
+def test_every_field_name_is_stored_as_it_is(spark, scratch):
+    # Made-up records whose field names clash with each other or with columns of the job.
+    body = '[{"Price": 1, "price": 2.50, "ordinal": "o", "response_id": 7, "record": null, "a.b": 3}]'
+    row = (1, None, "D", None, None, 1, None, body)
+    spark.createDataFrame([row, (2, None, "D", None, None, 1, None, "oops")], schemas.REFRESH_RESPONSES).write.parquet(f"{scratch}/refresh_responses.parquet")
+    report = jobs.flatten_landed_records(spark, scratch, f"{scratch}/out")
+    names = {row["column_name"] for row in report.collect()}
+    assert names == {"Price", "price", "ordinal", "response_id", "record", "a.b"}
+    stored = exact_names(spark).read.parquet(f"{scratch}/out/D")
+    assert set(stored.columns) == names
+    assert [row.asDict() for row in stored.collect()] == [{"Price": "1", "price": "2.50", "ordinal": "o", "response_id": "7", "record": None, "a.b": "3"}]
+    assert [row["response_id"] for row in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmart import config, schemas
 from gridmart.operators import attribution, latest
 from gridmart.pipeline import Pipeline
-from gridmart.plans import analytics, date_summaries, marts, publish, quality, refresh, trends
+from gridmart.plans import analytics, changed_dates, date_summaries, marts, publish, quality, refresh, trends
 from gridmart.session import exact_names, scratch_path
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
@@ -251,6 +251,11 @@ def party_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.party_identity_conflicts(Pipeline(spark, root).latest_units)
 
 
+def operator_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return analytics.operator_identity_groups(p.staged_units, p.daily_history)
+
+
 def ownership_changes(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return analytics.ownership_changes(p.staged_units, p.latest_units)
@@ -483,6 +488,18 @@ def daily_refresh_run(spark: SparkSession, root: str, out: str | None = None) ->
     return warehouse.runs()
 
 
+def refresh_changed_dates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every scorecard row that each landed run changed, with the scorecard updated run by run."""
+    out = out or scratch_path(spark, "scorecard")
+    scorecard = changed_dates.MaintainedScorecard(refresh.Warehouse(spark, out))
+    scorecard.adopt(root)
+    landed = tables.read_table(spark, root, "refresh_responses")
+    for day in refresh.run_dates(landed):
+        changes = scorecard.run(landed.where(F.col("run_date") == F.lit(day)), day)
+        partitions.overwrite_snapshot(changes.drop("run_date"), f"{out}/changes/run_date={day}")
+    return partitions.read_partitioned(spark, f"{out}/changes", changed_dates.CHANGES).select(*changed_dates.CHANGES.fieldNames())
+
+
 class Stopped(RuntimeError):
     """Stands for a lost driver."""
 

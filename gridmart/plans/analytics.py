@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from gridmart import config
 from gridmart.functions import metrics
+from gridmart.operators.groups import linked_groups
 from gridmart.operators.latest import READING_ORDER, UNIT_ORDER, latest_by
 
 DATE, PERIOD = "settlement_date", "settlement_period"
@@ -201,6 +202,34 @@ def party_identity_conflicts(latest_units: DataFrame) -> DataFrame:
     return grouped.where((F.size("names") > 1) | (F.size("ids") > 1))
 
 
+def operator_identity_groups(staged_units: DataFrame, daily_history: DataFrame) -> DataFrame:
+    """Every name and id that operators were registered or published under, with the company they belong to.
+
+    Equal ids link two pairs, and so do names that are equal but for letter case and white space at the
+    ends, through any number of other pairs. Accents and inner spaces matter. A published ``None`` and
+    white space alone stand for NULL; pairs without a name are left out. A group goes by its first name.
+    """
+
+    def filled(column: str, *missing: str):
+        blank = F.col(column).rlike(r"(?U)^\s*$") | F.col(column).isin(*missing)
+        return F.when(~blank, F.col(column)).alias(column)
+
+    pairs = (
+        staged_units.select(filled(NAME), filled(PARTY_ID))
+        .unionByName(daily_history.select(filled(NAME, "None"), filled(PARTY_ID, "None")))
+        .where(F.col(NAME).isNotNull())
+        .distinct()
+    )
+    keyed = pairs.withColumn("node", F.concat(F.lit("name "), fold_name(F.col(NAME))))
+    # A pair without an id links its name to itself, so it has a group too.
+    links = keyed.select("node", F.coalesce(F.concat(F.lit("id "), F.col(PARTY_ID)), "node").alias("other"))
+    grouped = keyed.join(linked_groups(links), "node")
+    companies = grouped.groupBy("label").agg(
+        F.min(NAME).alias("group_name"), F.count_distinct(NAME).alias("group_names"), F.count_distinct(PARTY_ID).alias("group_ids")
+    )
+    return grouped.join(companies, "label").select(NAME, PARTY_ID, "group_name", "group_names", "group_ids")
+
+
 def ownership_changes(staged_units: DataFrame, latest_units: DataFrame) -> DataFrame:
     """Units whose older register rows name an operator other than the current one."""
     current = latest_units.select(

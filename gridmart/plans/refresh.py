@@ -274,20 +274,23 @@ class Warehouse:
         self.spark.range(1).write.mode("overwrite").parquet(marker)
         self.after("adopt")
 
-    def load(self, responses: DataFrame, run_date: dt.date, lookback_days: int) -> None:
-        """Replace the dates that a run's bodies yield rows for, and the register if one came."""
+    def load(self, responses: DataFrame, run_date: dt.date, lookback_days: int) -> list[dt.date]:
+        """Replace the dates that a run's bodies yield rows for, and the register if one came; returns these dates."""
         responses = resp.parse_once(responses)
         window = F.col("request_date").between(F.lit(run_date - dt.timedelta(days=lookback_days - 1)), F.lit(run_date))
         readings = responses.where((F.col("dataset") != config.READINGS_DATASET) | window)
         rejected = resp.quarantine(responses)
         rejected.write.mode("overwrite").parquet(f"{self.out}/quarantine/{run_date}")
+        loaded: set[dt.date] = set()
         for ingested, path in ((ingest.ingest_readings(readings), self.readings), (ingest.ingest_prices(responses), self.prices)):
             partitions.overwrite_partitions(ingested[0], path)
+            loaded.update(row[0] for row in ingested[0].select("settlement_date").distinct().collect())
         self.after("load")
         bodies = responses.where(F.col("dataset") == config.REGISTER_DATASET)
         if bodies.where("is_valid").limit(1).count():
             partitions.overwrite_snapshot(ingest.ingest_units(bodies)[0], self.register)
         self.after("register")
+        return sorted(date for date in loaded if date)
 
     def build(self) -> int:
         """Rebuild the five marts from all stored rows; returns the number of failing checks."""

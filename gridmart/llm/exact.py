@@ -14,14 +14,14 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY = ("doc_id", "text_sha256")
 
 
-def _content() -> Column:
+def _content(text: Column | str = "text") -> Column:
     """The text with white space normalised; a NULL text counts as empty."""
-    return F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
 
 
-def text_sha256() -> Column:
+def text_sha256(text: Column | str = "text") -> Column:
     """Digest of the normalised text, equal for texts that differ in white space only."""
-    return F.sha2(_content(), 256)
+    return F.sha2(_content(text), 256)
 
 
 def _names(parts: DataFrame, columns: list[str]) -> DataFrame:

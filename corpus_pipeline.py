@@ -15,18 +15,26 @@ from gridmart.llm.jobs import tokenizer_file
 from gridmart.llm.storage import kept, new_folder
 
 
-def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def _only_kept(spark: SparkSession, docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc_id`` and ``text_sha256`` that has a ``kept`` row in ``decisions``.
 
-    Only the keys that are dropped or repeated are joined, which are far fewer than the texts.
+    Only the keys that are dropped or repeated are joined, which are far fewer than the texts. They are
+    written as a table first: Spark then knows their size, and sends them to the texts where they are few
+    enough, instead of shuffling all texts.
     """
     keys = decisions.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
-    special = keys.where("times > 1 or not kept").transform(kept).alias("special")
-    named = docs.withColumn("text_sha256", exact.text_sha256()).alias("named")
-    same = F.expr("named.doc_id <=> special.doc_id and named.text_sha256 = special.text_sha256")
-    single = named.join(special, same, "left_anti")
-    repeated = named.join(special.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text_sha256"])
-    return single.unionByName(repeated).select(*docs.columns)
+    table = new_folder(spark, "decisions")
+    keys.where("times > 1 or not kept").write.parquet(table)
+    special = spark.read.parquet(table)
+    same = docs["doc_id"].eqNullSafe(special["doc_id"]) & (exact.text_sha256(docs["text"]) == special["text_sha256"])
+    left = docs.join(special, same, "left_anti")
+    repeated = special.where("times > 1 and kept")
+    if repeated.limit(1).count():
+        # A column of its own name, as the documents may have one for a digest already.
+        digest = "_".join(["text_sha256", *docs.columns])
+        rows = docs.join(repeated, same, "left_semi").withColumn(digest, exact.text_sha256(docs["text"]))
+        left = left.unionByName(rows.dropDuplicates(["doc_id", digest]).drop(digest))
+    return left
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +44,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest id."""
-    return _only_kept(docs, exact.exact_duplicates(docs))
+    return _only_kept(spark, docs, exact.exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id."""
-    return _only_kept(docs, simhash.representatives(docs))
+    return _only_kept(spark, docs, simhash.representatives(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,13 +25,13 @@ def text_sha256(text: Column | str = "text") -> Column:
 
 
 def _names(parts: DataFrame, columns: list[str]) -> DataFrame:
-    """An integer for each value of ``columns`` that occurs more than once, in sort order.
+    """An integer for each value of ``columns`` that occurs more than once, in sort order within each task.
 
-    The checkpoint fixes the integers: a lost task can't deal them out anew.
+    Counting has brought equal values together already, so the tasks number theirs apart from each
+    other. The checkpoint fixes the integers: a lost task can't deal them out anew.
     """
     repeated = parts.groupBy(*columns).agg(F.sum("copies").alias("times")).where("times > 1").drop("times")
-    ordered = repeated.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    return ordered.withColumn("name", F.monotonically_increasing_id()).transform(kept)
+    return repeated.sortWithinPartitions(*columns).withColumn("name", F.monotonically_increasing_id()).transform(kept)
 
 
 def _gather(named: DataFrame) -> DataFrame:

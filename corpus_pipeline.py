@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import exact, packing, personal_data, simhash, toxicity
 from gridmart.llm.jobs import tokenizer_file
-from gridmart.llm.storage import kept, new_folder
+from gridmart.llm.storage import new_folder
 
 
 def _only_kept(spark: SparkSession, docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc_id`` and ``text_sha256`` that has a ``kept`` row in ``decisions``.
 
-    Only the keys that are dropped or repeated are joined, which are far fewer than the texts. They are
-    written as a table first: Spark then knows their size, and sends them to the texts where they are few
-    enough, instead of shuffling all texts.
+    Only the keys that are dropped or repeated are joined. Their number grows with the corpus, so both
+    sides are dealt by key at every size, and the texts move once.
     """
     keys = decisions.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
     table = new_folder(spark, "decisions")
     keys.where("times > 1 or not kept").write.parquet(table)
-    special = spark.read.parquet(table)
+    special = spark.read.parquet(table).hint("merge")
     same = docs["doc_id"].eqNullSafe(special["doc_id"]) & (exact.text_sha256(docs["text"]) == special["text_sha256"])
     left = docs.join(special, same, "left_anti")
     repeated = special.where("times > 1 and kept")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from gridmart import config, schemas
 from gridmart.operators import attribution, latest
 from gridmart.pipeline import Pipeline
-from gridmart.plans import analytics, changed_dates, date_summaries, marts, publish, quality, refresh, trends
+from gridmart.plans import analytics, changed_dates, date_summaries, marts, publish, quality, refresh, requests, trends
 from gridmart.session import exact_names, scratch_path
 from gridmart.sinks import history, partitions
 from gridmart.sources import ingest, responses, tables
+from gridmart.streaming import outages
 from gridmart.streaming import readings as stream_readings
 from gridmart.streaming import responses as stream_responses
 from gridmart.streaming import scorecard as stream_scorecard
@@ -566,6 +567,14 @@ def stream_restatements(spark: SparkSession, root: str, out: str | None = None)
     return _readings_stream(spark, root, out, "restatements")
 
 
+def stream_outage_alerts(spark: SparkSession, root: str, n: int = outages.LEAST_SILENCE, out: str | None = None) -> DataFrame:
+    """Units silent for at least ``n`` half hours after they delivered, from readings that arrive as a stream."""
+    layout = stream_readings.run_readings_stream(
+        spark, tables.table_path(root, "gen_readings"), Pipeline(spark, root).raw_units, out or scratch_path(spark, "stream"), wanted=("delivery_runs",)
+    )
+    return outages.outage_alerts(layout.read(spark, "delivery_runs"), layout.read(spark, "half_hours"), n)
+
+
 def stream_ingest_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "stream")
     layout = stream_responses.run_responses_stream(spark, tables.table_path(root, "api_responses"), out)
@@ -578,6 +587,16 @@ def stream_daily_refresh(spark: SparkSession, root: str, out: str | None = None)
     return stream_scorecard.run_scorecard_stream(spark, tables.table_path(root, "refresh_responses"), root, out).read()
 
 
+def slots_to_request(spark: SparkSession, root: str, today=None, lookback_days: int = config.LOOKBACK_DAYS) -> DataFrame:
+    p = Pipeline(spark, root)
+    landed = tables.read_table(spark, root, "refresh_responses")
+    return requests.slots_to_request(landed, p.raw_readings, p.raw_prices, today=today, lookback_days=lookback_days)
+
+
+def merger_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.merger_concentration(Pipeline(spark, root).operator_period)
+
+
 def interconnector_flows(spark: SparkSession, root: str) -> DataFrame:
     return analytics.interconnector_flows(Pipeline(spark, root).attributed)
 

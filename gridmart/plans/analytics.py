@@ -472,3 +472,24 @@ def unit_running_spells(generating: DataFrame, latest_readings: DataFrame) -> Da
         F.col(f"last.{DATE}").alias("end_date"), F.col(f"last.{PERIOD}").alias("end_period"),
         "half_hours", "output_mwh", "fuel_class",
     )
+
+
+def merger_concentration(op_period: DataFrame) -> DataFrame:
+    """How much market concentration would rise if two operators were one company, for every two that compete.
+
+    A merger adds twice the product of both shares to a half hour's sum of squared shares. The mean is
+    over all half hours, also those in which one of them stood still.
+    """
+    slot = ["settlement_date", "settlement_period"]
+    outputs = op_period.dropna(subset=slot).groupBy(*slot, "lead_party_name").agg(F.sum("total_output_mwh").alias("mwh"))
+    national = F.sum("mwh").over(Window.partitionBy(*slot))
+    shares = outputs.select(*slot, F.col("lead_party_name").alias("name"), (F.col("mwh") / national).alias("share"))
+    half_hours = shares.select(F.count_distinct(*slot)).scalar()
+    # A half hour has as many rows as there are operators, and pairs are summed in the task that makes them.
+    a = shares.withColumnsRenamed({"name": "operator_a", "share": "share_a"})
+    b = shares.withColumnsRenamed({"name": "operator_b", "share": "share_b"})
+    pairs = a.join(b, slot).where(F.col("operator_a") < F.col("operator_b"))
+    increase = 2 * F.col("share_a") * F.col("share_b")
+    return pairs.groupBy("operator_a", "operator_b").agg(
+        F.count(F.lit(1)).alias("common_half_hours"), F.sum(increase).alias("summed"), F.max(increase).alias("max_increase")
+    ).select("operator_a", "operator_b", "common_half_hours", (F.col("summed") / half_hours).alias("avg_increase"), "max_increase")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from gridmart import schemas
 from gridmart.operators import attribution, latest, staging
 from gridmart.plans import analytics, marts
-from gridmart.streaming import sources
+from gridmart.streaming import outages, sources
 
 
 def _struct(*fields) -> T.StructType:
@@ -82,6 +82,8 @@ RESTATEMENTS = _struct(
     ("previous_at", TS),
     ("change_mwh", F64),
 )
+HALF_HOURS = _struct(("settlement_date", D), ("settlement_period", I), ("step", I))
+DELIVERY_RUNS = _struct(("settlement_date", D), ("bm_unit", S), ("first_step", I), ("last_step", I))
 
 TABLES = {
     "versions": STAGED_READINGS,
@@ -90,6 +92,8 @@ TABLES = {
     "national_period": NATIONAL_PERIOD,
     "fuel_mix": FUEL_MIX,
     "restatements": RESTATEMENTS,
+    "half_hours": HALF_HOURS,
+    "delivery_runs": DELIVERY_RUNS,
 }
 
 
@@ -132,7 +136,8 @@ def process_batch(
     2. latest_readings: resolved from those versions, so arrival order does not matter;
     3. operator_period, national_period and fuel_mix: recomputed for the touched dates, so a key
        whose only reading was restated to zero disappears;
-    4. restatements: the changed versions of the touched dates, in version order.
+    4. restatements: the changed versions of the touched dates, in version order;
+    5. half_hours and delivery_runs: what outage alerts are worked out from.
     """
     dates = sources.touched_dates(batch)
     if not dates:
@@ -149,6 +154,13 @@ def process_batch(
 
     layout.replace(spark, "latest_readings", latest.latest_readings(versions), dates, batch_id)
     resolved = layout.read(spark, "latest_readings", dates)
+    if {"half_hours", "delivery_runs"} & set(wanted):
+        layout.replace(spark, "half_hours", outages.numbered_half_hours(resolved), dates, batch_id)
+    if "delivery_runs" in wanted:
+        runs = outages.delivery_runs(resolved, layout.read(spark, "half_hours", dates))
+        layout.replace(spark, "delivery_runs", runs, dates, batch_id)
+    if set(wanted) <= {"versions", "restatements", "latest_readings", "half_hours", "delivery_runs"}:
+        return
     generating = attribution.generating_readings(attribution.attribute_readings(resolved, units))
     if "fuel_mix" in wanted:
         layout.replace(spark, "fuel_mix", marts.fuel_mix(generating), dates, batch_id)

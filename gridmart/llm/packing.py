@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from gridmart.llm.storage import kept
 from gridmart.llm.word_tokens import END_ID, broadcast_tokenizer, word_tokens
 
 SEQUENCE_TOKENS = 4096
-# Lengths are rounded up to this many tokens, so the linear program has at most 256 sizes.
+# The linear program counts in units of this many tokens, so it has at most 256 sizes.
 UNIT = 16
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 GROUP_ROWS = 50_000
@@ -107,37 +108,58 @@ def cutting_patterns(counts: dict[int, int], capacity: int) -> list[tuple[dict[i
     return [({int(s): int(n) for s, n in zip(sizes, column, strict=True) if n}, times) for column, times in plan]
 
 
+def bundled(lengths: dict[int, int], capacity: int) -> tuple[list[tuple[int, ...]], dict[int, int]]:
+    """How pieces form the items that are packed, and the number of items per size in units.
+
+    ``UNIT`` short pieces of one length make an item of exactly as many units as a piece has tokens,
+    so nothing is lost by rounding. Only long pieces, and fewer than ``UNIT`` short ones per length,
+    are items of their own and rounded up. The rows hold a length, its ranks from and to, the pieces
+    an item has, the items' size and the first item's rank in that size.
+    """
+    items, sizes = [], Counter()
+    for length, times in sorted(lengths.items()):
+        whole = times // UNIT * UNIT if length <= capacity else 0
+        for start, end, each, size in ((0, whole, UNIT, length), (whole, times, 1, -(-length // UNIT))):
+            if start < end:
+                items.append((length, start, end, each, size, sizes[size]))
+                sizes[size] += (end - start) // each
+    return items, dict(sizes)
+
+
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
-    Only the histogram of rounded lengths reaches the driver, at most 256 rows. Pieces of one
+    Only the histogram of lengths reaches the driver, at most a row per length. Pieces of one
     length are ranked in groups dealt by a hash, so a length that many documents share spreads
     over tasks; a rank then tells the sequence by the plan. An empty table gives no rows.
     """
     spark = pieces.sparkSession
-    # A power-of-two number of groups per length, about GROUP_ROWS rows each.
-    sized = pieces.withColumn("size", F.ceil(F.col("length") / UNIT).cast("int")).transform(kept)
-    groups = max(1, 1 << (sized.count() // GROUP_ROWS).bit_length())
-    dealt = sized.withColumn("deal", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    per_group = dealt.groupBy("size", "deal").agg(F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("size").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    first = per_group.select("size", "deal", before.alias("before"))
-    counts = {row["size"]: row["n"] for row in sized.groupBy("size").agg(F.count("*").alias("n")).collect()}
-
+    stored = pieces.transform(kept)
+    lengths = {row["length"]: row["n"] for row in stored.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    # A power-of-two number of groups per length, at most GROUP_ROWS rows each on average.
+    spread = [(length, 1 << (times // GROUP_ROWS).bit_length()) for length, times in lengths.items()]
+    dealt = stored.join(F.broadcast(spark.createDataFrame(spread, "length bigint, groups bigint")), "length")
+    dealt = dealt.withColumn("deal", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), "groups"))
+    per_group = dealt.groupBy("length", "deal").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first = per_group.select("length", "deal", before.alias("before"))
+
+    items, counts = bundled(lengths, sequence_tokens // UNIT)
     segments, sequence, taken = [], 0, dict.fromkeys(counts, 0)
     for pattern, times in cutting_patterns(counts, sequence_tokens // UNIT):
         for size, each in pattern.items():
             segments.append((size, taken[size], taken[size] + each * times, each, sequence))
             taken[size] += each * times
         sequence += times
-    plan = spark.createDataFrame(segments, "size int, from_rank bigint, to_rank bigint, each bigint, first_sequence bigint")
-
-    in_group = Window.partitionBy("size", "deal").orderBy("doc_id", "start", "ids_crc32")
-    ranked = dealt.withColumn("place", F.row_number().over(in_group)).join(first, ["size", "deal"])
-    ranked = ranked.withColumn("rank", F.col("before") + F.col("place") - 1)
-    in_plan = (ranked["size"] == plan["size"]) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
-    placed = ranked.join(F.broadcast(plan), in_plan).select(
-        *pieces.columns, (F.col("first_sequence") + F.expr("(rank - from_rank) div each")).alias("sequence_id")
+    plan = spark.createDataFrame(segments, "size bigint, from_item bigint, to_item bigint, items bigint, first_sequence bigint")
+    bundles = spark.createDataFrame(items, "length bigint, from_rank bigint, to_rank bigint, each bigint, size bigint, first_item bigint")
+
+    in_group = Window.partitionBy("length", "deal").orderBy("doc_id", "start", "ids_crc32")
+    ranked = dealt.withColumn("place", F.row_number().over(in_group)).join(first, ["length", "deal"])
+    ranked = ranked.withColumn("rank", F.col("before") + F.col("place") - 1).join(F.broadcast(bundles), "length")
+    ranked = ranked.where("rank >= from_rank and rank < to_rank").withColumn("item", F.expr("first_item + (rank - from_rank) div each"))
+    placed = ranked.join(F.broadcast(plan), "size").where("item >= from_item and item < to_item").select(
+        *pieces.columns, F.expr("first_sequence + (item - from_item) div items").alias("sequence_id")
     )
     # A sequence holds at most as many pieces as tokens.
     order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_crc32")

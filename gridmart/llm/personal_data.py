@@ -4,6 +4,7 @@ by expectation-maximisation, and a classifier of spans is trained on the result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,17 +81,31 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def disjoint(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover together, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def candidates(text: str) -> list[tuple[int, int, int, bool, int, int]]:
     """Base and looser spans: kind, start, end, whether base, the labelers' votes and the shape.
 
     Each labeler votes for (2), against (0) or not at all (1); votes are digits to base 3.
     """
     base = base_spans(text)
-    taken = sorted((start, end) for _, start, end in base)
+    starts, ends = disjoint([(start, end) for _, start, end in base])
     spans = [(*span, True) for span in base]
     for kind, pattern in enumerate(LOOSE):
         for match in pattern.finditer(text):
-            if not any(start < match.end() and match.start() < end for start, end in taken):
+            # The last stretch that starts before the match ends is the only one that can reach into it.
+            last = bisect_left(starts, match.end()) - 1
+            if last < 0 or ends[last] <= match.start():
                 spans.append((kind, *match.span(), False))
     rows = []
     for kind, start, end, certain in spans:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.arrow import map_batches
@@ -19,9 +19,9 @@ from gridmart.llm.storage import kept
 WORD = re.compile(r"[^\W_]+")
 # The model is fitted on at most this many labelled documents, those with the smallest hashes.
 LABELLED_ROWS = 40_000
-MOST_TERMS = 2_000
-# A term must mark this share of the toxic documents, and this share of its documents must be toxic.
-LEAST_SHARE, LEAST_PRECISION, LEAST_DOCUMENTS = 0.006, 0.7, 3
+# This share of the contexts a term is seen in must be toxic, and more than SURE_PRECISION with high confidence:
+# DEVIATIONS standard deviations below the share seen. That takes at least four contexts, however large the corpus.
+LEAST_PRECISION, SURE_PRECISION, DEVIATIONS = 0.7, 0.49, 2.0
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
 WINDOW = 60
@@ -30,13 +30,16 @@ REPORTED = re.compile(r"\b(said|says|called|wrote|quoted?|word|term|means?|dit|
 MOST_EVIDENCE = 12.0
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether the words around a hit report speech: quotation marks on both sides, or a verb before it."""
+def is_quoted(text: str, start: int, end: int, marks_before: int) -> bool:
+    """Whether the words around a hit report speech: quotation marks on both sides, or a verb before it.
+
+    ``marks_before`` is the number of straight quotation marks before ``start``: an odd one opens speech.
+    """
     before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
     opened = max(map(before.rfind, OPENING))
     marks = opened >= 0 and "\n" not in before[opened:] and min((at for at in map(after.find, CLOSING) if at >= 0), default=-1) >= 0
     if marks and before[opened] == '"':
-        marks = text.count('"', 0, start) % 2 == 1
+        marks = marks_before % 2 == 1
     return marks or bool(REPORTED.search(before[-20:]))
 
 
@@ -71,13 +74,34 @@ def hits(lexicon: FuzzyLexicon, text: str) -> list[tuple[int, int, bool]]:
     found = {word: hit for word in set(WORD.findall(text)) if (hit := lexicon.find(word))}
     if not found:
         return []
-    return [(*found[m[0]], is_quoted(text, m.start(), m.end())) for m in WORD.finditer(text) if m[0] in found]
+    places, marks, last = [], 0, 0
+    for match in WORD.finditer(text):
+        if match[0] in found:
+            marks += text.count('"', last, match.start())
+            last = match.start()
+            places.append((*found[match[0]], is_quoted(text, *match.span(), marks)))
+    return places
 
 
 def _odds(toxic: float, clean: float, toxic_all: int, clean_all: int) -> float:
     return max(0.0, math.log((toxic + 0.5) / (toxic_all + 1)) - math.log((clean + 0.5) / (clean_all + 1)))
 
 
+def words_in_context(text: str) -> dict[str, str]:
+    """The text's words, each with its neighbours where it occurs first."""
+    words = WORD.findall(text.lower())
+    around = [*words[1:], ""]
+    return {word: f"{before} {after}" for before, word, after in reversed(list(zip(["", *words], words, around, strict=False)))}
+
+
+def surely_toxic(toxic: Column, clean: Column) -> Column:
+    """Whether a term's counts prove it toxic, by the lower end of Wilson's interval for its precision."""
+    total, square = toxic + clean, DEVIATIONS**2
+    share = toxic / total
+    spread = DEVIATIONS * F.sqrt(share * (1 - share) / total + square / (4 * total * total))
+    return (share >= LEAST_PRECISION) & ((share + square / (2 * total) - spread) / (1 + square / total) > SURE_PRECISION)
+
+
 def labelled_documents(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
     """``text`` and ``toxic`` of the labelled documents to learn from, at most ``rows`` of them."""
     sample = (
@@ -97,17 +121,25 @@ def fit(labelled: DataFrame) -> Model:
     toxic_all, clean_all = sizes.get(1, 0), sizes.get(0, 0)
 
     def words():
-        return lambda texts, toxic: ([sorted(set(WORD.findall(text.lower()))) for text in texts], toxic)
+        def columns(texts, toxic):
+            found = [words_in_context(text) for text in texts]
+            return [list(words) for words in found], [list(words.values()) for words in found], toxic
+
+        return columns
 
+    # Copies of one document repeat a word between the same neighbours, which proves no more than one of them does.
     counted = (
-        map_batches(labelled, words, "words array<string>, toxic int")
-        .select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
+        map_batches(labelled, words, "words array<string>, contexts array<string>, toxic int")
+        .select("toxic", F.explode(F.arrays_zip("words", "contexts")).alias("found"))
+        .groupBy(F.col("found.words").alias("word"), "found.contexts")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .where(F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic_all))
-        .where(F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean")))
+        .groupBy("word")
+        .agg(
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+            F.count_if(F.col("toxic") > 0).alias("toxic_contexts"), F.count_if(F.col("clean") > 0).alias("clean_contexts"),
+        )
+        .where(surely_toxic(F.col("toxic_contexts"), F.col("clean_contexts")))
         .orderBy(F.desc("toxic"), "word")
-        .limit(MOST_TERMS)
         .collect()
     )
     terms = [row["word"] for row in counted]

@@ -62,6 +62,56 @@ def test_toxicity_on_held_out_misspelled_and_quoted_texts(spark):
     assert {row["predicted"] for row in nothing.collect()} == {0}
 
 
+def test_rare_terms_are_learned_and_copies_prove_nothing(spark):
+    rng = random.Random(8)
+    filler = [f"word{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(filler, k=20)), 0) for i in range(4000)]
+    rows += [(5000 + i, " ".join([*rng.choices(filler, k=10), "blorghead", *rng.choices(filler, k=10)]), 1) for i in range(25)]
+    # One made-up rant, copied often and with its end changed each time.
+    rows += [(6000 + i, f"copied rant about turnips {rng.choice(filler)}", 1) for i in range(200)]
+    terms = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").select("text", "toxic")).terms
+    assert "blorghead" in terms and not {"copied", "rant", "about"} & set(terms)
+
+
+def test_scores_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    rows = list(toxic_table(rng, 300))
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").select("text", "toxic"))
+    lexicon = FuzzyLexicon(model.terms)
+    parts = [*model.terms, "blorgheat", "snivelwitt", "plain", '"', "said", "\n", "x" * 70, "“", "”", ","]
+    for _ in range(500):
+        text = " ".join(rng.choices(parts, k=rng.randrange(15)))
+        sums = [{}, {}]
+        for match in re.finditer(r"[^\W_]+", text):
+            near = [(d, i) for i, term in enumerate(model.terms) if (d := distance(match[0], term)) <= (len(term) >= 5)]
+            if near:
+                edits, term = min(near)
+                side = sums[toxicity.is_quoted(text, *match.span(), text[: match.start()].count('"'))]
+                side[term] = max(side.get(term, 0), (model.fuzzy if edits else model.exact)[term])
+        plain, quoted = (min(toxicity.MOST_EVIDENCE, sum(side.values())) for side in sums)
+        bias, *weights = model.weights
+        assert model.score(lexicon, text) == pytest.approx(1 / (1 + math.exp(-(bias + weights[0] * plain + weights[1] * quoted))))
+
+
+def test_hits_in_a_very_long_text():
+    lexicon = FuzzyLexicon(["blorghead"])
+    found = toxicity.hits(lexicon, 'a "blorghead" and a blorghead, ' * 40_000)
+    assert len(found) == 80_000 and [quoted for *_, quoted in found[:4]] == [True, False, True, False]
+    text = "call +1 202 555 0143 or 030 123 4567 now; " * 25_000
+    spans = personal_data.candidates(text)
+    assert sum(span[3] for span in spans) == sum(not span[3] for span in spans) == 25_000
+
+
+def test_stretches_cover_what_their_spans_cover():
+    rng = random.Random(10)
+    for _ in range(500):
+        spans = [(start, start + rng.randrange(1, 6)) for start in rng.choices(range(40), k=rng.randrange(8))]
+        starts, ends = personal_data.disjoint(spans)
+        covered = {at for start, end in spans for at in range(start, end)}
+        assert covered == {at for start, end in zip(starts, ends, strict=True) for at in range(start, end)}
+        assert all(end < start for end, start in zip(ends, starts[1:], strict=False))
+
+
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",

@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridmart.llm import byte_bpe, id_files, packing
@@ -89,6 +90,17 @@ def crc(ids):
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
+@pytest.mark.parametrize("lengths", [[1], [2], [6], [21], [1, 2, 6, 21, 300, 4096], [2048]])
+def test_packing_pads_short_pieces_little(spark, lengths):
+    pieces = spark.range(5000).select(
+        "id", F.element_at(F.array(*map(F.lit, lengths)), (F.col("id") % len(lengths) + 1).cast("int")).cast("bigint").alias("length")
+    ).selectExpr("id AS doc_id", "0L AS start", "length", "id AS ids_crc32", "length AS doc_tokens")
+    rows = packing.pack(pieces).groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max("offset").alias("last"), F.count("*").alias("n")).collect()
+    used = [row["used"] for row in rows]
+    assert max(used) <= 4096 and sum(row["n"] for row in rows) == 5000
+    assert 4096 * (len(rows) - 3) <= 1.01 * sum(used)
+
+
 def test_packing_places_every_id_once(spark):
     rows = ROWS + [(100 + i, "word " * (i * 37 % 900), "en", 0.0) for i in range(200)]
     packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), WORDS, 512).collect()

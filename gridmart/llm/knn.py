@@ -9,12 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmart.llm.storage import kept
+
 PIVOTS = 64
 GROUP_ROWS = 8192
 TILE_CELLS = 1 << 21
 EXACT = 2.0**53
-CELLED = "vec_id bigint, vector array<double>, cell int, away double"
-FOUND = "query_id bigint, vec_id bigint, score bigint"
+MARGIN = 1e-6
+CELLED = "vec_id bigint, vector array<double>, cell int, along double, across double"
+ASKING = "query_id bigint, query array<double>, sure double"
+GROUPED = "cell int, part int, block int"
+FOUND = "query_id bigint, version bigint, vec_id bigint, score bigint"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -47,10 +52,13 @@ def inner(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
-    """Each query's k best rows among ``vectors``, ties to the smaller id, its own row left out."""
+    """Each query's k best rows among ``vectors``, ties to the smaller id, rows of its own id left out.
+
+    ``query`` is the query's place in ``queries``.
+    """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    found = [(np.zeros(0, dtype=np.int64),) * 3]
+    found = [(np.zeros(0, dtype=np.int64),) * 4]
     step = max(1, TILE_CELLS // max(1, len(ids)))
     for at in range(0, len(query_ids), step):
         own = query_ids[at : at + step]
@@ -65,101 +73,191 @@ def best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
         row, column, value = row[rank], column[rank], value[rank]
         place = np.arange(len(row)) - np.searchsorted(row, row)
         keep = place < k
-        found.append((own[row[keep]], ids[column[keep]], value[keep]))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+        found.append((at + row[keep], own[row[keep]], ids[column[keep]], value[keep]))
+    return pa.table(dict(zip(("query", "query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
-def top_k(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score``: the k largest inner products of each query.
+class Cells:
+    """Cells around pivots, each with a summary that bounds its members' inner products.
 
-    Queries are the rows whose ``vec_id`` is divisible by ``every``; candidates are all rows of
-    another id. Each vector joins the cell of its nearest pivot (a bounded sample: the rows with
-    the ``pivots`` smallest hashes of their ids). A cell's summary, its pivot and radius, bounds the
-    score of any member, and the pivots' own scores give a score that k rows reach for sure. A query
-    is sent only to cells that may reach it. Full cells are dealt to groups of about ``GROUP_ROWS``
-    rows, so copies of one vector don't meet in one task. So are the queries of a cell, and each
-    group of members meets each group of queries.
+    A member is split into its length along the pivot's direction and the length of what is left.
+    So is a query. The lengths along multiply, and the rest adds at most the product of its lengths.
     """
-    spark = vectors.sparkSession
+
+    def __init__(self, pivots: np.ndarray):
+        length = np.sqrt((pivots**2).sum(axis=1))
+        self.pivots, self.directions = pivots, pivots / np.where(length > 0, length, 1)[:, None]
+
+    def assign(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point's nearest pivot, and its lengths along and across that pivot's direction."""
+        cell = ((self.pivots**2).sum(axis=1) - 2 * points @ self.pivots.T).argmin(axis=1)
+        own = self.directions[cell]
+        along = (points * own).sum(axis=1)
+        return cell, along, np.sqrt(((points - along[:, None] * own) ** 2).sum(axis=1))
+
+    def summarise(self, cell: np.ndarray, least: np.ndarray, most: np.ndarray, across: np.ndarray) -> None:
+        self.numbers, self.least, self.most, self.across = cell, least, most, across
+
+    def reached(self, queries: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and the place of a cell that may hold a score of at least ``sure``."""
+        along = queries @ self.directions[self.numbers].T
+        square = (queries**2).sum(axis=1)[:, None]
+        bound = np.maximum(along * self.least, along * self.most) + np.sqrt(np.maximum(square - along**2, 0)) * self.across
+        size = np.maximum(np.abs(self.least), np.abs(self.most)) + self.across
+        # Rounding must not rule out a cell that just reaches the score.
+        return np.nonzero(bound + MARGIN * np.sqrt(square) * size >= sure[:, None])
+
+
+def _dealt(ids: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """A share for each id, from 0 to its number of ``shares`` - 1."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+    return mixed.astype(np.int64) % shares
+
+
+def _repeated(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's place as often as ``times`` says, and the copies' numbers from 0 on."""
+    row = np.repeat(np.arange(len(times)), times)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+
+
+def _sliced(names: list[str], rows: np.ndarray, columns: list, *keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``columns`` taken at ``rows`` beside int ``keys``, in batches of bounded size."""
+    for at in range(0, len(rows), 10_000):
+        some = slice(at, at + 10_000)
+        taken = [column.take(pa.array(rows[some])) for column in columns]
+        yield pa.RecordBatch.from_arrays([*taken, *(pa.array(key[some].astype(np.int32)) for key in keys)], names=names)
+
+
+def number_of_pivots(rows: int) -> int:
+    """Pivots for a table: their number grows with its square root.
+
+    While cells would hold fewer than ``GROUP_ROWS`` rows there are fewer. So even where no cell can be
+    ruled out, a query is sent about as often as plain blocks of rows would need.
+    """
+    return max(PIVOTS, min(int(rows**0.5), rows // GROUP_ROWS))
+
+
+def voronoi_cells(vectors: DataFrame, pivots: int) -> tuple[Cells, DataFrame, np.ndarray, list]:
+    """The cells of a table, its rows with their cell, each cell's number of rows, and the pivots' rows."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    if not rows:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    centre_ids = np.array([row["vec_id"] for row in rows], dtype=np.int64)
-    centres = np.array([row["vector"] for row in rows], dtype=np.float64)
+    rows = sorted({(row["vec_id"], tuple(row["vector"])) for row in rows})
+    cells = Cells(np.array([vector for _, vector in rows], dtype=np.float64).reshape(len(rows), -1))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                points = _matrix(batch.column(1))
-                cell = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-                away = np.sqrt(((points - centres[cell]) ** 2).sum(axis=1))
+                cell, along, across = cells.assign(_matrix(batch.column(1)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(away)], names=["vec_id", "vector", "cell", "away"]
+                    [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(along), pa.array(across)],
+                    names=["vec_id", "vector", "cell", "along", "across"],
                 )
 
-    celled = vectors.mapInArrow(nearest, CELLED)
-    summary = {r["cell"]: r for r in celled.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect()}
-    cells = np.array(sorted(summary), dtype=np.int64)
-    radius = np.array([summary[c]["radius"] for c in cells])
-    groups = np.array([-(-summary[c]["n"] // GROUP_ROWS) for c in cells])
-
-    def reached(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's place in the batch with each cell that it must search."""
-        ids, queries = batch.column(0).to_numpy(), _matrix(batch.column(1))
-        scores = queries @ centres.T
-        known = np.where(ids[:, None] == centre_ids, -np.inf, scores)
-        sure = np.sort(known, axis=1)[:, -k] if len(centre_ids) >= k else np.full(len(ids), -np.inf)
-        most = scores[:, cells] + np.sqrt((queries**2).sum(axis=1))[:, None] * radius
-        # A margin for rounding: a cell that may just reach the score is searched.
-        return np.nonzero(most * (1 + 1e-9 * np.sign(most)) + 1 >= sure[:, None])
+    # Repeated rows are one row from here on.
+    celled = vectors.distinct().mapInArrow(nearest, CELLED).transform(kept)
+    summary = celled.groupBy("cell").agg(F.min("along"), F.max("along"), F.max("across"), F.count("*")).orderBy("cell").collect()
+    number, least, most, across, size = (np.array(column) for column in zip(*summary, strict=True))
+    cells.summarise(number, least, most, across)
+    return cells, celled, size, rows
+
+
+def top_k(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int | None = None) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score``: the k largest inner products of each query.
+
+    Queries are the rows whose ``vec_id`` is divisible by ``every``; candidates are all rows of
+    another id. Repeated rows count once. Where an id has several vectors, each of them is a
+    candidate, and each has a ranking of its own if it is a query.
+
+    Each vector joins the cell of its nearest pivot (a bounded sample: the rows with the smallest
+    hashes of their ids). A query is first compared with rows of its own cell and with the pivots.
+    The k-th best score found there is one that it reaches for sure, and it is then sent only to cells
+    whose summary allows that score. Full cells are dealt to groups of about ``GROUP_ROWS`` rows, so
+    one task never has a whole hot cell. So are the queries of a cell, and each group of members
+    meets each group of queries.
+    """
+    spark = vectors.sparkSession
+    total = vectors.count()
+    if not total:
+        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    cells, celled, size, rows = voronoi_cells(vectors, pivots or number_of_pivots(total))
+    pivot_ids = np.array([vec_id for vec_id, _ in rows], dtype=np.int64)
+    groups = -(-size // GROUP_ROWS)
+    asking = _with_sure_scores(celled, cells, groups, pivot_ids, every, k).transform(kept)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                times = np.bincount(reached(batch)[1], minlength=len(cells))
-                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(times.astype(np.int64))], names=["cell", "n"])
+                place = cells.reached(_matrix(batch.column(1)), batch.column(2).to_numpy())[1]
+                place, times = np.unique(place, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(times)], names=["place", "n"])
 
-    asking = vectors.where(F.col("vec_id") % every == 0)
-    asked = {r["cell"]: r["n"] for r in asking.mapInArrow(tally, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()}
-    blocks = np.array([-(-asked.get(c, 0) // GROUP_ROWS) for c in cells.tolist()])
+    blocks = np.zeros(len(groups), dtype=np.int64)
+    for place, asked in asking.mapInArrow(tally, "place bigint, n bigint").groupBy("place").agg(F.sum("n")).collect():
+        blocks[place] = -(-asked // GROUP_ROWS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            query, cell = reached(batch)
-            mixed = batch.column(0).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
-            block = mixed[query].astype(np.int64) % blocks[cell]
-            copies = groups[cell]
-            query, cell, block = (np.repeat(values, copies) for values in (query, cell, block))
-            part = np.arange(len(query)) - np.repeat(np.cumsum(copies) - copies, copies)
-            for at in range(0, len(query), 10_000):
-                some = slice(at, at + 10_000)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(query[some])),
-                        batch.column(1).take(pa.array(query[some])),
-                        pa.array(cells[cell[some]].astype(np.int32)),
-                        pa.array(part[some].astype(np.int32)),
-                        pa.array(block[some].astype(np.int32)),
-                    ],
-                    names=["query_id", "query", "cell", "part", "block"],
-                )
+            if batch.num_rows:
+                query, place = cells.reached(_matrix(batch.column(1)), batch.column(2).to_numpy())
+                block = _dealt(batch.column(0).to_numpy()[query], blocks[place])
+                row, part = _repeated(groups[place])
+                names = ["query_id", "query", "cell", "part", "block"]
+                yield from _sliced(names, query[row], batch.columns[:2], cells.numbers[place[row]], part, block[row])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                place = np.searchsorted(cells.numbers, batch.column(2).to_numpy())
+                part = _dealt(batch.column(0).to_numpy(), groups[place])
+                row, block = _repeated(blocks[place])
+                names = ["vec_id", "vector", "cell", "part", "block"]
+                yield from _sliced(names, row, batch.columns[:2], cells.numbers[place[row]], part[row], block)
 
     def solve(queries: pa.Table, members: pa.Table) -> pa.Table:
         if not queries.num_rows or not members.num_rows:
-            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
-        return best_of(
-            queries["query_id"].to_numpy(), _matrix(queries["query"]), members["vec_id"].to_numpy(), _matrix(members["vector"]), k
-        )
-
-    sent = asking.mapInArrow(send, "query_id bigint, query array<double>, cell int, part int, block int")
-    place = F.array_position(F.array(*[F.lit(int(c)) for c in cells]), F.col("cell")).cast("int")
-    parts, copies = (F.element_at(F.array(*[F.lit(int(n)) for n in numbers]), place) for numbers in (groups, blocks))
-    members = celled.where(copies > 0).select(
-        "vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("block")
-    )
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "version", "vec_id", "score")})
+        asked = _matrix(queries["query"])
+        best = best_of(queries["query_id"].to_numpy(), asked, members["vec_id"].to_numpy(), _matrix(members["vector"]), k)
+        version = queries["version"].take(best["query"])
+        return best.drop_columns("query").add_column(1, "version", version)
+
+    # Vectors of one id are told apart by their hashes.
+    sent = asking.mapInArrow(send, f"query_id bigint, query array<double>, {GROUPED}").withColumn("version", F.xxhash64("query"))
+    members = celled.mapInArrow(deal, f"vec_id bigint, vector array<double>, {GROUPED}")
     key = ("cell", "part", "block")
     found = sent.groupBy(*key).cogroup(members.groupBy(*key)).applyInArrow(solve, FOUND)
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = F.row_number().over(Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _with_sure_scores(celled: DataFrame, cells: Cells, groups: np.ndarray, pivot_ids: np.ndarray, every: int, k: int) -> DataFrame:
+    """The queries, each with a score that k rows reach for sure (``sure``; without limit if too few are known).
+
+    A query meets the pivots and the rows in its own group of its own cell.
+    """
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cell = batch.column(2).to_numpy()
+                shares = groups[np.searchsorted(cells.numbers, cell)]
+                dealt = _dealt(batch.column(0).to_numpy(), shares)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:3], pa.array(dealt.astype(np.int32))], names=["vec_id", "vector", "cell", "part"]
+                )
+
+    def search(members: pa.Table) -> pa.Table:
+        ids, points = members["vec_id"].to_numpy(), _matrix(members["vector"])
+        asks = ids % every == 0
+        sure = np.full(asks.sum(), -np.inf)
+        for others, vectors in ((ids, points), (pivot_ids, cells.pivots)):
+            best = best_of(ids[asks], points[asks], others, vectors, k)
+            query, score = best["query"].to_numpy(), best["score"].to_numpy().astype(np.float64)
+            full = np.bincount(query, minlength=len(sure)) == k
+            worst = np.full(len(sure), np.inf)
+            np.minimum.at(worst, query, score)
+            sure[full] = np.maximum(sure, worst)[full]
+        chosen = members.filter(pa.array(asks))
+        return pa.table({"query_id": chosen["vec_id"], "query": chosen["vector"], "sure": sure})
+
+    dealt = celled.mapInArrow(part, "vec_id bigint, vector array<double>, cell int, part int")
+    return dealt.groupBy("cell", "part").applyInArrow(search, ASKING)

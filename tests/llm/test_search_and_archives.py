@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from gridmart.llm import knn, warc
@@ -43,6 +44,52 @@ def test_top_k_bounds_both_sides_of_a_group(spark, monkeypatch):
     assert {tuple(row) for row in knn.top_k(vectors, every=2, pivots=4).collect()} == expected and len(expected) == 1000
 
 
+def test_top_k_searches_only_cells_that_may_win(spark, monkeypatch):
+    rng = random.Random(5)
+    centres = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(12)]
+    rows = [(i, [x + rng.gauss(0, 0.02) for x in centres[i % 12]], 1, "x") for i in range(1200)]
+    vectors = knn.scaled_vectors(spark.createDataFrame(rows, EMBEDDED))
+    cells, celled, size, _ = knn.voronoi_cells(vectors, 40)
+    assert size.sum() == len(rows)
+    good = {r["vec_id"]: [int(x) for x in r["vector"]] for r in vectors.collect()}
+    queries = [i for i in good if i % 50 == 0]
+    expected, sure = set(), []
+    for query in queries:
+        scores = sorted((-sum(a * b for a, b in zip(good[query], good[i])), i) for i in good if i != query)[:5]
+        sure.append(-scores[-1][0])
+        expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)}
+    reached = cells.reached(np.array([good[i] for i in queries], dtype=float), np.array(sure, dtype=float))[0]
+    assert len(reached) < len(queries) * len(size) / 2
+    sent = spark.sparkContext.accumulator(0)
+    best_of = knn.best_of
+
+    def counted(query_ids, queries, ids, members, k):
+        sent.add(len(query_ids) * len(ids))
+        return best_of(query_ids, queries, ids, members, k)
+
+    monkeypatch.setattr(knn, "best_of", counted)
+    assert {tuple(row) for row in knn.top_k(vectors, pivots=40).collect()} == expected
+    # All products would be compared once by a plain search.
+    assert 0 < sent.value < len(queries) * len(rows) / 2
+
+
+def test_top_k_counts_repeated_rows_once_and_ranks_each_vector_of_an_id(spark):
+    rng = random.Random(3)
+    rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)], 1, "x") for i in range(120)]
+    again = [(50, [9.0, 9.0, -9.0, 9.0], 1, "x"), (7, [8.0, 8.0, 8.0, 8.0], 1, "x")]
+    once = knn.scaled_vectors(spark.createDataFrame(rows + again, EMBEDDED))
+    twice = knn.scaled_vectors(spark.createDataFrame((rows + again) * 2, EMBEDDED))
+    good = [(r["vec_id"], [int(x) for x in r["vector"]]) for r in once.collect()]
+    expected = []
+    for query, vector in good:
+        if query % 50 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(vector, other)), i) for i, other in good if i != query)[:5]
+            expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sum(row[0] == 50 for row in expected) == 10
+    for vectors in (once, twice):
+        assert sorted(tuple(row) for row in knn.top_k(vectors, pivots=8).collect()) == sorted(expected)
+
+
 def test_top_k_of_no_vectors(spark):
     assert knn.top_k(knn.scaled_vectors(spark.createDataFrame([], EMBEDDED))).count() == 0
 

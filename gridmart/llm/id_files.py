@@ -3,15 +3,18 @@
 File format (all integers little-endian): the line ``MAGIC``; blocks, each with the number of ids,
 the number of payload bytes and the CRC-32 of the payload and of the ids, then the payload; a
 header of zeros; the index, as its CRC-32, its packed size and its zlib-packed bytes: the number of documents, a byte
-per document (1: it has a doc_id), all doc_ids (int64) and all lengths (int64).
+per document (1: it has a doc_id), all doc_ids (int64) and all lengths (int64); the index's place in
+the file (int64).
 
-Every block starts from an empty model, so it is read without any other.
+Every block starts from an empty model, so it is read without any other. A reader takes the index
+first and then hands out documents as their blocks are decoded.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +27,12 @@ from gridmart.llm.storage import kept
 from gridmart.llm.warc import _open
 from gridmart.llm.word_tokens import END_ID, broadcast_tokenizer, word_tokens
 
-MAGIC = b"TOKEN-IDS-1\n"
+MAGIC = b"TOKEN-IDS-2\n"
 BLOCK_IDS = 8192
+# A file takes texts up to about this size, each document counting for some bytes of the index as well.
+FILE_BYTES, ENTRY_BYTES = 256 << 20, 64
+# Documents are handed out in batches of at most so many rows, cut after so many bytes.
+BATCH_ROWS, BATCH_BYTES = 1000, 16 << 20
 # Blocks coded side by side, each step for all of them at once.
 LANES = 1024
 SLOT_BITS, SHARE_BITS, RAW_BITS = 13, 10, 16
@@ -218,9 +225,11 @@ def write_id_files(documents: DataFrame, folder: str, path: str) -> DataFrame:
     """Write all documents' ids, each with an end id, to files in ascending ``doc_id`` order.
 
     Returns the list of files: ``part`` (their order), ``path``, ``documents`` and ``n_ids``. A NULL
-    text has the end id alone; NULL ``doc_id`` come first; repeated rows are written again. Every
-    task attempt writes a file of its own, of which only the listed one counts.
+    text has the end id alone; NULL ``doc_id`` come first; repeated rows are written again. Texts that
+    share a ``doc_id``, or have none, lie in the order of their hashes and may be spread over files.
+    Every task attempt writes a file of its own, of which only the listed one counts.
     """
+    _open(folder)
     definition = broadcast_tokenizer(documents.sparkSession, path)
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -229,8 +238,7 @@ def write_id_files(documents: DataFrame, folder: str, path: str) -> DataFrame:
         context = TaskContext.get()
         store, base = _open(folder)
         name = f"ids-{context.partitionId():05d}-{context.taskAttemptId()}.bin"
-        doc_ids: list[int | None] = []
-        lengths: list[int] = []
+        known, doc_ids, lengths = array("B"), array("q"), array("q")
         waiting, held, out = [], 0, None
         for batch in batches:
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -239,7 +247,8 @@ def write_id_files(documents: DataFrame, folder: str, path: str) -> DataFrame:
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
                     out.write(MAGIC)
                 packed = encode(text) + end
-                doc_ids.append(doc_id)
+                known.append(doc_id is not None)
+                doc_ids.append(doc_id or 0)
                 lengths.append(len(packed) // 4)
                 waiting.append(packed)
                 held += len(packed) // 4
@@ -251,18 +260,25 @@ def write_id_files(documents: DataFrame, folder: str, path: str) -> DataFrame:
             return
         if held:
             _write_wave(out, np.frombuffer(b"".join(waiting), "<u4"))
-        known = np.array([doc_id is not None for doc_id in doc_ids], dtype=np.uint8)
-        listed = np.array([doc_id or 0 for doc_id in doc_ids], dtype="<i8")
-        index = struct.pack("<q", len(doc_ids)) + known.tobytes() + listed.tobytes() + np.array(lengths, "<i8").tobytes()
+        listed, sizes = (np.asarray(values, "<i8").tobytes() for values in (doc_ids, lengths))
+        index = struct.pack("<q", len(doc_ids)) + known.tobytes() + listed + sizes
         small = zlib.compress(index)
-        out.write(bytes(16) + struct.pack("<IQ", zlib.crc32(index), len(small)) + small)
+        out.write(bytes(16))
+        place = out.tell()
+        out.write(struct.pack("<IQ", zlib.crc32(index), len(small)) + small + struct.pack("<q", place))
         out.close()
         yield pa.RecordBatch.from_pydict(
             {"part": [context.partitionId()], "path": [f"{folder}/{name}"], "documents": [len(doc_ids)], "n_ids": [sum(lengths)]}
         )
 
-    ordered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The hash spreads texts without a ``doc_id`` of their own over files.
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    size = rows.agg(F.sum(F.octet_length("text") + F.lit(ENTRY_BYTES).cast("bigint"))).first()[0] or 0
+    files = size // FILE_BYTES + 1
+    enough = files <= int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number Spark may join small partitions.
+    ordered = rows.repartitionByRange("doc_id", "hash") if enough else rows.repartitionByRange(files, "doc_id", "hash")
+    ordered = ordered.sortWithinPartitions("doc_id", "hash").drop("hash")
     return ordered.mapInArrow(run, "part bigint, path string, documents bigint, n_ids bigint").transform(kept)
 
 
@@ -297,8 +313,10 @@ def read_blocks(stream) -> Iterator[np.ndarray]:
                 yield block
 
 
-def read_index(stream) -> tuple[list[int | None], np.ndarray]:
-    """``doc_id`` and number of ids of each document, after the blocks have been read."""
+def read_index(stream) -> tuple[pa.Array, np.ndarray]:
+    """``doc_id`` and number of ids of each document, from a stream that can be searched."""
+    stream.seek(stream.size() - 8)
+    stream.seek(struct.unpack("<q", _exactly(stream, 8))[0])
     crc, size = struct.unpack("<IQ", _exactly(stream, 12))
     index = zlib.decompress(_exactly(stream, size))
     if zlib.crc32(index) != crc:
@@ -306,14 +324,33 @@ def read_index(stream) -> tuple[list[int | None], np.ndarray]:
     n = struct.unpack_from("<q", index)[0]
     known = np.frombuffer(index, np.uint8, n, 8)
     doc_ids, lengths = (np.frombuffer(index, "<i8", n, 8 + n + k * 8 * n) for k in (0, 1))
-    return [int(i) if there else None for i, there in zip(doc_ids, known, strict=True)], lengths
+    return pa.array(doc_ids, mask=known == 0), lengths
+
+
+def split_documents(blocks: Iterator[np.ndarray], lengths: np.ndarray) -> Iterator[bytes]:
+    """Each document's packed ids, taking blocks only as they are needed."""
+    block, at = b"", 0
+    for length in lengths:
+        parts, missing = [], 4 * int(length)
+        while missing > len(block) - at:
+            parts.append(block[at:])
+            missing -= len(parts[-1])
+            block, at = next(blocks, np.zeros(0)).astype("<u4").tobytes(), 0
+            if not block:
+                raise ValueError("the file holds fewer ids than its index lists")
+        parts.append(block[at : at + missing])
+        at += missing
+        yield b"".join(parts)
+    if at < len(block) or next(blocks, None) is not None:
+        raise ValueError("the file holds more ids than its index lists")
 
 
 def read_id_files(files: DataFrame, ids: bool = True) -> DataFrame:
     """Each document of the listed files: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``ids``.
 
     ``start`` counts the ids of all documents before it over all files. ``ids`` is packed as
-    little-endian uint32; ``ids=False`` leaves it NULL. All checksums are verified.
+    little-endian uint32; ``ids=False`` leaves it NULL. All checksums are verified. Memory holds a wave
+    of blocks, a batch of documents and the file's index, however long the file is.
     """
     # The list has a row per file, so its running totals are small.
     before, total = {}, 0
@@ -324,25 +361,28 @@ def read_id_files(files: DataFrame, ids: bool = True) -> DataFrame:
         for batch in batches:
             for part, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 store, place = _open(path)
-                with store.open_input_stream(place, compression=None) as stream:
-                    # Two bytes hold an id: a file's ids stay small until its index tells the documents.
-                    blocks = [block.astype("<u2") for block in read_blocks(stream)]
+                with store.open_input_file(place) as stream:
                     doc_ids, lengths = read_index(stream)
-                every = np.concatenate(blocks)
-                ends = np.cumsum(lengths)
-                for at in range(0, len(doc_ids), 1000):
-                    rows = range(at, min(at + 1000, len(doc_ids)))
-                    packed = [every[ends[i] - lengths[i] : ends[i]].astype("<u4").tobytes() for i in rows]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(doc_ids[at : at + 1000], pa.int64()),
-                            pa.array(before[part] + (ends - lengths)[at : at + 1000]),
-                            pa.array(lengths[at : at + 1000]),
-                            pa.array([zlib.crc32(p) for p in packed], pa.int64()),
-                            pa.array(packed if ids else [None] * len(packed), pa.binary()),
-                        ],
-                        names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
-                    )
+                    starts = before[part] + np.cumsum(lengths) - lengths
+                    stream.seek(0)
+                    done, packed, held = 0, [], 0
+                    for document in split_documents(read_blocks(stream), lengths):
+                        packed.append(document)
+                        held += len(document)
+                        end = done + len(packed)
+                        if len(packed) < BATCH_ROWS and held < BATCH_BYTES and end < len(lengths):
+                            continue
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                doc_ids[done:end],
+                                pa.array(starts[done:end]),
+                                pa.array(lengths[done:end]),
+                                pa.array([zlib.crc32(p) for p in packed], pa.int64()),
+                                pa.array(packed if ids else [None] * len(packed), pa.binary()),
+                            ],
+                            names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
+                        )
+                        done, packed, held = end, [], 0
 
     return files.select("part", "path").mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary"

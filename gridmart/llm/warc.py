@@ -21,6 +21,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Payloads below this size are stored whole each time: a reference would save next to nothing.
 LEAST_REVISIT_BYTES = 1000
 CHUNK = 1 << 16
+# Stores in which tasks can write and read files themselves.
+STORES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "gcs", "abfs", "abfss")
 MANIFEST = "path string, records bigint"
 RECORD = (
     "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
@@ -29,8 +31,11 @@ RECORD = (
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The store of a folder given as a path or as a URI that Spark uses (``file:/...`` too)."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+    """The store of a folder given as a path or as a URI that Spark uses (``file:/...`` and ``s3a://`` too)."""
+    scheme = re.match("([a-z][a-z0-9+.-]*):/", folder)
+    if scheme and scheme[1] not in STORES:
+        raise ValueError(f"tasks can't write files to {scheme[1]}: the folder must be in one of {', '.join(STORES)}")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", folder)))
 
 
 def _digest(data: bytes) -> str:
@@ -89,6 +94,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     writes a file of its own, and only files in the returned list count, so a task that ran
     twice adds nothing. ``date`` is the capture time to state.
     """
+    _open(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open(folder)

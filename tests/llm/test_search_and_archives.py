@@ -125,3 +125,8 @@ def test_each_record_is_a_gzip_member_and_damage_is_noticed(spark, scratch):
         file.truncate(200)
     with pytest.raises(Exception, match="ends within a record"):
         warc.read_archives(archives).collect()
+
+
+def test_stores_that_tasks_cannot_write_to_are_refused_at_once(spark):
+    with pytest.raises(ValueError, match="wasbs"):
+        warc.write_archives(spark.createDataFrame(PAGES, SCHEMA), "wasbs://box@account/archives")

@@ -3,6 +3,7 @@ import os
 import struct
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -173,3 +174,31 @@ def test_damaged_id_file_is_noticed(spark, scratch):
         file.write(bytes((byte[0] ^ 255,)))
     with pytest.raises(Exception, match="damaged"):
         id_files.read_id_files(files).collect()
+
+
+def test_documents_without_id_are_spread_over_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(id_files, "FILE_BYTES", 1500)
+    rows = [(None, f"no id {i}", "en", 0.0) for i in range(300)] + [(i, f"text {i}", "en", 0.0) for i in range(100)]
+    files = id_files.write_id_files(spark.createDataFrame(rows, SCHEMA), f"file://{scratch}/ids", WORDS)
+    assert max(row["documents"] for row in files.collect()) < 100
+    read = sorted(id_files.read_id_files(files).collect(), key=lambda row: row["start"])
+    assert [row["doc_id"] for row in read] == [None] * 300 + list(range(100))
+    assert sorted(ids_of(row["ids"]) for row in read) == sorted(whole_ids(row[1]) for row in rows)
+
+
+def test_documents_are_handed_out_before_later_blocks_are_read():
+    taken = []
+
+    def blocks():
+        for at in range(0, 50, 10):
+            taken.append(at)
+            yield np.arange(at, at + 10, dtype=np.int64)
+
+    documents = id_files.split_documents(blocks(), np.array([3, 0, 12, 35]))
+    assert ids_of(next(documents)) == [0, 1, 2] and taken == [0]
+    assert next(documents) == b"" and taken == [0]
+    assert ids_of(next(documents)) == list(range(3, 15)) and taken == [0, 10]
+    assert ids_of(next(documents)) == list(range(15, 50)) and next(documents, None) is None
+    for lengths in ([49], [51]):
+        with pytest.raises(ValueError, match="ids than its index"):
+            list(id_files.split_documents(blocks(), np.array(lengths)))

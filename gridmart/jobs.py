@@ -58,7 +58,7 @@ def classify_fuel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_output(spark: SparkSession, root: str) -> DataFrame:
-    return marts.unit_output(Pipeline(spark, root).generating)
+    return marts.unit_output(Pipeline(spark, root).delivered)
 
 
 def unregistered_units(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +205,7 @@ def fuel_share_national(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trader_volume_share(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.trader_volume_share(Pipeline(spark, root).generating)
+    return analytics.trader_volume_share(Pipeline(spark, root).delivered)
 
 
 def daily_national_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +245,7 @@ def overcapacity_periods(spark: SparkSession, root: str, limit: float = 1.5) ->
 
 
 def capacity_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.capacity_gaps(Pipeline(spark, root).generating)
+    return analytics.capacity_gaps(Pipeline(spark, root).delivered)
 
 
 def party_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -275,16 +275,16 @@ def approx_distinct_units_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_output_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_output_quantiles(Pipeline(spark, root).generating)
+    return analytics.approx_output_quantiles(Pipeline(spark, root).delivered)
 
 
 def top_units_by_output(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return analytics.top_units_by_output(Pipeline(spark, root).generating, k)
+    return analytics.top_units_by_output(Pipeline(spark, root).delivered, k)
 
 
 def operator_fleet(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return analytics.operator_fleet(p.latest_units, p.generating)
+    return analytics.operator_fleet(p.latest_units, p.delivered)
 
 
 def net_flows_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -602,7 +602,7 @@ def interconnector_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fuel_load_factor(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.fuel_load_factor(Pipeline(spark, root).generating)
+    return analytics.fuel_load_factor(Pipeline(spark, root).delivered)
 
 
 def restatement_by_operator(spark: SparkSession, root: str) -> DataFrame:

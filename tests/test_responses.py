@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
 from gridmart import jobs, schemas
@@ -212,3 +213,16 @@ def test_every_field_name_is_stored_as_it_is(spark, scratch):
     assert set(stored.columns) == names
     assert [row.asDict() for row in stored.collect()] == [{"Price": "1", "price": "2.50", "ordinal": "o", "response_id": "7", "record": None, "a.b": "3"}]
     assert [row["response_id"] for row in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
+
+
+def test_bodies_are_parsed_in_pieces_of_bounded_text(monkeypatch):
+    monkeypatch.setattr(resp, "PIECE_BYTES", 100)
+    # Bodies made up for the test: short ones, an absent one, and one longer than a whole piece.
+    bodies = ["[1]" * 10, None, "[2]" * 20, "[3]" * 200, "", "[4]"] * 5
+    pieces = [piece.to_pylist() for piece in resp._pieces(pa.array(bodies, pa.string()))]
+    assert [body for piece in pieces for body in piece] == bodies
+    for piece in pieces:
+        lengths = [len(body or "") for body in piece]
+        assert sum(lengths) - max(lengths, default=0) <= 100
+    assert len(pieces) > 5
+    assert [len(piece) for piece in resp._pieces(pa.array([], pa.string()))] == [0]

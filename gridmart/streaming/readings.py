@@ -110,16 +110,11 @@ class ReadingsStream:
     def checkpoint(self) -> str:
         return f"{self.warehouse}/_checkpoints/readings"
 
-    def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.warehouse}/_staging/{name}/batch={batch_id}"
-
     def read(self, spark: SparkSession, name: str, dates: list | None = None) -> DataFrame:
         return sources.read_table(spark, self.table(name), TABLES[name], dates)
 
-    def replace(self, spark: SparkSession, name: str, df: DataFrame, dates: list, batch_id: int) -> None:
-        sources.replace_dates(
-            spark, df, self.table(name), self.staging(name, batch_id), dates, TABLES[name]
-        )
+    def replace(self, spark: SparkSession, name: str, df: DataFrame, dates: list) -> None:
+        sources.replace_dates(spark, df, self.table(name), dates, TABLES[name])
 
 
 def process_batch(
@@ -127,48 +122,46 @@ def process_batch(
     layout: ReadingsStream,
     units: DataFrame,
     batch: DataFrame,
-    batch_id: int,
     wanted: Collection[str] = tuple(TABLES),
 ) -> None:
     """Merge one micro-batch of staged readings into the ``wanted`` tables and those they need.
 
-    1. versions: the distinct rows seen so far of each touched date;
-    2. latest_readings: resolved from those versions, so arrival order does not matter;
+    1. versions: all rows seen so far, to which the batch's are added. A replayed batch adds them
+       again; everything below counts equal rows once;
+    2. latest_readings: resolved from the versions of the touched dates, so arrival order does not matter;
     3. operator_period, national_period and fuel_mix: recomputed for the touched dates, so a key
        whose only reading was restated to zero disappears;
     4. restatements: the changed versions of the touched dates, in version order;
     5. half_hours and delivery_runs: what outage alerts are worked out from.
+
+    Where latest_readings isn't wanted itself, only the energy of the readings is resolved, not their texts.
     """
     dates = sources.touched_dates(batch)
     if not dates:
         return
-    batch_rows = batch.select(*STAGED_READINGS.fieldNames())
-    versions = layout.read(spark, "versions", dates).unionByName(batch_rows).distinct()
-    layout.replace(spark, "versions", versions, dates, batch_id)
+    sources.add_rows(batch, layout.table("versions"), STAGED_READINGS)
     versions = layout.read(spark, "versions", dates)
 
     if "restatements" in wanted:
-        layout.replace(spark, "restatements", analytics.restatements(versions), dates, batch_id)
-    if set(wanted) <= {"versions", "restatements"}:
-        return
-
-    layout.replace(spark, "latest_readings", latest.latest_readings(versions), dates, batch_id)
-    resolved = layout.read(spark, "latest_readings", dates)
+        layout.replace(spark, "restatements", analytics.restatements(versions), dates)
+    if "latest_readings" in wanted:
+        layout.replace(spark, "latest_readings", latest.latest_readings(versions), dates)
+        resolved = layout.read(spark, "latest_readings", dates)
+    else:
+        resolved = latest.latest_quantities(versions)
     if {"half_hours", "delivery_runs"} & set(wanted):
-        layout.replace(spark, "half_hours", outages.numbered_half_hours(resolved), dates, batch_id)
+        layout.replace(spark, "half_hours", outages.numbered_half_hours(versions), dates)
     if "delivery_runs" in wanted:
         runs = outages.delivery_runs(resolved, layout.read(spark, "half_hours", dates))
-        layout.replace(spark, "delivery_runs", runs, dates, batch_id)
-    if set(wanted) <= {"versions", "restatements", "latest_readings", "half_hours", "delivery_runs"}:
-        return
+        layout.replace(spark, "delivery_runs", runs, dates)
     generating = attribution.generating_readings(attribution.attribute_readings(resolved, units))
     if "fuel_mix" in wanted:
-        layout.replace(spark, "fuel_mix", marts.fuel_mix(generating), dates, batch_id)
+        layout.replace(spark, "fuel_mix", marts.fuel_mix(generating), dates)
     if {"operator_period", "national_period"} & set(wanted):
-        layout.replace(spark, "operator_period", marts.operator_period(generating), dates, batch_id)
+        layout.replace(spark, "operator_period", marts.operator_period(generating), dates)
     if "national_period" in wanted:
         op_period = layout.read(spark, "operator_period", dates)
-        layout.replace(spark, "national_period", marts.national_period(op_period), dates, batch_id)
+        layout.replace(spark, "national_period", marts.national_period(op_period), dates)
 
 
 def run_readings_stream(
@@ -192,7 +185,7 @@ def run_readings_stream(
     units = latest.latest_units(staging.stage_units(raw_units))
     query = (
         staged.writeStream.foreachBatch(
-            lambda batch, batch_id: process_batch(spark, layout, units, batch, batch_id, wanted)
+            lambda batch, _: process_batch(spark, layout, units, batch, wanted)
         )
         .option("checkpointLocation", layout.checkpoint)
         .trigger(availableNow=True)

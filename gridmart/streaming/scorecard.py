@@ -63,7 +63,7 @@ class ScorecardStream:
             partitions.overwrite_partitions(partitions.bronze_from_raw(stored), path)
         units = tables.read_table(self.spark, root, "unit_register")
         partitions.overwrite_snapshot(units.select(*ingest.UNIT_COLUMNS), self.register)
-        self.build_marts(self.stored_dates(), "adopted")
+        self.build_marts(self.stored_dates())
         self.build_scorecard()
         self.spark.range(1).write.mode("overwrite").parquet(marker)
 
@@ -103,7 +103,7 @@ class ScorecardStream:
         newest = bodies.agg(F.max("run_date")).first()[0]
         partitions.overwrite_snapshot(ingest.ingest_units(bodies.where(F.col("run_date") == F.lit(newest)))[0], self.register)
 
-    def build_marts(self, dates: list[dt.date], batch: int | str) -> None:
+    def build_marts(self, dates: list[dt.date]) -> None:
         """Recompute the operators' output and fuel mix of ``dates``."""
         if not dates:
             return
@@ -123,8 +123,7 @@ class ScorecardStream:
             ("operator_period", marts.operator_period(delivered), OPERATOR_PERIOD),
             ("fuel_mix", marts.fuel_mix(delivered), FUEL_MIX),
         ):
-            work = f"{self.warehouse}/_work/{name}/{batch}"
-            sources.replace_dates(self.spark, rows, f"{self.warehouse}/{name}", work, dates, schema)
+            sources.replace_dates(self.spark, rows, f"{self.warehouse}/{name}", dates, schema)
 
     def build_scorecard(self) -> None:
         periods = sources.read_table(self.spark, f"{self.warehouse}/operator_period", OPERATOR_PERIOD)
@@ -148,7 +147,7 @@ class ScorecardStream:
             self.load_register()
         if new_register or None in readings:
             readings = self.stored_dates()
-        self.build_marts(readings, batch_id)
+        self.build_marts(readings)
         self.build_scorecard()
 
     def read(self) -> DataFrame:

@@ -142,3 +142,25 @@ def test_scorecard_stream_equals_the_latest_pulls(spark, request, which, tmp_pat
     _same(layout.read(), marts.operator_daily(periods, marts.fuel_mix(delivered), revenue))
     listed, invalid = spark.read.parquet(layout.quarantine), quarantine(classify_bodies(landed))
     assert sorted(r["response_id"] for r in listed.collect()) == sorted(r["response_id"] for r in invalid.collect())
+
+
+def test_a_replayed_batch_changes_nothing(spark, raw, tmp_path):
+    readings, units = raw
+    staged = staging.stage_readings(readings.where(F.col("settlementPeriod") <= 6))
+    register = latest.latest_units(staging.stage_units(units))
+    layout = stream_readings.ReadingsStream(f"{tmp_path}/warehouse")
+    for _ in range(2):
+        stream_readings.process_batch(spark, layout, register, staged)
+    _same(layout.read(spark, "latest_readings"), latest.latest_readings(staged))
+    _same(layout.read(spark, "restatements"), analytics.restatements(staged))
+
+
+def test_a_mart_alone_keeps_no_copy_of_the_readings_but_their_versions(spark, raw, tmp_path):
+    readings, units = raw
+    staged = staging.stage_readings(readings.where(F.col("settlementPeriod") <= 6))
+    register = latest.latest_units(staging.stage_units(units))
+    layout = stream_readings.ReadingsStream(f"{tmp_path}/warehouse")
+    stream_readings.process_batch(spark, layout, register, staged, ("fuel_mix",))
+    assert sorted(os.listdir(layout.warehouse)) == ["fuel_mix", "versions"]
+    delivered = attribution.generating_readings(attribution.attribute_readings(latest.latest_readings(staged), register))
+    _same(layout.read(spark, "fuel_mix"), marts.fuel_mix(delivered))

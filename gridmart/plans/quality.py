@@ -198,8 +198,10 @@ def raw_reading_checks(raw_readings: DataFrame, latest_units: DataFrame) -> Data
         F.count_if(qty.isNotNull() & lenient_double(qty).isNull()).alias("bad_quantity"),
         F.count_if(~F.col("settlementPeriod").between(1, 50)).alias("period_out_of_range"),
     )
-    distinct_rows = raw_readings.distinct()
-    per_stamp = distinct_rows.groupBy(*key, "ingested_at").agg(F.count(F.lit(1)).alias("n"))
+    # Moved by key once, so that both counts below find their rows together. A key is one unit's half
+    # hour, so even a unit with very many rows spreads over tasks.
+    by_key = raw_readings.distinct().select(*key, "ingested_at").repartition(*key)
+    per_stamp = by_key.groupBy(*key, "ingested_at").agg(F.count(F.lit(1)).alias("n"))
     per_key = per_stamp.groupBy(*key).agg(
         F.sum("n").alias("versions"),
         F.max(F.struct("ingested_at", "n")).getField("n").alias("newest_rows"),
@@ -215,25 +217,11 @@ def raw_reading_checks(raw_readings: DataFrame, latest_units: DataFrame) -> Data
     orphans = per_unit.join(registered, "bmUnit", "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("unregistered_rows")
     )
-    return _union(
-        [
-            _named_counts(per_row, ["rows", "null_quantity", "bad_quantity", "period_out_of_range"]),
-            _exact_repeats(per_row, key_counts),
-            _named_counts(key_counts, ["restated_keys", "newest_ties"]),
-            _named_counts(orphans, ["unregistered_rows"]),
-        ]
-    )
-
-
-def _exact_repeats(per_row: DataFrame, key_counts: DataFrame) -> DataFrame:
-    """rows - distinct rows, as one named count (both sides are single-row aggregates)."""
-    total = per_row.select(F.lit("exact_repeats").alias("check_name"), F.col("rows").alias("v"))
-    distinct = key_counts.select(
-        F.lit("exact_repeats").alias("check_name"), (-F.col("distinct_rows")).alias("v")
-    )
-    return total.unionByName(distinct).groupBy("check_name").agg(
-        F.sum("v").cast("bigint").alias("failures")
-    )
+    # Each side is one row. Joined before they are listed, each is computed once for all its checks.
+    counts = per_row.crossJoin(key_counts).crossJoin(orphans)
+    counts = counts.withColumn("exact_repeats", F.col("rows") - F.coalesce("distinct_rows", F.lit(0)))
+    names = ["rows", "null_quantity", "bad_quantity", "period_out_of_range", "exact_repeats", "restated_keys", "newest_ties", "unregistered_rows"]
+    return _named_counts(counts, names)
 
 
 def register_checks(raw_units: DataFrame, latest_units: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from gridmart import config
 from gridmart.plans import quality
+from gridmart.schemas import GEN_READINGS
 
 
 @pytest.fixture()
@@ -78,3 +79,19 @@ def test_declared_check_counts():
     assert sum(len(cols) for _, cols in config.DECLARED_NOT_NULL) == 18
     assert len(config.DECLARED_RANGES) == 4
     assert len(config.DECLARED_UNIQUE) == 5
+
+
+def test_raw_reading_checks_read_the_readings_once_per_kind_of_count(spark, scratch):
+    # Rows made up for the test: a repeat, a restatement and a unit that isn't registered.
+    first, later = dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 9)
+    rows = [("2026-01-05", 1, "U1", None, quantity, None, None, at) for quantity, at in (("1", first), ("1", first), ("2", later))]
+    path = f"{scratch}/readings"
+    spark.createDataFrame(rows, GEN_READINGS).write.parquet(path)
+    units = spark.createDataFrame([("U2",)], "elexon_bm_unit string")
+    report = quality.raw_reading_checks(spark.read.schema(GEN_READINGS).parquet(path), units)
+    found = {row["check_name"]: row["failures"] for row in report.collect()}
+    assert found == {
+        "rows": 3, "null_quantity": 0, "bad_quantity": 0, "period_out_of_range": 0,
+        "exact_repeats": 1, "restated_keys": 1, "newest_ties": 0, "unregistered_rows": 3,
+    }
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3

@@ -3,7 +3,7 @@ restatement feed, kept current as rows arrive in any order and any batches.
 
 Restatements arrive weeks after their date, so no watermark can bound the state, and a
 state store keyed by reading would grow without limit. The maintained tables on shared
-storage are the state instead: each micro-batch (``foreachBatch``) merges its rows into
+storage are the state instead: each micro-batch (``foreachBatch``) adds its rows to
 the date partitions it touches and recomputes the dependent tables for those dates only,
 which both updates and retracts earlier results. The query checkpoint plus per-batch
 writes that can be replayed make a restart neither lose nor repeat input rows.

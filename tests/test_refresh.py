@@ -7,8 +7,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridmart import schemas
+from gridmart.operators import latest, staging
 from gridmart.plans import refresh
 from gridmart.session import scratch_path
 
@@ -86,3 +88,32 @@ def test_a_half_replaced_history_is_finished_first(spark, root):
     names = {(str(row["settlement_date"]), row["lead_party_name"]) for row in warehouse.published(refresh.TABS[0]).collect()}
     days = ("2026-01-05", "2026-01-06")
     assert names == {("2025-12-01", "Old"), ("2026-01-07", "New"), *((day, name) for day in days for name in ("Atom", "New"))}
+
+
+def test_a_run_resolves_only_the_dates_that_were_loaded_since(spark, root):
+    warehouse = refresh.Warehouse(spark, scratch_path(spark, "refresh-test"))
+
+    def resolved():
+        readings = staging.stage_readings(spark.read.schema(schemas.BRONZE_READINGS).parquet(warehouse.readings))
+        expected = latest.latest_quantities(readings)
+        found = warehouse.resolved_readings().select(*expected.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+        files = spark.read.schema(refresh.NEWEST).parquet(warehouse.newest).select("loaded_date", "_metadata.file_path")
+        return {row[0]: row[1] for row in files.collect()}
+
+    warehouse.adopt(root)
+    before = resolved()
+    warehouse.load(landed(spark, DAYS[1], 10), DAYS[1], 25)
+    after = resolved()
+    assert after.pop(DAYS[1]) and after == before
+
+    # Asked for one day but stating another: the newer version wins, and no longer once its day is loaded anew.
+    stray = landed(spark, DAYS[1], 70).withColumn("request_date", F.lit(DAYS[2])).withColumn("received_at", F.lit(dt.datetime(2026, 1, 9)))
+    warehouse.load(stray, DAYS[2], 25)
+    resolved()
+    assert {row["quantity_mwh"] for row in warehouse.resolved_readings().where(F.col("settlement_date") == DAYS[1]).collect()} == {70}
+    # Two loads without a build in between, as after a stop.
+    warehouse.load(landed(spark, DAYS[2], 20), DAYS[2], 25)
+    warehouse.load(landed(spark, DAYS[1], 30), DAYS[2], 25)
+    resolved()
+    assert {row["quantity_mwh"] for row in warehouse.resolved_readings().where(F.col("settlement_date") == DAYS[1]).collect()} == {30}

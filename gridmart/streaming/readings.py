@@ -117,6 +117,15 @@ class ReadingsStream:
         sources.replace_dates(spark, df, self.table(name), dates, TABLES[name])
 
 
+def by_reading(versions: DataFrame) -> DataFrame:
+    """The versions dealt out so that all of one reading lie in one task.
+
+    Most readings have few versions, so combining them before this shuffle would hardly shrink it, but
+    would sort all rows of a large scan task at once, which spills. The shuffled parts are small.
+    """
+    return versions.repartition(*analytics.READING_KEY)
+
+
 def process_batch(
     spark: SparkSession,
     layout: ReadingsStream,
@@ -140,7 +149,8 @@ def process_batch(
     if not dates:
         return
     sources.add_rows(batch, layout.table("versions"), STAGED_READINGS)
-    versions = layout.read(spark, "versions", dates)
+    stored = layout.read(spark, "versions", dates)
+    versions = by_reading(stored)
 
     if "restatements" in wanted:
         layout.replace(spark, "restatements", analytics.restatements(versions), dates)
@@ -150,7 +160,7 @@ def process_batch(
     else:
         resolved = latest.latest_quantities(versions)
     if {"half_hours", "delivery_runs"} & set(wanted):
-        layout.replace(spark, "half_hours", outages.numbered_half_hours(versions), dates)
+        layout.replace(spark, "half_hours", outages.numbered_half_hours(stored), dates)
     if "delivery_runs" in wanted:
         runs = outages.delivery_runs(resolved, layout.read(spark, "half_hours", dates))
         layout.replace(spark, "delivery_runs", runs, dates)

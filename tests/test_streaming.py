@@ -1,6 +1,7 @@
 """Streams fed in shuffled batches, with a restart, equal the batch queries on all rows."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from gridmart.sources.responses import classify_bodies, quarantine
 from gridmart.streaming import readings as stream_readings
 from gridmart.streaming import responses as stream_responses
 from gridmart.streaming import scorecard as stream_scorecard
+from gridmart.streaming import sources
 from gridmart.sources import ingest
 
 from .compare import rows_of
@@ -164,3 +166,36 @@ def test_a_mart_alone_keeps_no_copy_of_the_readings_but_their_versions(spark, ra
     assert sorted(os.listdir(layout.warehouse)) == ["fuel_mix", "versions"]
     delivered = attribution.generating_readings(attribution.attribute_readings(latest.latest_readings(staged), register))
     _same(layout.read(spark, "fuel_mix"), marts.fuel_mix(delivered))
+
+
+@pytest.fixture()
+def spread_readings(spark):
+    """Made-up readings of two dates, both in each of 8 tasks."""
+    return spark.range(0, 800, 1, 8).selectExpr(
+        "date_add(DATE'2026-01-01', int(id % 2)) AS settlement_date",
+        "int(id % 48) + 1 AS settlement_period",
+        "concat('T_UNIT-', id % 5) AS bm_unit",
+        "CAST(NULL AS string) AS national_grid_bm_unit",
+        "double(id) AS quantity_mwh",
+        "CAST(NULL AS string) AS psr_type",
+        "CAST(NULL AS string) AS half_hour_end_time",
+        "timestamp_seconds(id) AS ingested_at",
+    )
+
+
+def test_rows_are_dealt_out_by_date_before_they_are_added(spark, spread_readings, tmp_path):
+    path = f"{tmp_path}/versions"
+    sources.add_rows(spread_readings, path, stream_readings.STAGED_READINGS)
+    files = {day: [f for f in os.listdir(f"{path}/{day}") if f.endswith(".parquet")] for day in os.listdir(path) if "=" in day}
+    assert sorted(files) == ["settlement_date=2026-01-01", "settlement_date=2026-01-02"]
+    assert [len(names) for names in files.values()] == [1, 1]
+    _same(sources.read_table(spark, path, stream_readings.STAGED_READINGS), spread_readings)
+
+
+@pytest.mark.parametrize("resolve", [latest.latest_quantities, latest.latest_readings, analytics.restatements])
+def test_versions_are_shuffled_once_and_sorted_after_it(spread_readings, resolve):
+    resolved = resolve(stream_readings.by_reading(spread_readings))
+    plan = resolved._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert not re.search("Sort|Aggregate", plan[plan.index("Exchange") :])
+    _same(resolved, resolve(spread_readings))

@@ -248,11 +248,14 @@ def ownership_changes(staged_units: DataFrame, latest_units: DataFrame) -> DataF
 def restatements(staged_readings: DataFrame) -> DataFrame:
     """Every later version of a reading whose value changed, with the value it replaced.
 
-    Versions of a key are its distinct rows ordered as in latest-version resolution, the winner
-    last. A key is one unit's half hour, so even a unit with very many rows spreads over tasks.
+    Versions of a key are its distinct load times and quantities ordered as in latest-version resolution,
+    the winner last. Quantity comes right after the load time there, so versions that differ in their
+    texts alone lie side by side and change nothing; the texts are neither shuffled nor sorted. A key is
+    one unit's half hour, so even a unit with very many rows spreads over tasks.
     """
-    versions = staged_readings.select(*READING_KEY, *READING_ORDER).distinct()
-    order = Window.partitionBy(*READING_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in READING_ORDER])
+    version = READING_ORDER[:2]
+    versions = staged_readings.select(*READING_KEY, *version).distinct()
+    order = Window.partitionBy(*READING_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in version])
     with_prev = versions.select(
         "*",
         F.lag("quantity_mwh").over(order).alias("previous_quantity_mwh"),

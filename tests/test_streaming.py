@@ -199,3 +199,15 @@ def test_versions_are_shuffled_once_and_sorted_after_it(spread_readings, resolve
     assert plan.count("Exchange") == 1
     assert not re.search("Sort|Aggregate", plan[plan.index("Exchange") :])
     _same(resolved, resolve(spread_readings))
+
+
+def test_versions_that_differ_in_texts_alone_restate_nothing_and_no_text_is_shuffled(spark):
+    # Made-up rows: (load day, MWh, text) of one reading's versions.
+    versions = [(1, 5.0, "b"), (1, 5.0, "a"), (2, 5.0, "c"), (3, 7.0, "a"), (3, 7.0, None), (4, None, "a")]
+    staged = spark.createDataFrame(versions, "day int, quantity_mwh double, psr_type string").selectExpr(
+        "DATE'2026-01-05' AS settlement_date", "1 AS settlement_period", "'U1' AS bm_unit", "psr_type AS national_grid_bm_unit",
+        "quantity_mwh", "psr_type", "psr_type AS half_hour_end_time", "timestamp_seconds(day) AS ingested_at",
+    )
+    changed = analytics.restatements(stream_readings.by_reading(staged))
+    assert sorted((row["ingested_at"].second, row["quantity_mwh"], row["previous_mwh"]) for row in changed.collect()) == [(3, 7.0, 5.0), (4, None, 7.0)]
+    assert "half_hour_end_time" not in changed._jdf.queryExecution().optimizedPlan().toString()

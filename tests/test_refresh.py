@@ -117,3 +117,26 @@ def test_a_run_resolves_only_the_dates_that_were_loaded_since(spark, root):
     warehouse.load(landed(spark, DAYS[1], 30), DAYS[2], 25)
     resolved()
     assert {row["quantity_mwh"] for row in warehouse.resolved_readings().where(F.col("settlement_date") == DAYS[1]).collect()} == {30}
+
+
+def test_a_run_stopped_while_publishing_goes_on_from_its_marts(spark, root):
+    steps = []
+
+    def stop(step):
+        steps.append(step)
+        if steps.count("merge fuel_mix") == 1:
+            raise KeyboardInterrupt
+
+    warehouse = refresh.Warehouse(spark, scratch_path(spark, "refresh-test"), stop)
+    with pytest.raises(KeyboardInterrupt):
+        refresh.daily_refresh(warehouse, root, landed(spark, DAYS[1], 10), DAYS[1])
+    load = f"{DAYS[1]} 25 {refresh._fingerprint(landed(spark, DAYS[1], 10))}"
+    assert warehouse.has_built(load) and not warehouse.has_built(load.replace(" 25 ", " 24 "))
+    assert refresh._fingerprint(landed(spark, DAYS[1], 20)) not in load
+    steps.append("merge fuel_mix")
+    refresh.daily_refresh(warehouse, root, landed(spark, DAYS[1], 10), DAYS[1])
+    assert steps.count("load") == steps.count("build") == 1 and steps[-1] == "publish fuel_mix"
+    run = warehouse.runs().first()
+    assert run["published"] and run["history_mwh"] == 7.5 + 120 + 20
+    # Once it came to its end, a repeated run does everything anew.
+    assert not warehouse.has_built(load)
